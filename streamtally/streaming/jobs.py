@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -105,17 +105,20 @@ def batch_word_counts(
     on_preview: Callable[[int, DataFrame], None] | None = None,
     save_text: bool = False,
     on_row: Callable | None = None,
+    ts_col: str = "arrival_ts",
 ) -> StreamingQuery:
     """Count words within each arrival batch, with no state carried across batches.
 
     Per micro-batch it writes partial counts, optionally the first
     ``preview_rows`` counts of every batch (and hands them to ``on_preview``
     on the driver), one ``(word,count)`` text directory per batch, and the
-    ``word====count`` rows handed to ``on_row`` on the executors.
+    ``word====count`` rows handed to ``on_row`` on the executors.  Batches
+    are numbered from ``ts_col`` (the arrival instant, or a file's
+    modification time for watched directories).
     """
 
     def handle(df: DataFrame, epoch: int) -> None:
-        stamped = with_batch_id(df, "arrival_ts", origin_us, interval_s)
+        stamped = with_batch_id(df, ts_col, origin_us, interval_s)
         counts = word_counts(explode_tokens(stamped, mode=mode, keep=["batch_id"]), by=["batch_id"]).persist()
         try:
             write_epoch(counts, run.out("counts"), epoch)
@@ -137,6 +140,13 @@ def batch_word_counts(
     return drain(writer)
 
 
+def read_preview(spark: SparkSession, run: RunDirs, rows: int) -> DataFrame:
+    """``batch_id, word, cnt, rank``: the first ``rows`` counts of every batch over all micro-batches."""
+    counts = read_batch_counts(spark, run)
+    order = [F.col("cnt").desc(), F.col("word").asc()]
+    return top_n_per_group(counts, ["batch_id"], order, rows).withColumn("rank", F.col("rank").cast("int"))
+
+
 def read_batch_counts(spark: SparkSession, run: RunDirs) -> DataFrame:
     """``batch_id, word, cnt`` summed over the partial counts of all micro-batches."""
     parts = read_epochs(spark, run.out("counts"), COUNT_SCHEMA)
@@ -223,6 +233,51 @@ def read_word_totals(spark: SparkSession, run: RunDirs) -> DataFrame:
     return latest if latest is not None else spark.createDataFrame([], schema)
 
 
+def append_rows(rows: DataFrame, run: RunDirs, name: str) -> StreamingQuery:
+    """Append a stream's rows to a Parquet table with exactly-once file commits."""
+    writer = (rows.writeStream.format("parquet").option("path", run.out(name))
+              .option("checkpointLocation", run.checkpoint(name)))
+    return drain(writer)
+
+
+def drain_one_file_per_batch(keyed_lines: DataFrame, run: RunDirs) -> StreamingQuery:
+    """Drain a directory backlog taking one file per micro-batch; record each batch's file and line count.
+
+    ``keyed_lines`` must come from a watch limited to one file per trigger;
+    the file source takes files oldest first, so batches follow landing order.
+    """
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        per_file = df.groupBy("file_path", "file_name", "modified_at").agg(
+            F.max("n_lines").alias("n_rows")
+        )
+        write_epoch(per_file.withColumn("batch_id", F.lit(epoch).cast("long")), run.out("files"), epoch)
+
+    writer = keyed_lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())
+    return drain(writer)
+
+
+def read_drained_files(spark: SparkSession, run: RunDirs, listing: DataFrame, batches: int) -> DataFrame:
+    """``batch_id, file_path, n_rows`` for every drained batch, zero-line files included.
+
+    A zero-byte file has no rows, so its micro-batch records nothing; since
+    the file source takes files oldest first, the batches without a record
+    are matched, in order, with the zero-byte files of ``listing``.
+    """
+    seen = read_epochs(spark, run.out("files"),
+                       "file_path string, file_name string, modified_at timestamp, n_rows bigint, batch_id bigint")
+    seen_rows = seen.select("batch_id", "file_path", "n_rows")
+    empty_batches = spark.range(batches).select(F.col("id").alias("batch_id")).join(
+        seen_rows.select("batch_id"), on="batch_id", how="left_anti"
+    ).withColumn("_k", F.row_number().over(Window.orderBy("batch_id")))
+    empty_files = listing.where(F.col("length") == 0).join(seen_rows.select("file_path"), on="file_path", how="left_anti")
+    empty_files = empty_files.withColumn("_k", F.row_number().over(Window.orderBy("modified_at", "file_path")))
+    named = empty_batches.join(empty_files, on="_k", how="inner").select(
+        "batch_id", "file_path", F.lit(0).cast("long").alias("n_rows")
+    )
+    return seen_rows.unionByName(named)
+
+
 # --------------------------------------------------------------------------- windows
 
 def window_count_updates(rows: DataFrame, run: RunDirs, ts_col: str, length_s: int, slide_s: int,
