@@ -25,13 +25,26 @@ SPACE_RUN = " +"
 
 
 def _split_jvm_style(value: Column, split_pattern: str, trailing_pattern: str) -> Column:
+    return split_trimmed(value, trimmed_body(value, trailing_pattern), split_pattern)
+
+
+def trimmed_body(value: Column, trailing_pattern: str) -> Column:
+    """``value`` without its trailing separators."""
     # \z (not $) so that a final U+2028 or NEL is never mistaken for the end.
-    body = F.regexp_replace(value, trailing_pattern + "\\z", "")
+    return F.regexp_replace(value, trailing_pattern + "\\z", "")
+
+
+def split_trimmed(value: Column, body: Column, split_pattern: str) -> Column:
+    """Tokens of a line given its trimmed ``body``: none if only separators, else ``split``."""
     return F.when((body == "") & (value != ""), F.array().cast("array<string>")).otherwise(
         F.split(body, split_pattern, -1)
     )
 
 
+# (split pattern, trailing pattern) of each tokeniser.
+PATTERNS = {"whitespace": (WHITESPACE_RUN, WHITESPACE_RUN), "space": (SPACE, SPACE_RUN)}
+
+
 def whitespace_tokens(value: Column | str) -> Column:
     """Array of tokens split on runs of ASCII whitespace; null stays null."""
     col = F.col(value) if isinstance(value, str) else value

@@ -10,19 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.functions.text import tokens
+from streamtally.functions.text import PATTERNS, split_trimmed, tokens, trimmed_body
 
 
 def explode_tokens(df: DataFrame, value_col: str = "value", mode: str = "whitespace", keep: list[str] | None = None, with_pos: bool = False) -> DataFrame:
     """One row per token of ``value_col``: ``keep`` columns, optional 0-based ``pos``, ``word``.
 
-    Works on streaming DataFrames as well.  A null value yields no rows.
+    Works on streaming DataFrames as well.  A null value yields no rows.  The
+    trimmed line is projected first, so its regular expression runs once per
+    line rather than once per use.
     """
     keep = list(keep or [])
-    toks = tokens(value_col, mode)
+    if mode not in PATTERNS:
+        tokens(value_col, mode)  # raises the unknown-tokeniser error
+    split_pattern, trailing = PATTERNS[mode]
+    staged = df.select(*keep, F.col(value_col).alias("_value"),
+                       trimmed_body(F.col(value_col), trailing).alias("_body"))
+    toks = split_trimmed(F.col("_value"), F.col("_body"), split_pattern)
     if with_pos:
-        return df.select(*keep, F.posexplode(toks).alias("pos", "word"))
-    return df.select(*keep, F.explode(toks).alias("word"))
+        return staged.select(*keep, F.posexplode(toks).alias("pos", "word"))
+    return staged.select(*keep, F.explode(toks).alias("word"))
 
 
 def word_counts(token_rows: DataFrame, by: list[str] | None = None) -> DataFrame:

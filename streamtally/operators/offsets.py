@@ -28,17 +28,34 @@ def batch_grid(partitions: DataFrame, first_batch: int, last_batch: int) -> Data
     )
 
 
-def offset_ranges(records: DataFrame, starts: DataFrame, first_batch: int, last_batch: int) -> DataFrame:
-    """``batch_id, topic, partition, from_offset, until_offset`` for every batch and partition.
-
-    ``records`` may repeat rows (max is idempotent); only offsets at or after
-    each partition's ``start`` should be passed in.  Records are reduced to one
-    ``max(offset) + 1`` per (partition, batch) with a map-side combined
-    aggregate; the grid rows are unioned in so that a single shuffle produces
-    one row per cell, and the running maximum runs per partition over one row
-    per batch.
+def batch_offset_summary(records: DataFrame) -> DataFrame:
+    """``topic, partition, batch_id, lo, hi``: smallest and greatest offset of each batch and partition.
+
+    The only pass over the log that range reports need: min and max are
+    idempotent (repeated deliveries change nothing) and combine map-side, so
+    one row per task, partition and batch is shuffled.  Everything else --
+    log starts, the partition list, ranges from any start -- derives from it.
     """
-    highs = records.groupBy(*PARTITION, "batch_id").agg((F.max("offset") + 1).alias("_high"))
+    return records.groupBy(*PARTITION, "batch_id").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+
+
+def summary_starts(summary: DataFrame) -> DataFrame:
+    """``topic, partition, start``: each partition's smallest offset, from the batch summary."""
+    return summary.groupBy(*PARTITION).agg(F.min("lo").alias("start"))
+
+
+def offset_ranges(summary: DataFrame, starts: DataFrame, first_batch: int, last_batch: int) -> DataFrame:
+    """``batch_id, topic, partition, from_offset, until_offset`` for every batch and partition of ``starts``.
+
+    Reading starts at each partition's ``start`` (inclusive), so a batch reads
+    something exactly when its greatest offset is at or after the start, and
+    then ``until`` is that offset + 1.  The grid rows are unioned with the
+    per-batch highs so one aggregate yields one row per cell; the running
+    maximum then runs per partition over one row per batch.
+    """
+    highs = summary.join(starts.select(*PARTITION, "start"), on=PARTITION, how="inner").select(
+        *PARTITION, "batch_id", F.when(F.col("hi") >= F.col("start"), F.col("hi") + 1).alias("_high")
+    )
     grid = batch_grid(starts.select(*PARTITION), first_batch, last_batch).withColumn(
         "_high", F.lit(None).cast("long")
     )
@@ -64,11 +81,11 @@ def partitions_per_batch(ranges: DataFrame) -> DataFrame:
 
 
 def final_positions(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Per partition of ``starts``: the next offset after reading all ``records``."""
-    highs = records.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("_high"))
-    return starts.join(highs, on=PARTITION, how="left").select(
-        *PARTITION, F.greatest(F.col("start"), F.col("_high")).alias("next_offset")
-    )
+    """Per partition of ``starts``: the next offset after reading every record at or after its start."""
+    highs = records.groupBy(*PARTITION).agg(F.max("offset").alias("_max"))
+    joined = starts.join(highs, on=PARTITION, how="left")
+    read_high = F.when(F.col("_max") >= F.col("start"), F.col("_max") + 1)
+    return joined.select(*PARTITION, F.greatest(F.col("start"), read_high).alias("next_offset"))
 
 
 def offset_gaps(records: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.utf8 import decode_utf8, is_invalid_utf8
 from streamtally.operators.counts import explode_tokens, word_counts
-from streamtally.operators.offsets import final_positions, offset_gaps, offset_ranges, partitions_per_batch
+from streamtally.operators.offsets import (
+    batch_offset_summary,
+    final_positions,
+    offset_gaps,
+    offset_ranges,
+    partitions_per_batch,
+    summary_starts,
+)
 from streamtally.plans import settings as S
 from streamtally.sources.tables import read_table
 from streamtally.sources.topics import (
@@ -88,13 +95,10 @@ def _ranges(spark: SparkSession, tables_dir: str, topics: list[str] | None, star
     archive = _archive(spark, tables_dir)
     if topics is not None:
         archive = archive.where(F.col("topic").isin(topics))
+    summary = batch_offset_summary(archive)
     if starts is None:
-        starts = start_offsets(partition_bounds(archive))
-        read = archive
-    else:
-        read = records_from(archive, starts)
-    return offset_ranges(read.select("topic", "partition", "offset", "batch_id"), starts,
-                         S.FIRST_ARCHIVE_BATCH, S.LAST_ARCHIVE_BATCH)
+        starts = summary_starts(summary)
+    return offset_ranges(summary, starts, S.FIRST_ARCHIVE_BATCH, S.LAST_ARCHIVE_BATCH)
 
 
 def offset_ranges_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,8 +136,7 @@ def committed_group_positions(spark: SparkSession, tables_dir: str) -> DataFrame
     """``group_id, topic, partition, next_offset`` after the word-count group read the whole span."""
     archive = _archive(spark, tables_dir).where(F.col("topic") == S.TEXT_TOPIC)
     starts = group_starts(spark, tables_dir, S.WORDCOUNT_GROUP, S.TEXT_TOPIC)
-    read = records_from(archive.select("topic", "partition", "offset"), starts)
-    return final_positions(read, starts).select(
+    return final_positions(archive.select("topic", "partition", "offset"), starts).select(
         F.lit(S.WORDCOUNT_GROUP).alias("group_id"), "topic", "partition", "next_offset"
     )
 

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from streamtally.functions.text import arrow_line, offset_range_line, tuple_line
 from streamtally.functions.utf8 import decode_utf8
 from streamtally.operators.counts import explode_tokens, top_n_per_group, word_counts
-from streamtally.operators.offsets import offset_ranges, partitions_per_batch
+from streamtally.operators.offsets import batch_offset_summary, offset_ranges, partitions_per_batch
 from streamtally.operators.windows import windowed_counts
 from streamtally.shipping import ship_by_value
 from streamtally.sources.feeds import with_batch_id
@@ -383,7 +383,7 @@ def offset_report(
 
 
 def _report_span(spark, fresh, starts_now, batch_lo, batch_hi, epoch, run, on_batch, on_partition, keep_rows):
-    ranges = offset_ranges(fresh.select("topic", "partition", "offset", "batch_id"), starts_now, batch_lo, batch_hi).persist()
+    ranges = offset_ranges(batch_offset_summary(fresh), starts_now, batch_lo, batch_hi).persist()
     try:
         counts = partitions_per_batch(ranges)
         report = ranges.join(counts, on="batch_id", how="inner").withColumn(

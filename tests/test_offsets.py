@@ -7,12 +7,17 @@ import json
 from pyspark.sql import functions as F
 
 from streamtally.functions.utf8 import decode_utf8, is_invalid_utf8
-from streamtally.operators.offsets import final_positions, offset_gaps, offset_ranges, partitions_per_batch
+from streamtally.operators.offsets import (
+    batch_offset_summary,
+    final_positions,
+    offset_gaps,
+    offset_ranges,
+    partitions_per_batch,
+)
 from streamtally.sources.topics import (
     latest_positions,
     log_records,
     partition_bounds,
-    records_from,
     start_offsets,
     starting_offsets_json,
 )
@@ -38,12 +43,12 @@ def supplied(spark):
 def test_ranges_with_supplied_starts(spark):
     log = archive(spark)
     starts = start_offsets(partition_bounds(log), supplied(spark))
-    ranges = offset_ranges(records_from(log, starts), starts, 0, 1)
+    ranges = offset_ranges(batch_offset_summary(log), starts, 0, 1)
     got = sorted(tuple(r) for r in ranges.select("batch_id", "partition", "from_offset", "until_offset").collect())
     assert got == [(0, 0, 15, 17), (0, 1, 12, 13), (0, 2, 8, 8), (1, 0, 17, 20), (1, 1, 13, 13), (1, 2, 8, 10)]
     counts = sorted(tuple(r) for r in partitions_per_batch(ranges).collect())
     assert counts == [(0, 3), (1, 3)]
-    pos = sorted(tuple(r) for r in final_positions(records_from(log, starts), starts).select("partition", "next_offset").collect())
+    pos = sorted(tuple(r) for r in final_positions(log, starts).select("partition", "next_offset").collect())
     assert pos == [(0, 20), (1, 13), (2, 10)]
 
 
