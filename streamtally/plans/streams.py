@@ -100,6 +100,21 @@ def arrival_window_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _arrival_window_job(spark, tables_dir, "arrival_window_long", S.LONG_WINDOW, "space")
 
 
+def arrival_clock_windows_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``window_start, window_end, word, cnt``: 4 s / 2 s arrival windows emitted once each, as they close.
+
+    The socket feed's arrival stamps drive the clock; every window that a
+    later arrival has passed is emitted exactly once and its state dropped.
+    """
+    from streamtally.operators.counts import explode_tokens
+
+    run = RunDirs.create(spark, "arrival_clock_windows")
+    tokens = explode_tokens(_socket_stream(spark, tables_dir), mode="whitespace", keep=["arrival_ts"])
+    length, slide = S.SHORT_WINDOW
+    jobs.closed_window_counts(tokens, run, "arrival_ts", length, slide, origin_us=S.ARRIVAL_ORIGIN_US)
+    return jobs.read_closed_windows(spark, run)
+
+
 def _timed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = with_batch_id(stream_table(spark, tables_dir, "timed_lines"), "arrival_ts",
                           S.ARRIVAL_ORIGIN_US, S.SNAPSHOT_BATCH_S)

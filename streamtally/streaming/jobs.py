@@ -307,6 +307,28 @@ def window_count_updates(rows: DataFrame, run: RunDirs, ts_col: str, length_s: i
     return drain(writer)
 
 
+def closed_window_counts(rows: DataFrame, run: RunDirs, ts_col: str, length_s: int, slide_s: int,
+                         origin_us: int = 0, delay_s: int = 0) -> StreamingQuery:
+    """Append-mode window counts: each window is written once, when the clock passes its end.
+
+    The clock is the watermark on ``ts_col`` (the arrival stamp; for a live
+    socket feed, ``current_timestamp()`` taken at ingestion), ``delay_s``
+    behind the latest arrival.  A closed window's state is evicted; windows
+    still open when the input stops stay in the checkpoint and are emitted
+    after a restart, once later arrivals close them.
+    """
+    counts = windowed_counts(rows.withWatermark(ts_col, f"{delay_s} seconds"), ts_col, length_s, slide_s,
+                             keys=["word"], origin_us=origin_us)
+    writer = (counts.writeStream.outputMode("append").format("parquet").option("path", run.out("closed"))
+              .option("checkpointLocation", run.checkpoint()))
+    return drain(writer)
+
+
+def read_closed_windows(spark: SparkSession, run: RunDirs) -> DataFrame:
+    return spark.read.schema("window_start timestamp, window_end timestamp, word string, cnt bigint").parquet(
+        run.out("closed"))
+
+
 def read_current_windows(spark: SparkSession, run: RunDirs, with_batch: bool = False) -> DataFrame:
     """The changelog compacted to the latest row of every ``(window_start, word)``."""
     extra = ", updated_batch_id bigint" if with_batch else ""
