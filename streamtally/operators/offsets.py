@@ -39,14 +39,53 @@ def batch_offset_summary(records: DataFrame) -> DataFrame:
     return records.groupBy(*PARTITION, "batch_id").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
 
 
-def summary_starts(summary: DataFrame) -> DataFrame:
-    """``topic, partition, start``: each partition's smallest offset, from the batch summary."""
-    return summary.groupBy(*PARTITION).agg(F.min("lo").alias("start"))
+def archive_offset_ranges(summary: DataFrame, first_batch: int, last_batch: int, positions: DataFrame | None = None,
+                          clamp_to_log_start: bool = True) -> DataFrame:
+    """``batch_id, topic, partition, from_offset, until_offset`` for every batch and archived partition.
+
+    One pass over the batch summary: a window per partition finds the log
+    start (or the supplied position, optionally clamped to it), the running
+    ``until`` at each batch with records, and the next such batch; each row
+    is then spread over the idle batches up to that next batch (and the first
+    row also over the idle batches before it).  No grid, no second scan.
+    """
+    part = Window.partitionBy(*PARTITION)
+    rows = summary.withColumn("_log_start", F.min("lo").over(part))
+    start = F.col("_log_start")
+    if positions is not None:
+        pos = positions.select(*PARTITION, F.col("next_offset").alias("_pos"))
+        rows = rows.join(pos, on=PARTITION, how="left")
+        start = F.coalesce(F.col("_pos"), F.col("_log_start"))
+        if clamp_to_log_start:
+            start = F.greatest(start, F.col("_log_start"))
+    rows = rows.withColumn("start", start)
+    ordered = part.orderBy("batch_id")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    high = F.when(F.col("hi") >= F.col("start"), F.col("hi") + 1)
+    rows = rows.select(*PARTITION, "batch_id", "start", F.greatest(F.col("start"), F.max(high).over(running)).alias("_until"))
+    rows = rows.select(
+        "*", F.lag("_until").over(ordered).alias("_prev"), F.lead("batch_id").over(ordered).alias("_next")
+    )
+    lo = F.when(F.col("_prev").isNull(), F.lit(first_batch)).otherwise(F.greatest(F.col("batch_id"), F.lit(first_batch)))
+    hi = F.least(F.coalesce(F.col("_next") - 1, F.lit(last_batch)), F.lit(last_batch))
+    span = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
+    spread = rows.select("*", F.explode(span).alias("_b"))
+    before = F.col("_b") < F.col("batch_id")
+    at = F.col("_b") == F.col("batch_id")
+    return spread.select(
+        F.col("_b").alias("batch_id"), *PARTITION,
+        F.when(before, F.col("start")).when(at, F.coalesce(F.col("_prev"), F.col("start")))
+        .otherwise(F.col("_until")).alias("from_offset"),
+        F.when(before, F.col("start")).otherwise(F.col("_until")).alias("until_offset"),
+    )
 
 
 def offset_ranges(summary: DataFrame, starts: DataFrame, first_batch: int, last_batch: int) -> DataFrame:
     """``batch_id, topic, partition, from_offset, until_offset`` for every batch and partition of ``starts``.
 
+    Used where the partition set comes from a positions table rather than the
+    log itself (a micro-batch sees only the partitions that had records).
+
     Reading starts at each partition's ``start`` (inclusive), so a batch reads
     something exactly when its greatest offset is at or after the start, and
     then ``until`` is that offset + 1.  The grid rows are unioned with the

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from streamtally.functions.utf8 import decode_utf8, is_invalid_utf8
 from streamtally.operators.counts import explode_tokens, word_counts
 from streamtally.operators.offsets import (
+    archive_offset_ranges,
     batch_offset_summary,
     final_positions,
     offset_gaps,
-    offset_ranges,
     partitions_per_batch,
-    summary_starts,
 )
 from streamtally.plans import settings as S
 from streamtally.sources.tables import read_table
@@ -91,14 +90,12 @@ def topic_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_counts(explode_tokens(lines, mode="whitespace", keep=["batch_id"]), by=["batch_id"])
 
 
-def _ranges(spark: SparkSession, tables_dir: str, topics: list[str] | None, starts: DataFrame | None = None) -> DataFrame:
+def _ranges(spark: SparkSession, tables_dir: str, topics: list[str] | None, positions: DataFrame | None = None) -> DataFrame:
     archive = _archive(spark, tables_dir)
     if topics is not None:
         archive = archive.where(F.col("topic").isin(topics))
-    summary = batch_offset_summary(archive)
-    if starts is None:
-        starts = summary_starts(summary)
-    return offset_ranges(summary, starts, S.FIRST_ARCHIVE_BATCH, S.LAST_ARCHIVE_BATCH)
+    return archive_offset_ranges(batch_offset_summary(archive), S.FIRST_ARCHIVE_BATCH, S.LAST_ARCHIVE_BATCH,
+                                 positions=positions, clamp_to_log_start=True)
 
 
 def offset_ranges_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +119,8 @@ def checkpointed_offset_report(spark: SparkSession, tables_dir: str) -> DataFram
 
 def supplied_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text-feed ranges per batch when reading starts at offsets from an outside store."""
-    return _ranges(spark, tables_dir, [S.TEXT_TOPIC], supplied_starts(spark, tables_dir))
+    supplied = latest_positions(_commits(spark, tables_dir), S.SUPPLIED_GROUP).where(F.col("topic") == S.TEXT_TOPIC)
+    return _ranges(spark, tables_dir, [S.TEXT_TOPIC], supplied)
 
 
 def group_starts(spark: SparkSession, tables_dir: str, group_id: str, topic: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.utf8 import decode_utf8, is_invalid_utf8
 from streamtally.operators.offsets import (
+    archive_offset_ranges,
     batch_offset_summary,
     final_positions,
     offset_gaps,
@@ -46,6 +47,8 @@ def test_ranges_with_supplied_starts(spark):
     ranges = offset_ranges(batch_offset_summary(log), starts, 0, 1)
     got = sorted(tuple(r) for r in ranges.select("batch_id", "partition", "from_offset", "until_offset").collect())
     assert got == [(0, 0, 15, 17), (0, 1, 12, 13), (0, 2, 8, 8), (1, 0, 17, 20), (1, 1, 13, 13), (1, 2, 8, 10)]
+    single = archive_offset_ranges(batch_offset_summary(log), 0, 1, positions=supplied(spark))
+    assert sorted(tuple(r) for r in single.select("batch_id", "partition", "from_offset", "until_offset").collect()) == got
     counts = sorted(tuple(r) for r in partitions_per_batch(ranges).collect())
     assert counts == [(0, 3), (1, 3)]
     pos = sorted(tuple(r) for r in final_positions(log, starts).select("partition", "next_offset").collect())
