@@ -49,11 +49,12 @@ def top_n_per_group(df: DataFrame, group: list[str], order: list, n: int, rank_c
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def cumulative_snapshots(batch_counts: DataFrame, emitting_batches: DataFrame, last_batch: int) -> DataFrame:
+def cumulative_snapshots(batch_counts: DataFrame, emitting_batches: DataFrame, last_batch) -> DataFrame:
     """Complete-mode snapshots as a table: for each emitting batch, every word seen so far.
 
     ``batch_counts`` holds ``batch_id, word, cnt`` per batch; ``emitting_batches``
-    the ``batch_id`` values that emit a snapshot.  Each word's running total is
+    the ``batch_id`` values that emit a snapshot; ``last_batch`` is the last
+    of them (a number or a scalar Column).  Each word's running total is
     computed over its own batches (a per-word window bounded by the number of
     batches), then carried forward to the emitting batches up to the word's
     next change through an equi-join, with no cross product.
@@ -62,7 +63,7 @@ def cumulative_snapshots(batch_counts: DataFrame, emitting_batches: DataFrame, l
     runs = batch_counts.select(
         "word", "batch_id",
         F.sum("cnt").over(w).alias("total"),
-        F.coalesce(F.lead("batch_id").over(w), F.lit(last_batch + 1)).alias("_next"),
+        F.coalesce(F.lead("batch_id").over(w), F.lit(last_batch) + 1).alias("_next"),
     )
     spread = runs.select(
         "word", "total", F.explode(F.sequence(F.col("batch_id"), F.col("_next") - 1)).alias("batch_id")

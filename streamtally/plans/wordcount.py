@@ -75,11 +75,9 @@ def complete_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _socket_batches(spark, tables_dir, S.SNAPSHOT_BATCH_S)
     per_batch = word_counts(explode_tokens(lines, mode="whitespace", keep=["batch_id"]), by=["batch_id"])
     emitting = lines.select("batch_id").distinct()
-    # One number: the last emitting batch bounds how far a word's last total is carried.
-    last = emitting.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return per_batch
-    return cumulative_snapshots(per_batch, emitting, int(last))
+    # The last emitting batch bounds how far a word's last total is carried.
+    last = emitting.agg(F.max("batch_id")).scalar()
+    return cumulative_snapshots(per_batch, emitting, last)
 
 
 def _arrival_windows(spark: SparkSession, tables_dir: str, length_s: int, slide_s: int, mode: str) -> DataFrame:

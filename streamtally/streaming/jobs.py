@@ -37,7 +37,9 @@ from streamtally.streaming.sinks import (
     read_epochs,
     read_latest,
     write_epoch,
+    read_small_json,
     write_parallelism,
+    write_small_json,
     write_text_batches,
     written_epochs,
 )
@@ -248,10 +250,10 @@ def drain_one_file_per_batch(keyed_lines: DataFrame, run: RunDirs) -> StreamingQ
     """
 
     def handle(df: DataFrame, epoch: int) -> None:
-        per_file = df.groupBy("file_path", "file_name", "modified_at").agg(
-            F.max("n_lines").alias("n_rows")
-        )
-        write_epoch(per_file.withColumn("batch_id", F.lit(epoch).cast("long")), run.out("files"), epoch)
+        # One file per micro-batch, so this is one row (none for a zero-byte file).
+        per_file = df.groupBy("file_path").agg(F.max("n_lines").alias("n_rows")).collect()
+        rows = [{"batch_id": epoch, "file_path": r["file_path"], "n_rows": r["n_rows"]} for r in per_file]
+        write_small_json(df.sparkSession, run.out("files"), epoch, rows)
 
     writer = keyed_lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())
     return drain(writer)
@@ -264,8 +266,7 @@ def read_drained_files(spark: SparkSession, run: RunDirs, listing: DataFrame, ba
     the file source takes files oldest first, the batches without a record
     are matched, in order, with the zero-byte files of ``listing``.
     """
-    seen = read_epochs(spark, run.out("files"),
-                       "file_path string, file_name string, modified_at timestamp, n_rows bigint, batch_id bigint")
+    seen = read_small_json(spark, run.out("files"), "batch_id bigint, file_path string, n_rows bigint")
     seen_rows = seen.select("batch_id", "file_path", "n_rows")
     empty_batches = spark.range(batches).select(F.col("id").alias("batch_id")).join(
         seen_rows.select("batch_id"), on="batch_id", how="left_anti"

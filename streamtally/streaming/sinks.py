@@ -82,6 +82,32 @@ def write_parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def write_small_json(spark: SparkSession, path: str, epoch: int, rows: list[dict]) -> None:
+    """Write a handful of driver-side rows as the JSON-lines output of ``epoch`` (replaced on retry).
+
+    For per-micro-batch records that are a few rows by construction (one per
+    file or per batch); it skips a distributed write job for them.
+    """
+    import json
+
+    fs, _ = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{epoch_path(path, epoch)}.json")
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray("".join(json.dumps(r) + "\n" for r in rows).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows written by ``write_small_json`` under ``path``."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(f"{path}/{EPOCH_DIR}*.json")
+
+
 def write_text_batches(lines: DataFrame, path: str, batch_col: str = "batch_id") -> None:
     """Write ``lines`` (``batch_col``, ``line``) as one text directory per batch.
 
