@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.functions.text import PATTERNS, split_trimmed, tokens, trimmed_body
+from streamtally.functions.text import PATTERNS, split_trimmed, trimmed_body
 
 
 def explode_tokens(df: DataFrame, value_col: str = "value", mode: str = "whitespace", keep: list[str] | None = None, with_pos: bool = False) -> DataFrame:
@@ -22,7 +22,7 @@ def explode_tokens(df: DataFrame, value_col: str = "value", mode: str = "whitesp
     """
     keep = list(keep or [])
     if mode not in PATTERNS:
-        tokens(value_col, mode)  # raises the unknown-tokeniser error
+        raise ValueError(f"unknown tokeniser {mode!r}; expected one of {sorted(PATTERNS)}")
     split_pattern, trailing = PATTERNS[mode]
     staged = df.select(*keep, F.col(value_col).alias("_value"),
                        trimmed_body(F.col(value_col), trailing).alias("_body"))

@@ -23,7 +23,8 @@ from streamtally.sources.topics import (
     starting_offsets_json,
 )
 
-# batch_id, partition, offset; offset 14 is before the supplied start, 15 is delivered twice.
+# A made-up log: batch_id, partition, offset; offset 14 is before the supplied
+# start, 15 is delivered twice, partition 1 is idle in batch 1.
 LOG = [(0, 0, 14), (0, 0, 15), (0, 0, 15), (0, 0, 16), (0, 1, 12), (1, 0, 19), (1, 2, 8), (1, 2, 9), (0, 2, 7)]
 
 
@@ -33,6 +34,7 @@ def archive(spark):
 
 
 def supplied(spark):
+    # Made-up commits; partition 2 has two commits at the same instant.
     commits = spark.createDataFrame(
         [(1, "g", "t", 0, 15, "2026-03-01 00:00:00"), (2, "g", "t", 1, 12, "2026-03-01 00:00:00"),
          (3, "g", "t", 2, 8, "2026-03-01 00:00:00"), (4, "g", "t", 2, 3, "2026-03-01 00:00:00")],

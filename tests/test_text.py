@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import arrow_line, offset_range_line, space_tokens, tuple_line, whitespace_tokens
 
+# Made-up lines with irregular whitespace: line, whitespace tokens, space tokens.
 CASES = [
     ("a b a", ["a", "b", "a"], ["a", "b", "a"]),
     ("a  b", ["a", "b"], ["a", "", "b"]),
