@@ -43,20 +43,39 @@ class ShardRange(InputPartition):
 
 
 def _read_range(path: str, part: ShardRange):
+    import pyarrow as pa
     import pyarrow.dataset as ds
 
     dataset = ds.dataset(path, format="parquet")
     filt = (ds.field("shard") == part.shard) & (ds.field("seq") >= part.start) & (ds.field("seq") < part.end)
     table = dataset.to_table(columns=["shard", "seq", "event_id", "value", "stored_at"], filter=filt)
+    # Stored files may carry nanosecond or zone-less timestamps (instants in
+    # UTC); Spark takes microsecond UTC instants.
+    table = table.cast(pa.schema([
+        ("shard", pa.int32()), ("seq", pa.int64()), ("event_id", pa.int64()),
+        ("value", pa.string()), ("stored_at", pa.timestamp("us", tz="UTC")),
+    ]))
     # Deterministic order inside the range, repeated records included.
     table = table.sort_by([("seq", "ascending"), ("event_id", "ascending")])
     yield from table.to_batches()
 
 
+DEFAULT_RANGE_ROWS = 1_000_000
+
+
+def split_ranges(shard: int, start: int, end: int, max_rows: int) -> list[ShardRange]:
+    """``[start, end)`` of one shard cut into ranges of at most ``max_rows`` positions.
+
+    A shard holding a large share of the records is read by many tasks.
+    """
+    return [ShardRange(shard, lo, min(lo + max_rows, end)) for lo in range(start, end, max_rows)]
+
+
 class ShardStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict[str, str]):
         self.path = options["path"]
         self.latest = {str(k): int(v) for k, v in json.loads(options["latest"]).items()}
+        self.max_rows = int(options.get("maxRowsPerPartition", DEFAULT_RANGE_ROWS))
         self.committed: dict[str, int] | None = None
 
     def initialOffset(self) -> dict:
@@ -67,9 +86,9 @@ class ShardStreamReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict):
         return [
-            ShardRange(int(shard), int(start.get(shard, 0)), int(end[shard]))
+            part
             for shard in sorted(end, key=int)
-            if int(end[shard]) > int(start.get(shard, 0))
+            for part in split_ranges(int(shard), int(start.get(shard, 0)), int(end[shard]), self.max_rows)
         ]
 
     def read(self, partition: ShardRange):
@@ -87,16 +106,22 @@ class ShardBatchReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.path = options["path"]
         self.latest = {str(k): int(v) for k, v in json.loads(options["latest"]).items()}
+        self.max_rows = int(options.get("maxRowsPerPartition", DEFAULT_RANGE_ROWS))
 
     def partitions(self):
-        return [ShardRange(int(s), 0, end) for s, end in sorted(self.latest.items(), key=lambda kv: int(kv[0]))]
+        return [
+            part
+            for shard, end in sorted(self.latest.items(), key=lambda kv: int(kv[0]))
+            for part in split_ranges(int(shard), 0, end, self.max_rows)
+        ]
 
     def read(self, partition: ShardRange):
         return _read_range(self.path, partition)
 
 
 class ShardedSource(DataSource):
-    """Options: ``path`` of the stored shards and ``latest``, a JSON map shard -> next seq."""
+    """Options: ``path`` of the stored shards, ``latest`` (a JSON map shard -> next seq) and
+    ``maxRowsPerPartition`` (positions per input partition, default one million)."""
 
     @classmethod
     def name(cls) -> str:

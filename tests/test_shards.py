@@ -44,3 +44,13 @@ def test_batch_read_of_the_source(spark, sf001):
     df = (spark.read.format("sharded_records").option("path", table_path(sf001, "shard_records"))
           .option("latest", shard_positions(stored)).load())
     assert df.count() == stored.count()
+
+
+def test_small_ranges_read_each_row_once(spark, sf001):
+    stored = read_table(spark, sf001, "shard_records")
+    register(spark)
+    df = (spark.read.format("sharded_records").option("path", table_path(sf001, "shard_records"))
+          .option("latest", shard_positions(stored)).option("maxRowsPerPartition", "7").load())
+    assert df.rdd.getNumPartitions() > 4
+    assert sorted(map(tuple, df.select("shard", "seq", "event_id").collect())) == sorted(
+        map(tuple, stored.select("shard", "seq", "event_id").collect()))
