@@ -83,6 +83,12 @@ def topic_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select("topic", "partition", "offset", decode_utf8("value").alias("value"))
 
 
+def record_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``value``: the decoded payload of every text-feed record, one row per record (equal values repeat)."""
+    records = log_records(_archive(spark, tables_dir).select("topic", "partition", "offset", "value"), [S.TEXT_TOPIC])
+    return records.select(decode_utf8("value").alias("value"))
+
+
 def topic_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``batch_id, word, cnt``: whitespace tokens of text-feed values per archive batch."""
     records = log_records(_archive(spark, tables_dir), [S.TEXT_TOPIC])

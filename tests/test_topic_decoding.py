@@ -55,3 +55,10 @@ def test_topic_values(spark, records):
     expected = Counter((t, p, o, decode(v)) for t, p, o, _, v, _ in rows if t == "text-feed")
     got = Counter(tuple(r) for r in topics.topic_values(spark, path).collect())
     assert got == expected
+
+
+def test_record_values_keep_equal_payloads(spark, records):
+    path, rows = records
+    expected = Counter(decode(v) for t, _, _, _, v, _ in rows if t == "text-feed")
+    got = Counter(r["value"] for r in topics.record_values(spark, path).collect())
+    assert got == expected
