@@ -363,7 +363,6 @@ def offset_report(
     last_batch: int,
     on_batch: Callable[[int, DataFrame], None] | None = None,
     on_partition: Callable | None = None,
-    keep_rows: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Report per-batch offset ranges of a topic subscription and commit positions after each batch.
 
@@ -392,12 +391,14 @@ def offset_report(
         if batch_hi is None or int(batch_hi) < batch_lo:
             return
         starts_now = positions.select("topic", "partition", "start")
-        fresh = df.join(starts_now, on=["topic", "partition"], how="inner").where(
+        # Ranges need only the record keys; the partition hook gets whole records.
+        cols = df.columns if on_partition is not None else [*LOG_KEY, "batch_id"]
+        fresh = df.select(*cols).join(starts_now, on=["topic", "partition"], how="inner").where(
             (F.col("offset") >= F.col("start")) & (F.col("batch_id") >= batch_lo)
         ).drop("start").dropDuplicates(LOG_KEY)
         fresh = fresh.persist()
         try:
-            _report_span(s, fresh, starts_now, batch_lo, int(batch_hi), epoch, run, on_batch, on_partition, keep_rows)
+            _report_span(s, fresh, starts_now, batch_lo, int(batch_hi), epoch, run, on_batch, on_partition)
         finally:
             fresh.unpersist()
 
@@ -405,7 +406,7 @@ def offset_report(
     return drain(writer)
 
 
-def _report_span(spark, fresh, starts_now, batch_lo, batch_hi, epoch, run, on_batch, on_partition, keep_rows):
+def _report_span(spark, fresh, starts_now, batch_lo, batch_hi, epoch, run, on_batch, on_partition):
     ranges = offset_ranges(batch_offset_summary(fresh), starts_now, batch_lo, batch_hi).persist()
     try:
         counts = partitions_per_batch(ranges)
@@ -416,8 +417,7 @@ def _report_span(spark, fresh, starts_now, batch_lo, batch_hi, epoch, run, on_ba
         if on_batch is not None:
             on_batch(epoch, report)
         if on_partition is not None:
-            rows = fresh if keep_rows is None else keep_rows(fresh)
-            calls = call_per_partition(rows, ranges, on_partition)
+            calls = call_per_partition(fresh, ranges, on_partition)
             write_epoch(calls, run.out("calls"), epoch)
         ends = ranges.where(F.col("batch_id") == batch_hi).select(
             "topic", "partition", F.col("until_offset").alias("start"), F.lit(batch_hi).cast("long").alias("last_batch")
@@ -442,7 +442,7 @@ def close_idle_span(spark: SparkSession, run: RunDirs, last_batch: int, on_batch
     # is the first epoch number no micro-batch has used.
     next_epoch = written_epochs(spark, run.out("positions"))[-1]
     _report_span(spark, empty, positions.select("topic", "partition", "start"), done + 1, last_batch,
-                 next_epoch, run, on_batch, None, None)
+                 next_epoch, run, on_batch, None)
 
 
 def read_ranges(spark: SparkSession, run: RunDirs) -> DataFrame:
