@@ -28,9 +28,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="streamtally-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set(CHECKPOINT_DIR_CONF, root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="streamtally-"))
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root.rstrip("/")
 
 
