@@ -159,3 +159,41 @@ def offset_gaps(records: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
         F.col("gap_until").isNotNull() & (F.col("gap_until") > F.col("gap_from"))
     )
     return gaps.select(*PARTITION, "gap_from", "gap_until", (F.col("gap_until") - F.col("gap_from")).alias("n_missing"))
+
+
+def positions_as_of_batches(commits: DataFrame, partitions: DataFrame, origin_us: int, interval_s: int,
+                            first_batch: int, last_batch: int) -> DataFrame:
+    """``batch_id, group_id, topic, partition, next_offset``: each group's position after every batch.
+
+    The position after batch ``b`` is the winning commit (latest
+    ``committed_at``, then greater offset, then greater id) among those made
+    before the batch ended; null before the group's first commit.  An as-of
+    join done as one ordered pass: commit rows and per-batch rows of each
+    (group, partition) are unioned and a running maximum carries the winning
+    commit forward -- a group/partition holds one row per batch plus its commits.
+    """
+    from streamtally.functions.timeline import interval_index
+
+    keyed = commits.join(partitions.select(*PARTITION), on=PARTITION, how="inner")
+    commit_rows = keyed.select(
+        "group_id", *PARTITION,
+        F.greatest(interval_index("committed_at", origin_us, interval_s), F.lit(first_batch)).alias("batch_id"),
+        F.lit(0).alias("_tick"),
+        F.struct("committed_at", "next_offset", "commit_id").alias("_commit"),
+    ).where(F.col("batch_id") <= last_batch)
+    pairs = keyed.select("group_id", *PARTITION).distinct()
+    ticks = pairs.select(
+        "group_id", *PARTITION,
+        F.explode(F.sequence(F.lit(first_batch).cast("long"), F.lit(last_batch).cast("long"))).alias("batch_id"),
+        F.lit(1).alias("_tick"),
+        F.lit(None).cast(commit_rows.schema["_commit"].dataType).alias("_commit"),
+    )
+    w = Window.partitionBy("group_id", *PARTITION).orderBy("batch_id", "_tick").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    carried = commit_rows.unionByName(ticks).select(
+        "batch_id", "group_id", *PARTITION, "_tick", F.max("_commit").over(w).alias("_best")
+    )
+    return carried.where(F.col("_tick") == 1).select(
+        "batch_id", "group_id", *PARTITION, F.col("_best.next_offset").alias("next_offset")
+    )

@@ -19,6 +19,7 @@ from streamtally.operators.offsets import (
     final_positions,
     offset_gaps,
     partitions_per_batch,
+    positions_as_of_batches,
 )
 from streamtally.plans import settings as S
 from streamtally.sources.tables import read_table
@@ -166,6 +167,24 @@ def partition_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def group_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``batch_id, group_id, topic, partition, next_offset, log_end, lag`` after every archive batch.
+
+    Each group's committed position as of the end of the batch against the end
+    of the archived log after that batch (log end read from its start).
+    """
+    archive = _archive(spark, tables_dir)
+    ranges = archive_offset_ranges(batch_offset_summary(archive), S.FIRST_ARCHIVE_BATCH, S.LAST_ARCHIVE_BATCH)
+    partitions = ranges.where(F.col("batch_id") == S.FIRST_ARCHIVE_BATCH).select("topic", "partition")
+    positions = positions_as_of_batches(_commits(spark, tables_dir), partitions, S.ARRIVAL_ORIGIN_US,
+                                        S.ARCHIVE_BATCH_S, S.FIRST_ARCHIVE_BATCH, S.LAST_ARCHIVE_BATCH)
+    ends = ranges.select("batch_id", "topic", "partition", F.col("until_offset").alias("log_end"))
+    return positions.join(ends, on=["batch_id", "topic", "partition"], how="inner").select(
+        "batch_id", "group_id", "topic", "partition", "next_offset", "log_end",
+        (F.col("log_end") - F.col("next_offset")).alias("lag"),
+    )
+
+
 def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``group_id, topic, partition, next_offset, committed_at``: where each group restarts."""
     return latest_positions(_commits(spark, tables_dir))
