@@ -179,3 +179,22 @@ def heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, cnt_est``: words making up at least 0.1% of all tokens, from bounded summaries."""
     lines = read_table(spark, tables_dir, "feed_lines")
     return heavy_hitters(explode_tokens(lines, mode="whitespace"), S.HEAVY_HITTER_SUPPORT, S.HEAVY_HITTER_ERROR)
+
+
+def feed_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``batch_id, feed, n_lines, n_tokens, line_share``: each feed's share of every 60 s batch.
+
+    Token counts are array sizes (no explode); the share divides by the batch
+    total over a window per batch, which holds one row per feed.
+    """
+    from pyspark.sql import Window
+
+    from streamtally.functions.text import whitespace_tokens
+
+    lines = with_batch_id(read_table(spark, tables_dir, "feed_lines"), "arrival_ts", S.ARRIVAL_ORIGIN_US,
+                          S.SNAPSHOT_BATCH_S)
+    per_feed = lines.groupBy("batch_id", "feed").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum(F.size(whitespace_tokens("value"))).cast("long").alias("n_tokens")
+    )
+    batch_total = F.sum("n_lines").over(Window.partitionBy("batch_id"))
+    return per_feed.select("batch_id", "feed", "n_lines", "n_tokens", (F.col("n_lines") / batch_total).alias("line_share"))
