@@ -242,20 +242,21 @@ def append_rows(rows: DataFrame, run: RunDirs, name: str) -> StreamingQuery:
     return drain(writer)
 
 
-def drain_one_file_per_batch(keyed_lines: DataFrame, run: RunDirs) -> StreamingQuery:
+def drain_one_file_per_batch(files: DataFrame, run: RunDirs) -> StreamingQuery:
     """Drain a directory backlog taking one file per micro-batch; record each batch's file and line count.
 
-    ``keyed_lines`` must come from a watch limited to one file per trigger;
-    the file source takes files oldest first, so batches follow landing order.
+    ``files`` is a one-row-per-file watch (``watch_files``) limited to one file
+    per trigger; the file source takes files oldest first, so batches follow
+    landing order.
     """
 
     def handle(df: DataFrame, epoch: int) -> None:
-        # One file per micro-batch, so this is one row (none for a zero-byte file).
-        per_file = df.groupBy("file_path").agg(F.max("n_lines").alias("n_rows")).collect()
-        rows = [{"batch_id": epoch, "file_path": r["file_path"], "n_rows": r["n_rows"]} for r in per_file]
+        # At most one row: the micro-batch's file (none for a zero-byte file).
+        per_file = df.select("file_path", "n_lines").collect()
+        rows = [{"batch_id": epoch, "file_path": r["file_path"], "n_rows": r["n_lines"]} for r in per_file]
         write_small_json(df.sparkSession, run.out("files"), epoch, rows)
 
-    writer = keyed_lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())
+    writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())
     return drain(writer)
 
 
