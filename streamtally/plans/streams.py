@@ -65,6 +65,13 @@ def running_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_last_snapshot(spark, run)
 
 
+def complete_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``batch_id, word, cnt``: the complete running count written after every 60 s socket batch."""
+    run = RunDirs.create(spark, "complete_snapshots")
+    jobs.batch_snapshots(_socket_stream(spark, tables_dir), run, S.ARRIVAL_ORIGIN_US, S.SNAPSHOT_BATCH_S)
+    return jobs.read_batch_snapshots(spark, run)
+
+
 def micro_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``batch_id, n_rows``: socket lines per 2 s batch from a job on a 2-second trigger."""
     run = RunDirs.create(spark, "micro_batch_run")

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamtally.functions.text import arrow_line, offset_range_line, tuple_line
 from streamtally.functions.utf8 import decode_utf8
-from streamtally.operators.counts import explode_tokens, top_n_per_group, word_counts
+from streamtally.operators.counts import cumulative_snapshots, explode_tokens, top_n_per_group, word_counts
 from streamtally.operators.offsets import batch_offset_summary, offset_ranges, partitions_per_batch
 from streamtally.operators.windows import windowed_counts
 from streamtally.shipping import ship_by_value
@@ -175,6 +175,64 @@ def running_word_counts(lines: DataFrame, run: RunDirs) -> StreamingQuery:
     return drain(writer)
 
 
+def batch_snapshots(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int) -> StreamingQuery:
+    """After every arrival batch with lines, write the complete running word count as of that batch.
+
+    Each micro-batch seeds the running totals with the last snapshot written
+    before it, adds its own batches' counts in batch order and writes one
+    snapshot per batch into ``snapshots/batch_id=<id>`` (dynamic partition
+    overwrite, so a retried batch replaces its own snapshots only).  Arrival
+    batches must not straddle micro-batches, as with a feed that fires every
+    interval or a replay of whole batches.
+    """
+    schema = "word string, cnt bigint, batch_id bigint"
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        spark = df.sparkSession
+        stamped = with_batch_id(df, "arrival_ts", origin_us, interval_s).persist()
+        try:
+            emitting = stamped.select("batch_id").distinct()
+            bounds = emitting.agg(F.min("batch_id"), F.max("batch_id")).first()
+            if bounds[0] is None:
+                return
+            counts = word_counts(explode_tokens(stamped, keep=["batch_id"]), by=["batch_id"])
+            prev = _snapshot_before(spark, run.out("snapshots"), schema, int(bounds[0]))
+            if prev is not None:
+                counts = counts.unionByName(prev.select("batch_id", "word", "cnt"))
+            snaps = cumulative_snapshots(counts, emitting, int(bounds[1]))
+            (snaps.repartition(write_parallelism(spark), "batch_id").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(run.out("snapshots")))
+        finally:
+            stamped.unpersist()
+
+    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())
+    return drain(writer)
+
+
+def _snapshot_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame | None:
+    """The newest snapshot written for a batch before ``batch_id`` (its batch number kept)."""
+    from streamtally.streaming.sinks import _fs
+
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    written = sorted(
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(hpath)
+        if st.isDirectory() and st.getPath().getName().startswith("batch_id=")
+    )
+    earlier = [b for b in written if b < batch_id]
+    if not earlier:
+        return None
+    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") == earlier[-1])
+
+
+def read_batch_snapshots(spark: SparkSession, run: RunDirs) -> DataFrame:
+    return spark.read.schema("word string, cnt bigint, batch_id bigint").parquet(run.out("snapshots")).select(
+        "batch_id", "word", "cnt"
+    )
+
+
 def read_last_snapshot(spark: SparkSession, run: RunDirs) -> DataFrame:
     snap = read_latest(spark, run.out("snapshots"), "word string, cnt bigint")
     return snap if snap is not None else spark.createDataFrame([], "word string, cnt bigint")
@@ -591,8 +649,9 @@ def log_partition(batch_id, topic, partition, from_offset, until_offset, rows) -
 
 
 def log_batch(epoch: int, report: DataFrame) -> None:
-    """A driver hook that logs how many batches and ranges a micro-batch reported."""
-    log.info("micro-batch %d reported %d ranges", epoch, report.count())
+    """A driver hook that logs the batches a micro-batch reported and their partition counts."""
+    row = report.agg(F.min("batch_id"), F.max("batch_id"), F.min("n_partitions"), F.max("n_partitions")).first()
+    log.info("micro-batch %d: batches %s..%s, %s..%s partitions per batch", epoch, *row)
 
 
 def log_preview(epoch: int, preview: DataFrame) -> None:

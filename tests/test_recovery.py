@@ -61,3 +61,25 @@ def test_custom_source_two_shards(spark, tmp_path):
     digits = {r["value"]: r["count"] for r in got.groupBy("value").count().collect()}
     assert digits == {str(d): 2 for d in range(10)}
     assert sorted(r["shard"] for r in got.groupBy("shard").count().collect()) == [0, 1]
+
+
+def test_snapshots_across_micro_batches(spark, sf001, tmp_path):
+    from streamtally.functions.timeline import utc_micros
+    from streamtally.plans import wordcount
+    from streamtally.sources.feeds import socket_lines
+    from streamtally.sources.tables import SCHEMAS
+
+    lines = socket_lines(read_table(spark, sf001, "feed_lines"))
+    feed = str(tmp_path / "feed")
+    cuts = [utc_micros("2026-03-02 01:00:00"), utc_micros("2026-03-02 02:00:00")]
+    us = F.unix_micros("arrival_ts")
+    for part in [us < cuts[0], (us >= cuts[0]) & (us < cuts[1]), us >= cuts[1]]:
+        lines.where(part).coalesce(1).write.mode("append").parquet(feed)
+    run = RunDirs.create(spark, "snapshots_three_triggers")
+    stream = spark.readStream.schema(SCHEMAS["feed_lines"]).option("maxFilesPerTrigger", 1).parquet(feed)
+    query = jobs.batch_snapshots(stream, run, S.ARRIVAL_ORIGIN_US, S.SNAPSHOT_BATCH_S)
+    assert query.lastProgress["batchId"] >= 2
+    got = jobs.read_batch_snapshots(spark, run)
+    want = wordcount.complete_snapshots(spark, sf001)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0

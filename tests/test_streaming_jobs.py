@@ -14,6 +14,7 @@ CASES = [
     (streams.save_batch_counts_job, "saved_batch_lines"),
     (streams.foreach_row_counts_job, "delivered_row_lines"),
     (streams.running_word_count_job, "socket_running_word_count"),
+    (streams.complete_snapshots, "complete_snapshots"),
     (streams.micro_batch_run, "micro_batch_row_counts"),
     (streams.running_count_upsert, "word_totals"),
     (streams.arrival_window_short_job, "arrival_window_short"),
