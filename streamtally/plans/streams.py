@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.plans import settings as S
-from streamtally.plans.events import parse_lines
+from streamtally.operators.parsing import parse_lines
 from streamtally.plans.topics import group_starts, supplied_starts
 from streamtally.sources.feeds import socket_lines, with_batch_id
 from streamtally.sources.shards import read_shards_stream, shard_positions
@@ -141,6 +141,29 @@ def event_window_update_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_current_windows(spark, run)
 
 
+def parse_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``line_id, word, ts``: well-formed event lines routed by a stream; malformed ones are quarantined."""
+    run = RunDirs.create(spark, "parse_event_lines")
+    jobs.route_event_lines(_timed_stream(spark, tables_dir), run)
+    return jobs.read_accepted(spark, run)
+
+
+def event_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``line_id, value, reason``: the quarantine table of malformed event lines written by the router."""
+    run = RunDirs.create(spark, "event_line_validation")
+    jobs.route_event_lines(_timed_stream(spark, tables_dir), run)
+    return jobs.read_rejected(spark, run)
+
+
+def invalid_utf8_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``topic, partition, offset, bad_key, bad_value, value``: the quarantine of undecodable records."""
+    run = RunDirs.create(spark, "invalid_utf8_records")
+    jobs.quarantine_invalid_records(_topic_stream(spark, tables_dir, None), run)
+    return spark.read.schema(
+        "topic string, partition int, offset bigint, bad_key boolean, bad_value boolean, value binary"
+    ).parquet(run.out("invalid"))
+
+
 def window_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``window_start, window_end, word, cnt, updated_batch_id``: the window changelog applied as upserts."""
     run = RunDirs.create(spark, "window_count_upsert")

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from streamtally.functions.text import arrow_line, offset_range_line, tuple_line
 from streamtally.functions.utf8 import decode_utf8
 from streamtally.operators.counts import cumulative_snapshots, explode_tokens, top_n_per_group, word_counts
+from streamtally.operators.parsing import well_formed
 from streamtally.operators.offsets import batch_offset_summary, offset_ranges, partitions_per_batch
 from streamtally.operators.windows import windowed_counts
 from streamtally.shipping import ship_by_value
@@ -401,6 +402,52 @@ def read_current_windows(spark: SparkSession, run: RunDirs, with_batch: bool = F
     return latest.select("window_start", "last.window_end", "word", *[f"last.{c}" for c in cols[1:]])
 
 
+def route_event_lines(parsed: DataFrame, run: RunDirs, strict: bool = False) -> StreamingQuery:
+    """Split parsed event lines into an accepted table and a quarantine table, per micro-batch.
+
+    ``parsed`` carries ``line_id, value, word, ts, reason``; well-formed lines
+    go to ``accepted`` as ``line_id, word, ts`` and malformed ones to
+    ``rejected`` with the rule they broke, both written per epoch (replaced on
+    retry), so no line is lost, repeated or allowed to fail the job -- unless
+    ``strict`` is set, in which case the first malformed line fails the query.
+    """
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        rows = (well_formed(df, strict=True) if strict else df).persist()
+        try:
+            write_epoch(rows.where(F.col("reason").isNull()).select("line_id", "word", "ts"), run.out("accepted"), epoch)
+            write_epoch(rows.where(F.col("reason").isNotNull()).select("line_id", "value", "reason"),
+                        run.out("rejected"), epoch)
+        finally:
+            rows.unpersist()
+
+    writer = parsed.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())
+    return drain(writer)
+
+
+def read_accepted(spark: SparkSession, run: RunDirs) -> DataFrame:
+    return read_epochs(spark, run.out("accepted"), "line_id bigint, word string, ts timestamp")
+
+
+def read_rejected(spark: SparkSession, run: RunDirs) -> DataFrame:
+    return read_epochs(spark, run.out("rejected"), "line_id bigint, value string, reason string")
+
+
+def quarantine_invalid_records(records: DataFrame, run: RunDirs) -> StreamingQuery:
+    """Append records whose key or value is not well-formed UTF-8 to a quarantine table, once each.
+
+    The validity test runs before de-duplication, so the de-duplication state
+    holds only the keys of bad records.
+    """
+    from streamtally.functions.utf8 import is_invalid_utf8
+
+    bad = records.select(
+        "topic", "partition", "offset",
+        is_invalid_utf8("key").alias("bad_key"), is_invalid_utf8("value").alias("bad_value"), "value",
+    ).where(F.col("bad_key") | F.col("bad_value")).dropDuplicates(LOG_KEY)
+    return quarantine(bad, run, "invalid")
+
+
 def quarantine(rows: DataFrame, run: RunDirs, name: str = "rejected") -> StreamingQuery:
     """Append rows (typically malformed input with its reason) to a quarantine table."""
     writer = (rows.writeStream.format("parquet").option("path", run.out(name))

@@ -83,3 +83,11 @@ def test_snapshots_across_micro_batches(spark, sf001, tmp_path):
     want = wordcount.complete_snapshots(spark, sf001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_strict_routing_fails_on_a_malformed_line(spark, sf0001):
+    from streamtally.operators.parsing import parse_lines
+
+    stream = parse_lines(stream_table(spark, sf0001, "timed_lines"), ["line_id", "value"])
+    with pytest.raises(Exception, match="malformed event line"):
+        jobs.route_event_lines(stream, RunDirs.create(spark, "strict_routing"), strict=True)

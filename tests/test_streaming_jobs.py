@@ -16,6 +16,9 @@ CASES = [
     (streams.running_word_count_job, "socket_running_word_count"),
     (streams.complete_snapshots, "complete_snapshots"),
     (streams.micro_batch_run, "micro_batch_row_counts"),
+    (streams.parse_event_lines, "parse_event_lines"),
+    (streams.event_line_validation, "rejected_event_lines"),
+    (streams.invalid_utf8_records, "invalid_utf8_records"),
     (streams.running_count_upsert, "word_totals"),
     (streams.arrival_window_short_job, "arrival_window_short"),
     (streams.arrival_window_long_job, "arrival_window_long"),
