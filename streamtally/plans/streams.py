@@ -87,24 +87,37 @@ def running_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_word_totals(spark, run)
 
 
-def _arrival_window_job(spark: SparkSession, tables_dir: str, name: str, window: tuple[int, int], mode: str) -> DataFrame:
+def arrival_window_short_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``window_end, word, cnt``: whitespace counts over 4 s arrival windows, emitted once each as they close.
+
+    Runs on a 2-second trigger in append mode with a zero-delay watermark on
+    the arrival stamp; when the input ends, the windows still open are
+    flushed from the query's state, so every window is emitted exactly once.
+    """
     from streamtally.operators.counts import explode_tokens
 
-    run = RunDirs.create(spark, name)
-    tokens = explode_tokens(_socket_stream(spark, tables_dir), mode=mode, keep=["arrival_ts"])
-    length, slide = window
-    jobs.window_count_updates(tokens, run, "arrival_ts", length, slide, origin_us=S.ARRIVAL_ORIGIN_US)
-    return jobs.read_current_windows(spark, run).select("window_end", "word", "cnt")
+    run = RunDirs.create(spark, "arrival_window_short")
+    tokens = explode_tokens(_socket_stream(spark, tables_dir), mode="whitespace", keep=["arrival_ts"])
+    length, slide = S.SHORT_WINDOW
+    jobs.closed_window_counts(tokens, run, "arrival_ts", length, slide, origin_us=S.ARRIVAL_ORIGIN_US,
+                              trigger_interval=f"{S.SOCKET_BATCH_S} seconds")
+    return jobs.flush_open_windows(spark, run).select("window_end", "word", "cnt")
 
 
-def arrival_window_short_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``window_end, word, cnt``: whitespace counts over 4 s arrival windows every 2 s."""
-    return _arrival_window_job(spark, tables_dir, "arrival_window_short", S.SHORT_WINDOW, "whitespace")
+def arrival_window_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``window_end, word, cnt``: single-space counts over 20 s arrival windows every 10 s.
 
+    Runs on a 5-second trigger in update mode with a checkpoint; the window
+    table is the changelog compacted to each window's latest total.
+    """
+    from streamtally.operators.counts import explode_tokens
 
-def arrival_window_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``window_end, word, cnt``: single-space counts over 20 s arrival windows every 10 s."""
-    return _arrival_window_job(spark, tables_dir, "arrival_window_long", S.LONG_WINDOW, "space")
+    run = RunDirs.create(spark, "arrival_window_long")
+    tokens = explode_tokens(_socket_stream(spark, tables_dir), mode="space", keep=["arrival_ts"])
+    length, slide = S.LONG_WINDOW
+    jobs.window_count_updates(tokens, run, "arrival_ts", length, slide, origin_us=S.ARRIVAL_ORIGIN_US,
+                              trigger_interval=f"{S.SINK_BATCH_S} seconds")
+    return jobs.read_current_windows(spark, run).select("window_end", "word", "cnt")
 
 
 def arrival_clock_windows_live(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -342,7 +342,8 @@ def read_drained_files(spark: SparkSession, run: RunDirs, listing: DataFrame, ba
 # --------------------------------------------------------------------------- windows
 
 def window_count_updates(rows: DataFrame, run: RunDirs, ts_col: str, length_s: int, slide_s: int,
-                         origin_us: int = 0, batch_col: str | None = None) -> StreamingQuery:
+                         origin_us: int = 0, batch_col: str | None = None,
+                         trigger_interval: str | None = None) -> StreamingQuery:
     """Stateful window counts in update mode; each micro-batch's changed rows go to a changelog.
 
     No watermark: every late row revises its windows and no state is evicted.
@@ -365,11 +366,11 @@ def window_count_updates(rows: DataFrame, run: RunDirs, ts_col: str, length_s: i
 
     writer = (changes.writeStream.outputMode("update").foreachBatch(append_changes)
               .option("checkpointLocation", run.checkpoint()))
-    return drain(writer)
+    return run_on_interval(writer, trigger_interval) if trigger_interval else drain(writer)
 
 
 def closed_window_counts(rows: DataFrame, run: RunDirs, ts_col: str, length_s: int, slide_s: int,
-                         origin_us: int = 0, delay_s: int = 0) -> StreamingQuery:
+                         origin_us: int = 0, delay_s: int = 0, trigger_interval: str | None = None) -> StreamingQuery:
     """Append-mode window counts: each window is written once, when the clock passes its end.
 
     The clock is the watermark on ``ts_col`` (the arrival stamp; for a live
@@ -382,7 +383,27 @@ def closed_window_counts(rows: DataFrame, run: RunDirs, ts_col: str, length_s: i
                              keys=["word"], origin_us=origin_us)
     writer = (counts.writeStream.outputMode("append").format("parquet").option("path", run.out("closed"))
               .option("checkpointLocation", run.checkpoint()))
-    return drain(writer)
+    return run_on_interval(writer, trigger_interval) if trigger_interval else drain(writer)
+
+
+def flush_open_windows(spark: SparkSession, run: RunDirs) -> DataFrame:
+    """At the end of the input, write the windows the stopped query still holds open, once.
+
+    Reads the aggregation state of the query's checkpoint (the state data
+    source) -- exactly the windows whose end the clock has not passed -- and
+    writes them beside the closed ones.  Meant for a job that stops for good:
+    a restarted query would emit these windows again when they close.
+    """
+    state = spark.read.format("statestore").load(run.checkpoint())
+    open_windows = state.select(
+        F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+        F.col("key.word").alias("word"), F.col("value.count").alias("cnt"),
+    )
+    open_windows.write.mode("overwrite").parquet(run.out("flushed"))
+    return read_closed_windows(spark, run).unionByName(
+        spark.read.schema("window_start timestamp, window_end timestamp, word string, cnt bigint").parquet(
+            run.out("flushed"))
+    )
 
 
 def read_closed_windows(spark: SparkSession, run: RunDirs) -> DataFrame:
