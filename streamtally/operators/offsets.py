@@ -139,7 +139,7 @@ def offset_gaps(records: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
     bucket = F.floor(F.col("offset") / F.lit(bucket_size)).cast("long")
     offs = records.select(*PARTITION, "offset", bucket.alias("_bucket")).repartition(
         *PARTITION, "_bucket"
-    ).dropDuplicates([*PARTITION, "_bucket", "offset"])
+    ).distinct()
     inner_w = Window.partitionBy(*PARTITION, "_bucket").orderBy("offset")
     inner = offs.select(
         *PARTITION,

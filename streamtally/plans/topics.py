@@ -27,6 +27,7 @@ from streamtally.sources.topics import (
     LOG_COLUMNS,
     latest_positions,
     log_records,
+    one_per_key,
     partition_bounds,
     records_from,
     start_offsets,
@@ -41,9 +42,18 @@ def _commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "offset_commits")
 
 
-def kafka_subscribe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed log records of the subscribed topics, from each partition's earliest offset."""
-    return log_records(_archive(spark, tables_dir), S.SUBSCRIBED_TOPICS).select(*LOG_COLUMNS)
+def kafka_subscribe(spark: SparkSession, tables_dir: str, group_id: str | None = None) -> DataFrame:
+    """Typed log records of the subscribed topics: from the group's committed positions, else the earliest.
+
+    Without a group (the default) every partition is read from its earliest
+    retained offset; nothing is ever committed back.
+    """
+    records = log_records(_archive(spark, tables_dir), S.SUBSCRIBED_TOPICS)
+    if group_id is not None:
+        bounds = partition_bounds(_archive(spark, tables_dir), S.SUBSCRIBED_TOPICS)
+        starts = start_offsets(bounds, latest_positions(_commits(spark, tables_dir), group_id))
+        records = records_from(records, starts)
+    return records.select(*LOG_COLUMNS)
 
 
 def supplied_starts(spark: SparkSession, tables_dir: str, topic: str = S.TEXT_TOPIC) -> DataFrame:
@@ -75,7 +85,7 @@ def invalid_utf8_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         is_invalid_utf8("key").alias("bad_key"), is_invalid_utf8("value").alias("bad_value"), "value",
     )
     # Filter before de-duplicating: only the rare bad records are shuffled.
-    return records.where(F.col("bad_key") | F.col("bad_value")).dropDuplicates(["topic", "partition", "offset"])
+    return one_per_key(records.where(F.col("bad_key") | F.col("bad_value")), ["topic", "partition", "offset"])
 
 
 def topic_values(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,15 +18,28 @@ LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "tim
 EARLIEST = -2  # the live connector's marker for "earliest retained offset"
 
 
+def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys`` value (the first of the others), for a batch DataFrame.
+
+    Written as the aggregate ``dropDuplicates`` stands for, with partial
+    de-duplication before the shuffle; used instead of it because set
+    operations such as ``exceptAll`` over a ``dropDuplicates`` plan fail in the
+    optimizer.  Column order is kept.
+    """
+    others = [F.first(c).alias(c) for c in df.columns if c not in keys]
+    if not others:
+        return df.distinct()
+    return df.groupBy(*keys).agg(*others).select(*df.columns)
+
+
 def log_records(archive: DataFrame, topics: list[str] | None = None) -> DataFrame:
     """One row per log record of the subscribed topics (all topics when ``None``).
 
     The topic filter is pushed into the Parquet scan; repeated deliveries are
-    dropped with a hash aggregate on the record key (no sort, partial
-    de-duplication before the shuffle).
+    dropped by an aggregate on the record key.
     """
     df = archive if topics is None else archive.where(F.col("topic").isin(list(topics)))
-    return df.dropDuplicates(LOG_KEY)
+    return one_per_key(df, LOG_KEY)
 
 
 def partition_bounds(archive: DataFrame, topics: list[str] | None = None) -> DataFrame:
@@ -116,3 +129,13 @@ def subscribe_options(bootstrap_servers: str, topics: list[str], starting_offset
     if group_id is not None:
         opts["kafka.group.id"] = group_id
     return opts
+
+
+def read_topic_stream(spark, options: dict[str, str]):
+    """The live log source (``format("kafka")``) with options from ``subscribe_options``.
+
+    Needs the Spark Kafka connector on the classpath.  Its rows have the same
+    columns as the archive (``key, value, topic, partition, offset, timestamp,
+    timestampType``), so every topic operator here runs on it unchanged.
+    """
+    return spark.readStream.format("kafka").options(**options).load().select(*LOG_COLUMNS)

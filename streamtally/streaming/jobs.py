@@ -32,7 +32,7 @@ from streamtally.operators.offsets import batch_offset_summary, offset_ranges, p
 from streamtally.operators.windows import windowed_counts
 from streamtally.shipping import ship_by_value
 from streamtally.sources.feeds import with_batch_id
-from streamtally.sources.topics import LOG_KEY
+from streamtally.sources.topics import LOG_KEY, one_per_key
 from streamtally.streaming.sinks import (
     deliver_rows,
     read_epochs,
@@ -522,7 +522,8 @@ def offset_report(
         cols = df.columns if on_partition is not None else [*LOG_KEY, "batch_id"]
         fresh = df.select(*cols).join(starts_now, on=["topic", "partition"], how="inner").where(
             (F.col("offset") >= F.col("start")) & (F.col("batch_id") >= batch_lo)
-        ).drop("start").dropDuplicates(LOG_KEY)
+        ).drop("start")
+        fresh = one_per_key(fresh, LOG_KEY)
         fresh = fresh.persist()
         try:
             _report_span(s, fresh, starts_now, batch_lo, int(batch_hi), epoch, run, on_batch, on_partition)
@@ -650,7 +651,7 @@ def deliver_values(records: DataFrame, run: RunDirs, fn: Callable) -> StreamingQ
     """
 
     def handle(df: DataFrame, epoch: int) -> None:
-        decoded = df.dropDuplicates(LOG_KEY).select(
+        decoded = one_per_key(df, LOG_KEY).select(
             "topic", "partition", "offset", decode_utf8("value").alias("value")
         )
         write_epoch(deliver_rows(decoded, fn), run.out("delivered"), epoch)
@@ -661,7 +662,7 @@ def deliver_values(records: DataFrame, run: RunDirs, fn: Callable) -> StreamingQ
 
 def read_delivered_values(spark: SparkSession, run: RunDirs) -> DataFrame:
     parts = read_epochs(spark, run.out("delivered"), "topic string, partition int, offset bigint, value string")
-    return parts.dropDuplicates(LOG_KEY)
+    return one_per_key(parts, LOG_KEY)
 
 
 def merge_into_archive(records: DataFrame, run: RunDirs) -> StreamingQuery:
@@ -677,7 +678,7 @@ def merge_into_archive(records: DataFrame, run: RunDirs) -> StreamingQuery:
 
     def handle(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
-        batch = df.dropDuplicates(LOG_KEY).persist()
+        batch = one_per_key(df, LOG_KEY).persist()
         try:
             bounds = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
             if bounds[0] is None:

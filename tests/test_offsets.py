@@ -79,3 +79,12 @@ def test_utf8_decode_and_validity(spark):
     rows = df.select(decode_utf8("b").alias("s"), is_invalid_utf8("b").alias("bad")).collect()
     assert [r["s"] for r in rows] == ["a�", None, "", "é", "���"]
     assert [r["bad"] for r in rows] == [True, False, False, False, True]
+
+
+def test_subscribe_from_group_positions(spark, sf001):
+    from streamtally.plans import topics
+
+    everything = topics.kafka_subscribe(spark, sf001)
+    from_group = topics.kafka_subscribe(spark, sf001, group_id="grp-wordcount")
+    assert from_group.count() <= everything.count()
+    assert from_group.exceptAll(everything).count() == 0
