@@ -14,6 +14,7 @@ read, which keeps them exact under any micro-batch boundaries.
 
 from __future__ import annotations
 
+import itertools
 import logging
 import sys
 from collections.abc import Callable, Iterator
@@ -592,15 +593,8 @@ def read_position_history(spark: SparkSession, run: RunDirs) -> DataFrame:
 CALL_KEY = ["batch_id", "topic", "partition", "from_offset", "until_offset"]
 
 
-def _call_groups(batches: Iterator[pd.DataFrame], fn: Callable) -> Iterator[pd.DataFrame]:
-    calls: list[tuple] = []
-    current, pending = None, []
-
-    def call() -> None:
-        rows = pd.concat(pending, ignore_index=True)
-        fn(*current, rows)
-        calls.append((*current, len(rows)))
-
+def _key_runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """``(key, chunk)`` for each run of equal ``CALL_KEY`` values inside each Arrow batch."""
     for pdf in batches:
         if pdf.empty:
             continue
@@ -609,24 +603,36 @@ def _call_groups(batches: Iterator[pd.DataFrame], fn: Callable) -> Iterator[pd.D
         change[0] = True
         bounds = np.flatnonzero(change).tolist() + [len(pdf)]
         for lo, hi in zip(bounds[:-1], bounds[1:]):
-            key = tuple(keys.iloc[lo].tolist())
-            if key != current:
-                if current is not None:
-                    call()
-                current, pending = key, []
-            pending.append(pdf.iloc[lo:hi])
-    if current is not None:
-        call()
+            yield tuple(keys.iloc[lo].tolist()), pdf.iloc[lo:hi]
+
+
+def _call_groups(batches: Iterator[pd.DataFrame], fn: Callable) -> Iterator[pd.DataFrame]:
+    calls: list[tuple] = []
+    for key, runs in itertools.groupby(_key_runs(batches), key=lambda kr: kr[0]):
+        seen = [0]
+
+        def chunks(runs=runs, seen=seen):
+            for _, chunk in runs:
+                seen[0] += len(chunk)
+                yield chunk
+
+        rows = chunks()
+        fn(*key, rows)
+        for _ in rows:  # count what the hook left unread
+            pass
+        calls.append((*key, seen[0]))
     yield pd.DataFrame(calls, columns=[*CALL_KEY, "n_rows"])
 
 
 def call_per_partition(rows: DataFrame, ranges: DataFrame, fn: Callable) -> DataFrame:
-    """Call ``fn(batch_id, topic, partition, from, until, rows)`` once per batch and log partition with rows.
+    """Call ``fn(batch_id, topic, partition, from, until, chunks)`` once per batch and log partition with rows.
 
     Rows are clustered by ``(batch_id, topic, partition)`` -- so one hot log
     partition is spread over its batches -- and sorted by offset inside each
-    task, which may hold several log partitions; the hook is called once per
-    group with that group's rows in offset order.  Returns one row per call.
+    task, which may hold several log partitions.  The hook is called once per
+    group; ``chunks`` iterates over the group's rows in offset order as pandas
+    frames of one Arrow batch at most, so a large group is never held whole.
+    Returns one row per call with the number of rows it was given.
     """
     keyed = rows.join(ranges, on=["batch_id", "topic", "partition"], how="inner")
     ordered = keyed.repartition("batch_id", "topic", "partition").sortWithinPartitions(
@@ -711,10 +717,11 @@ def log_line(*row) -> None:
     log.debug("row %s", row)
 
 
-def log_partition(batch_id, topic, partition, from_offset, until_offset, rows) -> None:
+def log_partition(batch_id, topic, partition, from_offset, until_offset, chunks) -> None:
     """A partition callback that logs the offset range and row count at debug level."""
+    n = sum(len(chunk) for chunk in chunks)
     log.debug("[topic]%s[partition]%s[fromOffset]%s[untilOffset]%s rows=%d",
-              topic, partition, from_offset, until_offset, len(rows))
+              topic, partition, from_offset, until_offset, n)
 
 
 def log_batch(epoch: int, report: DataFrame) -> None:

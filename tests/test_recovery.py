@@ -91,3 +91,28 @@ def test_strict_routing_fails_on_a_malformed_line(spark, sf0001):
     stream = parse_lines(stream_table(spark, sf0001, "timed_lines"), ["line_id", "value"])
     with pytest.raises(Exception, match="malformed event line"):
         jobs.route_event_lines(stream, RunDirs.create(spark, "strict_routing"), strict=True)
+
+
+def test_partition_hook_sees_each_group_in_offset_order(spark):
+    from streamtally.streaming.jobs import call_per_partition
+
+    # Made-up records: two log partitions in one batch, one of them spread over many chunks.
+    rows = [(0, "t", 0, o, b"v") for o in range(5000)] + [(0, "t", 1, o, b"w") for o in range(3)]
+    df = spark.createDataFrame(rows, "batch_id long, topic string, partition int, offset long, value binary")
+    df = df.repartition(1)
+    ranges = spark.createDataFrame([(0, "t", 0, 0, 5000), (0, "t", 1, 0, 3)],
+                                   "batch_id long, topic string, partition int, from_offset long, until_offset long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
+    try:
+        calls = call_per_partition(df, ranges, check_ordered).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r["partition"], r["n_rows"]) for r in calls) == [(0, 5000), (1, 3)]
+
+
+def check_ordered(batch_id, topic, partition, lo, hi, chunks):
+    last = -1
+    for chunk in chunks:
+        offsets = chunk["offset"].tolist()
+        assert offsets == sorted(offsets) and offsets[0] > last
+        last = offsets[-1]
