@@ -513,30 +513,31 @@ def offset_report(
         # Positions committed by earlier micro-batches; a failed attempt of this
         # one may have left positions/<epoch + 1>, which is ignored.
         positions = read_latest(s, pos_path, _positions_schema(), before=epoch + 1)
-        done = positions.agg(F.max("last_batch")).first()[0]
-        batch_lo = int(done) + 1
-        batch_hi = df.agg(F.max("batch_id")).first()[0]
-        if batch_hi is None or int(batch_hi) < batch_lo:
-            return
+        batch_lo = int(positions.agg(F.max("last_batch")).first()[0]) + 1
         starts_now = positions.select("topic", "partition", "start")
         # Ranges need only the record keys; the partition hook gets whole records.
         cols = df.columns if on_partition is not None else [*LOG_KEY, "batch_id"]
         fresh = df.select(*cols).join(starts_now, on=["topic", "partition"], how="inner").where(
             (F.col("offset") >= F.col("start")) & (F.col("batch_id") >= batch_lo)
         ).drop("start")
-        fresh = one_per_key(fresh, LOG_KEY)
-        fresh = fresh.persist()
+        # Min and max per (partition, batch) ignore repeated deliveries, so the
+        # summary needs no de-duplication; it is small and reused below.
+        summary = batch_offset_summary(fresh).persist()
         try:
-            _report_span(s, fresh, starts_now, batch_lo, int(batch_hi), epoch, run, on_batch, on_partition)
+            batch_hi = summary.agg(F.max("batch_id")).first()[0]
+            if batch_hi is None:
+                return
+            rows = one_per_key(fresh, LOG_KEY) if on_partition is not None else None
+            _report_span(s, summary, rows, starts_now, batch_lo, int(batch_hi), epoch, run, on_batch, on_partition)
         finally:
-            fresh.unpersist()
+            summary.unpersist()
 
     writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())
     return drain(writer)
 
 
-def _report_span(spark, fresh, starts_now, batch_lo, batch_hi, epoch, run, on_batch, on_partition):
-    ranges = offset_ranges(batch_offset_summary(fresh), starts_now, batch_lo, batch_hi).persist()
+def _report_span(spark, summary, rows, starts_now, batch_lo, batch_hi, epoch, run, on_batch, on_partition):
+    ranges = offset_ranges(summary, starts_now, batch_lo, batch_hi).persist()
     try:
         counts = partitions_per_batch(ranges)
         report = ranges.join(counts, on="batch_id", how="inner").withColumn(
@@ -546,7 +547,7 @@ def _report_span(spark, fresh, starts_now, batch_lo, batch_hi, epoch, run, on_ba
         if on_batch is not None:
             on_batch(epoch, report)
         if on_partition is not None:
-            calls = call_per_partition(fresh, ranges, on_partition)
+            calls = call_per_partition(rows, ranges, on_partition)
             write_epoch(calls, run.out("calls"), epoch)
         ends = ranges.where(F.col("batch_id") == batch_hi).select(
             "topic", "partition", F.col("until_offset").alias("start"), F.lit(batch_hi).cast("long").alias("last_batch")
@@ -566,11 +567,11 @@ def close_idle_span(spark: SparkSession, run: RunDirs, last_batch: int, on_batch
     done = int(positions.agg(F.max("last_batch")).first()[0])
     if done >= last_batch:
         return
-    empty = spark.createDataFrame([], "topic string, partition int, offset bigint, batch_id bigint")
+    empty = spark.createDataFrame([], "topic string, partition int, batch_id bigint, lo bigint, hi bigint")
     # Positions of epoch e are written as <e + 1>, so the newest positions epoch
     # is the first epoch number no micro-batch has used.
     next_epoch = written_epochs(spark, run.out("positions"))[-1]
-    _report_span(spark, empty, positions.select("topic", "partition", "start"), done + 1, last_batch,
+    _report_span(spark, empty, None, positions.select("topic", "partition", "start"), done + 1, last_batch,
                  next_epoch, run, on_batch, None)
 
 
