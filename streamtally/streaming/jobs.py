@@ -271,7 +271,7 @@ def merge_word_totals(lines: DataFrame, run: RunDirs, origin_us: int, interval_s
         stamped = with_batch_id(df, "arrival_ts", origin_us, interval_s)
         applied = read_epochs(spark, run.out("ledger"), "batch_id bigint")
         fresh = stamped.join(applied, on="batch_id", how="left_anti")
-        counts = word_counts(explode_tokens(fresh, mode="whitespace", keep=["batch_id"]), by=["batch_id"])
+        counts = word_counts(explode_tokens(fresh, mode="whitespace", keep=["batch_id"]), by=["batch_id"]).persist()
         delta = counts.groupBy("word").agg(F.sum("cnt").alias("d_cnt"), F.max("batch_id").alias("d_last"))
         prev = read_latest(spark, run.out("totals"), totals_schema, before=epoch)
         if prev is None:
@@ -282,8 +282,13 @@ def merge_word_totals(lines: DataFrame, run: RunDirs, origin_us: int, interval_s
                 (F.coalesce("cnt", F.lit(0)) + F.coalesce("d_cnt", F.lit(0))).cast("long").alias("cnt"),
                 F.greatest("last_batch_id", "d_last").alias("last_batch_id"),
             )
-        write_epoch(merged, run.out("totals"), epoch)
-        write_epoch(fresh.select("batch_id").distinct(), run.out("ledger"), epoch)
+        try:
+            write_epoch(merged, run.out("totals"), epoch)
+            # Batches whose lines hold no token add nothing, so the ledger can
+            # come from the counts without a second pass over the input.
+            write_epoch(counts.select("batch_id").distinct(), run.out("ledger"), epoch)
+        finally:
+            counts.unpersist()
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())
     return drain(writer)
