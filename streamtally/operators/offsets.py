@@ -197,3 +197,34 @@ def positions_as_of_batches(commits: DataFrame, partitions: DataFrame, origin_us
     return carried.where(F.col("_tick") == 1).select(
         "batch_id", "group_id", *PARTITION, F.col("_best.next_offset").alias("next_offset")
     )
+
+
+def archive_integrity(records: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
+    """``topic, partition, offset, issue``: records that break the archive's guarantees.
+
+    * ``copies_differ`` -- a record archived more than once whose copies are
+      not identical (one aggregate per record key; a key holds its copies only);
+    * ``batch_regression`` -- a record whose archive batch is smaller than the
+      batch of some smaller offset in its partition.  The running maximum of
+      the batch over offsets is computed per offset bucket, and the maximum of
+      all earlier buckets comes from a per-bucket summary, so a partition that
+      holds a large share of the log is spread over many tasks.
+    """
+    row = F.struct(*[c for c in records.columns])
+    per_key = records.groupBy(*PARTITION, "offset").agg(
+        F.size(F.collect_set(row)).alias("_versions"), F.max("batch_id").alias("batch_id")
+    )
+    differ = per_key.where(F.col("_versions") > 1).select(*PARTITION, "offset", F.lit("copies_differ").alias("issue"))
+
+    keyed = per_key.select(*PARTITION, "offset", "batch_id",
+                           F.floor(F.col("offset") / F.lit(bucket_size)).cast("long").alias("_bucket"))
+    inner_w = Window.partitionBy(*PARTITION, "_bucket").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    within = keyed.withColumn("_before", F.max("batch_id").over(inner_w))
+    buckets = keyed.groupBy(*PARTITION, "_bucket").agg(F.max("batch_id").alias("_bmax"))
+    outer_w = Window.partitionBy(*PARTITION).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = buckets.select(*PARTITION, "_bucket", F.max("_bmax").over(outer_w).alias("_earlier"))
+    joined = within.join(earlier, on=[*PARTITION, "_bucket"], how="inner")
+    regress = joined.where(F.col("batch_id") < F.greatest("_before", "_earlier")).select(
+        *PARTITION, "offset", F.lit("batch_regression").alias("issue")
+    )
+    return differ.unionByName(regress)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.utf8 import decode_utf8, is_invalid_utf8
 from streamtally.operators.counts import explode_tokens, word_counts
 from streamtally.operators.offsets import (
+    archive_integrity,
     archive_offset_ranges,
     batch_offset_summary,
     final_positions,
@@ -221,6 +222,11 @@ def offset_gap_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offset_gaps(_archive(spark, tables_dir))
 
 
+def topic_replay_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``topic, partition, offset, issue``: archived records whose copies differ or whose batch goes back."""
+    return archive_integrity(_archive(spark, tables_dir))
+
+
 def archived_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive merged idempotently: one row per record with its archive batch."""
     return log_records(_archive(spark, tables_dir)).select(*LOG_COLUMNS, "batch_id")

@@ -88,3 +88,15 @@ def test_subscribe_from_group_positions(spark, sf001):
     from_group = topics.kafka_subscribe(spark, sf001, group_id="grp-wordcount")
     assert from_group.count() <= everything.count()
     assert from_group.exceptAll(everything).count() == 0
+
+
+def test_integrity_finds_differing_copies_and_regressions(spark):
+    from streamtally.operators.offsets import archive_integrity
+
+    # Made-up archive: offset 3 has two different copies; offset 5 went back to batch 0
+    # after offset 4 was read in batch 2 (and sits in the next bucket).
+    rows = [(0, 1, b"a"), (1, 1, b"b"), (2, 2, b"c"), (3, 2, b"d"), (3, 2, b"x"), (4, 2, b"e"), (5, 0, b"f"), (6, 3, b"g")]
+    df = spark.createDataFrame(rows, "offset long, batch_id long, value binary").select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), "offset", "batch_id", "value")
+    got = sorted(tuple(r) for r in archive_integrity(df, bucket_size=5).select("offset", "issue").collect())
+    assert got == [(3, "copies_differ"), (5, "batch_regression")]
