@@ -35,7 +35,13 @@ from streamtally.shipping import ship_by_value
 from streamtally.sources.feeds import with_batch_id
 from streamtally.sources.topics import LOG_KEY, one_per_key
 from streamtally.streaming.sinks import (
+    attempt_tag,
     deliver_rows,
+    read_parts,
+    read_version,
+    version_for,
+    write_part,
+    write_version,
     read_epochs,
     read_latest,
     write_epoch,
@@ -256,47 +262,53 @@ def read_rows_per_batch(spark: SparkSession, run: RunDirs) -> DataFrame:
     return parts.groupBy("batch_id").agg(F.sum("n_rows").cast("long").alias("n_rows"))
 
 
-def merge_word_totals(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int) -> StreamingQuery:
+def merge_word_totals(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int,
+                      checkpoint_name: str = "main") -> StreamingQuery:
     """Upsert each batch's word counts into a totals table keyed by word, once per batch.
 
-    The table is versioned by epoch: a micro-batch reads the latest version
-    before it, merges the counts of batches not yet in the applied-batch
-    ledger, writes its own version and only then records its batches in the
-    ledger.  A retried epoch rebuilds the same version from the same inputs.
+    The table is versioned: an attempt (query and epoch) reads the newest
+    version before its own, merges the counts of batches not yet in the
+    applied-batch ledger, writes its version and only then adds its batches to
+    the ledger.  A retried attempt reuses its version number and rebuilds it
+    from the same inputs; batches delivered again -- even by another query
+    writing to the same tables (``checkpoint_name``) -- are skipped by the ledger.
     """
     totals_schema = "word string, cnt bigint, last_batch_id bigint"
 
     def handle(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
+        tag = attempt_tag(checkpoint_name, epoch)
         stamped = with_batch_id(df, "arrival_ts", origin_us, interval_s)
-        applied = read_epochs(spark, run.out("ledger"), "batch_id bigint")
+        applied = read_parts(spark, run.out("ledger"), "batch_id bigint", exclude=tag)
         fresh = stamped.join(applied, on="batch_id", how="left_anti")
         counts = word_counts(explode_tokens(fresh, mode="whitespace", keep=["batch_id"]), by=["batch_id"]).persist()
-        delta = counts.groupBy("word").agg(F.sum("cnt").alias("d_cnt"), F.max("batch_id").alias("d_last"))
-        prev = read_latest(spark, run.out("totals"), totals_schema, before=epoch)
-        if prev is None:
-            merged = delta.select("word", F.col("d_cnt").cast("long").alias("cnt"), F.col("d_last").alias("last_batch_id"))
-        else:
-            merged = prev.join(delta, on="word", how="full_outer").select(
-                "word",
-                (F.coalesce("cnt", F.lit(0)) + F.coalesce("d_cnt", F.lit(0))).cast("long").alias("cnt"),
-                F.greatest("last_batch_id", "d_last").alias("last_batch_id"),
-            )
         try:
-            write_epoch(merged, run.out("totals"), epoch)
+            delta = counts.groupBy("word").agg(F.sum("cnt").alias("d_cnt"), F.max("batch_id").alias("d_last"))
+            number = version_for(spark, run.out("totals"), tag)
+            prev = read_version(spark, run.out("totals"), totals_schema, before=number)
+            if prev is None:
+                merged = delta.select("word", F.col("d_cnt").cast("long").alias("cnt"),
+                                      F.col("d_last").alias("last_batch_id"))
+            else:
+                merged = prev.join(delta, on="word", how="full_outer").select(
+                    "word",
+                    (F.coalesce("cnt", F.lit(0)) + F.coalesce("d_cnt", F.lit(0))).cast("long").alias("cnt"),
+                    F.greatest("last_batch_id", "d_last").alias("last_batch_id"),
+                )
+            write_version(merged, run.out("totals"), number, tag)
             # Batches whose lines hold no token add nothing, so the ledger can
             # come from the counts without a second pass over the input.
-            write_epoch(counts.select("batch_id").distinct(), run.out("ledger"), epoch)
+            write_part(counts.select("batch_id").distinct(), run.out("ledger"), tag)
         finally:
             counts.unpersist()
 
-    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())
+    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint(checkpoint_name))
     return drain(writer)
 
 
 def read_word_totals(spark: SparkSession, run: RunDirs) -> DataFrame:
     schema = "word string, cnt bigint, last_batch_id bigint"
-    latest = read_latest(spark, run.out("totals"), schema)
+    latest = read_version(spark, run.out("totals"), schema)
     return latest if latest is not None else spark.createDataFrame([], schema)
 
 
@@ -677,45 +689,51 @@ def read_delivered_values(spark: SparkSession, run: RunDirs) -> DataFrame:
     return one_per_key(parts, LOG_KEY)
 
 
-def merge_into_archive(records: DataFrame, run: RunDirs) -> StreamingQuery:
+ARCHIVE_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
+                  "timestamp timestamp, timestampType int, batch_id bigint")
+
+
+def merge_into_archive(records: DataFrame, run: RunDirs, checkpoint_name: str = "main") -> StreamingQuery:
     """Merge each batch of topic records into an archive table keyed by ``(topic, partition, offset)``.
 
-    A record already archived (a re-delivered or retried batch) is not
-    written again: the micro-batch is de-duplicated, anti-joined with the
-    archive restricted to its own batch range (Parquet statistics prune the
-    rest), and appended.  Positions are recorded after the merge.
+    A record already archived (a re-delivered or retried batch, even from
+    another query writing the same archive) is not written again: the
+    micro-batch is de-duplicated, anti-joined with the archive restricted to
+    its own batch range (Parquet statistics prune the rest) and written as
+    this attempt's part, which a retry of the same attempt replaces.  The
+    per-partition positions reached are recorded after the merge.
     """
-    archive_schema = ("key binary, value binary, topic string, partition int, offset bigint, "
-                      "timestamp timestamp, timestampType int, batch_id bigint")
 
     def handle(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
+        tag = attempt_tag(checkpoint_name, epoch)
         batch = one_per_key(df, LOG_KEY).persist()
         try:
             bounds = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
             if bounds[0] is None:
                 return
-            existing = read_epochs(spark, run.out("archive"), archive_schema).where(
+            existing = read_parts(spark, run.out("archive"), ARCHIVE_SCHEMA, exclude=tag).where(
                 F.col("batch_id").between(bounds[0], bounds[1])
             ).select(*LOG_KEY)
             new = batch.join(existing, on=LOG_KEY, how="left_anti")
-            write_epoch(new.sortWithinPartitions("batch_id", *LOG_KEY), run.out("archive"), epoch)
+            write_part(new.sortWithinPartitions("batch_id", *LOG_KEY), run.out("archive"), tag)
             highs = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-            prev = read_latest(spark, run.out("positions"), "topic string, partition int, next_offset bigint", before=epoch)
-            if prev is not None:
-                highs = highs.unionByName(prev).groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
-            write_epoch(highs, run.out("positions"), epoch)
+            write_part(highs, run.out("positions"), tag)
         finally:
             batch.unpersist()
 
-    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())
+    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint(checkpoint_name))
     return drain(writer)
 
 
+def read_archive_positions(spark: SparkSession, run: RunDirs) -> DataFrame:
+    """``topic, partition, next_offset`` reached by all merges so far."""
+    parts = read_parts(spark, run.out("positions"), "topic string, partition int, next_offset bigint")
+    return parts.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+
+
 def read_archive(spark: SparkSession, run: RunDirs) -> DataFrame:
-    return read_epochs(spark, run.out("archive"),
-                       "key binary, value binary, topic string, partition int, offset bigint, "
-                       "timestamp timestamp, timestampType int, batch_id bigint")
+    return read_parts(spark, run.out("archive"), ARCHIVE_SCHEMA)
 
 
 def log_line(*row) -> None:

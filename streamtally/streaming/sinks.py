@@ -108,6 +108,67 @@ def read_small_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).json(f"{path}/{EPOCH_DIR}*.json")
 
 
+def attempt_tag(query: str, epoch: int) -> str:
+    """Name of one query's output for one epoch: unique across queries, equal for a retry."""
+    return f"{query}-{epoch:012d}"
+
+
+def _complete_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if status.isDirectory() and name.startswith(prefix) and fs.exists(marker):
+            names.append(name)
+    return sorted(names)
+
+
+def write_part(df: DataFrame, path: str, tag: str) -> None:
+    """Write ``df`` as part ``tag`` of ``path``, replacing an earlier attempt with the same tag."""
+    df.write.mode("overwrite").parquet(f"{path}/part={tag}")
+
+
+def read_parts(spark: SparkSession, path: str, schema: str, exclude: str | None = None) -> DataFrame:
+    """All complete parts of ``path`` except ``exclude`` (the attempt being rewritten)."""
+    names = [n for n in _complete_dirs(spark, path, "part=") if n != f"part={exclude}"]
+    if not names:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path}/{n}" for n in names])
+
+
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    out = []
+    for name in _complete_dirs(spark, path, "v="):
+        number, tag = name[2:].split("-", 1)
+        out.append((int(number), tag))
+    return sorted(out)
+
+
+def version_for(spark: SparkSession, path: str, tag: str) -> int:
+    """Version number of attempt ``tag``: its earlier number on a retry, else the next one."""
+    versions = _versions(spark, path)
+    for number, seen in versions:
+        if seen == tag:
+            return number
+    return versions[-1][0] + 1 if versions else 0
+
+
+def write_version(df: DataFrame, path: str, number: int, tag: str) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/v={number:012d}-{tag}")
+
+
+def read_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version of ``path`` (numbered below ``before`` if given)."""
+    versions = [(n, t) for n, t in _versions(spark, path) if before is None or n < before]
+    if not versions:
+        return None
+    number, tag = versions[-1]
+    return spark.read.schema(schema).parquet(f"{path}/v={number:012d}-{tag}")
+
+
 def write_text_batches(lines: DataFrame, path: str, batch_col: str = "batch_id") -> None:
     """Write ``lines`` (``batch_col``, ``line``) as one text directory per batch.
 

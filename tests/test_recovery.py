@@ -116,3 +116,39 @@ def check_ordered(batch_id, topic, partition, lo, hi, chunks):
         offsets = chunk["offset"].tolist()
         assert offsets == sorted(offsets) and offsets[0] > last
         last = offsets[-1]
+
+
+def test_redelivered_batches_change_no_totals(spark, sf0001):
+    from streamtally.sources.feeds import socket_lines
+
+    run = RunDirs.create(spark, "totals_redelivery")
+
+    def feed():
+        return socket_lines(stream_table(spark, sf0001, "feed_lines"))
+
+    jobs.merge_word_totals(feed(), run, S.ARRIVAL_ORIGIN_US, S.SINK_BATCH_S)
+    first = sorted(map(tuple, jobs.read_word_totals(spark, run).collect()))
+    # A second query with its own checkpoint delivers every batch again.
+    jobs.merge_word_totals(feed(), run, S.ARRIVAL_ORIGIN_US, S.SINK_BATCH_S, checkpoint_name="again")
+    assert sorted(map(tuple, jobs.read_word_totals(spark, run).collect())) == first
+
+
+def test_redelivered_records_are_archived_once(spark, sf0001):
+    run = RunDirs.create(spark, "archive_redelivery")
+    jobs.merge_into_archive(stream_table(spark, sf0001, "topic_records"), run)
+    first = jobs.read_archive(spark, run).count()
+    jobs.merge_into_archive(stream_table(spark, sf0001, "topic_records"), run, checkpoint_name="again")
+    archive = jobs.read_archive(spark, run)
+    assert archive.count() == first
+    assert archive.select("topic", "partition", "offset").distinct().count() == first
+
+
+def test_rewritten_text_batch_replaces_its_directory(spark, tmp_path):
+    from streamtally.streaming.sinks import read_text_batches, write_text_batches
+
+    # Made-up rendered lines for two batches; batch 1 is written twice.
+    path = str(tmp_path / "text")
+    write_text_batches(spark.createDataFrame([(0, "(a,2)"), (1, "(b,1)")], "batch_id long, line string"), path)
+    write_text_batches(spark.createDataFrame([(1, "(b,1)"), (1, "(c\r,1)")], "batch_id long, line string"), path)
+    got = sorted(map(tuple, read_text_batches(spark, path).collect()))
+    assert got == [(0, "(a,2)"), (1, "(b,1)"), (1, "(c\r,1)")]
