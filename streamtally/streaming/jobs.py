@@ -39,6 +39,7 @@ from streamtally.streaming.sinks import (
     deliver_rows,
     read_parts,
     read_version,
+    read_versions,
     version_for,
     write_part,
     write_version,
@@ -49,7 +50,6 @@ from streamtally.streaming.sinks import (
     write_parallelism,
     write_small_json,
     write_text_batches,
-    written_epochs,
 )
 from streamtally.streaming.workspace import RunDirs
 
@@ -508,28 +508,32 @@ def offset_report(
     last_batch: int,
     on_batch: Callable[[int, DataFrame], None] | None = None,
     on_partition: Callable | None = None,
+    checkpoint_name: str = "main",
 ) -> StreamingQuery:
     """Report per-batch offset ranges of a topic subscription and commit positions after each batch.
 
-    ``starts`` holds ``topic, partition, start`` for a run without positions;
-    a restart reads the positions table instead.  Records before a
-    partition's position are never read, so re-delivered records are skipped.
-    Per micro-batch: the ranges of the batches it covers (idle partitions
-    included), one ``[topic]..`` report line per range, the driver hook, the
-    per-partition hook with the partition's rows in offset order, and -- only
-    after all output is written -- the new positions.
+    ``starts`` (``topic, partition, start``) seeds the positions table of a new
+    run; after that every attempt reads the newest committed positions, so a
+    restart -- from the checkpoint, or by a new query with a fresh checkpoint
+    (``checkpoint_name``) -- begins where the last committed batch ended.
+    Records before a partition's position are never read.  Per micro-batch:
+    the ranges of the batches it covers (idle partitions included), one
+    ``[topic]..`` report line per range, the driver hook, the per-partition
+    hook with the partition's rows in offset order, and -- only after all
+    output is written -- the new positions.
     """
     spark = records.sparkSession
     pos_path = run.out("positions")
-    if read_latest(spark, pos_path, _positions_schema()) is None:
-        write_epoch(starts.select("topic", "partition", "start", F.lit(first_batch - 1).cast("long").alias("last_batch")),
-                    pos_path, 0)
+    if read_version(spark, pos_path, _positions_schema()) is None:
+        seed = starts.select("topic", "partition", "start", F.lit(first_batch - 1).cast("long").alias("last_batch"))
+        write_version(seed, pos_path, 0, "seed")
 
     def handle(df: DataFrame, epoch: int) -> None:
         s = df.sparkSession
-        # Positions committed by earlier micro-batches; a failed attempt of this
-        # one may have left positions/<epoch + 1>, which is ignored.
-        positions = read_latest(s, pos_path, _positions_schema(), before=epoch + 1)
+        tag = attempt_tag(checkpoint_name, epoch)
+        number = version_for(s, pos_path, tag)
+        # Positions committed before this attempt (a failed try of it is ignored).
+        positions = read_version(s, pos_path, _positions_schema(), before=number)
         batch_lo = int(positions.agg(F.max("last_batch")).first()[0]) + 1
         starts_now = positions.select("topic", "partition", "start")
         # Ranges need only the record keys; the partition hook gets whole records.
@@ -545,31 +549,32 @@ def offset_report(
             if batch_hi is None:
                 return
             rows = one_per_key(fresh, LOG_KEY) if on_partition is not None else None
-            _report_span(s, summary, rows, starts_now, batch_lo, int(batch_hi), epoch, run, on_batch, on_partition)
+            _report_span(s, summary, rows, starts_now, batch_lo, int(batch_hi), epoch, tag, number, run,
+                         on_batch, on_partition)
         finally:
             summary.unpersist()
 
-    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())
+    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint(checkpoint_name))
     return drain(writer)
 
 
-def _report_span(spark, summary, rows, starts_now, batch_lo, batch_hi, epoch, run, on_batch, on_partition):
+def _report_span(spark, summary, rows, starts_now, batch_lo, batch_hi, epoch, tag, number, run, on_batch,
+                 on_partition):
     ranges = offset_ranges(summary, starts_now, batch_lo, batch_hi).persist()
     try:
         counts = partitions_per_batch(ranges)
         report = ranges.join(counts, on="batch_id", how="inner").withColumn(
             "line", offset_range_line("topic", "partition", "from_offset", "until_offset")
         )
-        write_epoch(report, run.out("ranges"), epoch)
+        write_part(report, run.out("ranges"), tag)
         if on_batch is not None:
             on_batch(epoch, report)
         if on_partition is not None:
-            calls = call_per_partition(rows, ranges, on_partition)
-            write_epoch(calls, run.out("calls"), epoch)
+            write_part(call_per_partition(rows, ranges, on_partition), run.out("calls"), tag)
         ends = ranges.where(F.col("batch_id") == batch_hi).select(
             "topic", "partition", F.col("until_offset").alias("start"), F.lit(batch_hi).cast("long").alias("last_batch")
         )
-        write_epoch(ends, run.out("positions"), epoch + 1)
+        write_version(ends, run.out("positions"), number, tag)
     finally:
         ranges.unpersist()
 
@@ -580,32 +585,31 @@ def close_idle_span(spark: SparkSession, run: RunDirs, last_batch: int, on_batch
     A clock-driven consumer keeps ticking when no records arrive; an archive
     replay ends with its last record, so the remaining ticks are reported here.
     """
-    positions = read_latest(spark, run.out("positions"), _positions_schema())
+    tag = attempt_tag("idle", last_batch)
+    number = version_for(spark, run.out("positions"), tag)
+    positions = read_version(spark, run.out("positions"), _positions_schema(), before=number)
     done = int(positions.agg(F.max("last_batch")).first()[0])
     if done >= last_batch:
         return
     empty = spark.createDataFrame([], "topic string, partition int, batch_id bigint, lo bigint, hi bigint")
-    # Positions of epoch e are written as <e + 1>, so the newest positions epoch
-    # is the first epoch number no micro-batch has used.
-    next_epoch = written_epochs(spark, run.out("positions"))[-1]
     _report_span(spark, empty, None, positions.select("topic", "partition", "start"), done + 1, last_batch,
-                 next_epoch, run, on_batch, None)
+                 -1, tag, number, run, on_batch, None)
 
 
 def read_ranges(spark: SparkSession, run: RunDirs) -> DataFrame:
-    return read_epochs(spark, run.out("ranges"),
+    return read_parts(spark, run.out("ranges"),
                        "batch_id bigint, topic string, partition int, from_offset bigint, until_offset bigint, "
                        "n_partitions int, line string")
 
 
 def read_positions(spark: SparkSession, run: RunDirs) -> DataFrame:
-    latest = read_latest(spark, run.out("positions"), _positions_schema())
+    latest = read_version(spark, run.out("positions"), _positions_schema())
     return latest.select("topic", "partition", F.col("start").alias("next_offset"))
 
 
 def read_position_history(spark: SparkSession, run: RunDirs) -> DataFrame:
-    """Every committed position with the last batch it covers."""
-    return read_epochs(spark, run.out("positions"), _positions_schema())
+    """Every committed position with the last batch it covers and its version."""
+    return read_versions(spark, run.out("positions"), _positions_schema())
 
 
 CALL_KEY = ["batch_id", "topic", "partition", "from_offset", "until_offset"]
@@ -663,7 +667,7 @@ def call_per_partition(rows: DataFrame, ranges: DataFrame, fn: Callable) -> Data
 
 
 def read_calls(spark: SparkSession, run: RunDirs) -> DataFrame:
-    return read_epochs(spark, run.out("calls"),
+    return read_parts(spark, run.out("calls"),
                        "batch_id bigint, topic string, partition int, from_offset bigint, until_offset bigint, n_rows bigint")
 
 

@@ -169,6 +169,19 @@ def read_version(spark: SparkSession, path: str, schema: str, before: int | None
     return spark.read.schema(schema).parquet(f"{path}/v={number:012d}-{tag}")
 
 
+def read_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Every complete version of ``path`` with its number as ``version``."""
+    versions = _versions(spark, path)
+    if not versions:
+        return spark.createDataFrame([], f"{schema}, version bigint")
+    parts = [spark.read.schema(schema).parquet(f"{path}/v={n:012d}-{t}").withColumn("version", F.lit(n).cast("long"))
+             for n, t in versions]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def write_text_batches(lines: DataFrame, path: str, batch_col: str = "batch_id") -> None:
     """Write ``lines`` (``batch_col``, ``line``) as one text directory per batch.
 

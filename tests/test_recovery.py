@@ -152,3 +152,27 @@ def test_rewritten_text_batch_replaces_its_directory(spark, tmp_path):
     write_text_batches(spark.createDataFrame([(1, "(b,1)"), (1, "(c\r,1)")], "batch_id long, line string"), path)
     got = sorted(map(tuple, read_text_batches(spark, path).collect()))
     assert got == [(0, "(a,2)"), (1, "(b,1)"), (1, "(c\r,1)")]
+
+
+def test_report_restarts_from_positions_with_a_fresh_checkpoint(spark, sf0001, tmp_path):
+    from streamtally.sources.tables import SCHEMAS
+
+    records = read_table(spark, sf0001, "topic_records").where(F.col("topic") == S.TEXT_TOPIC)
+    starts = start_offsets(partition_bounds(read_table(spark, sf0001, "topic_records"), [S.TEXT_TOPIC]))
+    feed = str(tmp_path / "feed")
+    run = RunDirs.create(spark, "fresh_checkpoint")
+
+    def report(name):
+        stream = spark.readStream.schema(SCHEMAS["topic_records"]).parquet(feed)
+        jobs.offset_report(stream, starts, run, S.FIRST_ARCHIVE_BATCH, S.LAST_ARCHIVE_BATCH, checkpoint_name=name)
+
+    records.where("batch_id < 1000").write.parquet(feed)
+    report("first")
+    records.where("batch_id >= 1000").write.mode("append").parquet(feed)
+    report("second")  # a new query: reads both files again, resumes from the committed positions
+    jobs.close_idle_span(spark, run, S.LAST_ARCHIVE_BATCH)
+    got = jobs.read_ranges(spark, run).select("batch_id", "topic", "partition", "from_offset", "until_offset")
+    want = topics.checkpointed_offset_report(spark, sf0001).select(
+        "batch_id", "topic", "partition", "from_offset", "until_offset")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
