@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import language_id, piece_codec, secret_scan, sharding, simhash, toxicity, warc_archive
+from streamtally.llm import decontamination, language_id, phrase_fingerprints, piece_codec, repeated_passages, secret_scan, sharding, simhash, toxicity, warc_archive
 from streamtally.llm.shared_storage import new_folder
 from streamtally.llm.tables import read_corpus_table
 
@@ -73,3 +73,18 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard of every document among eight, and among nine."""
     tree = sharding.shard_tree(SHARDS)
     return sharding.assign(read_corpus_table(spark, tables_dir, "documents"), tree, sharding.with_new_region(tree))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, compared with an edited version and with its neighbour."""
+    return phrase_fingerprints.compare_with_edits(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it holds."""
+    return decontamination.find_leaks(read_corpus_table(spark, tables_dir, "documents"), read_corpus_table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without long passages that stand elsewhere too."""
+    return repeated_passages.remove_repeated(read_corpus_table(spark, tables_dir, "documents")).drop("kept")
