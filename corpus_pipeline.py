@@ -18,8 +18,8 @@ from streamtally.llm.tables import read_corpus_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a model learnt from ``labels`` does not find toxic; empty ones stay."""
     model = toxicity.fit(docs, read_corpus_table(spark, tables_dir, "labels"))
-    columns = {name: F.col(name) for name in docs.columns}
-    return toxicity.score(docs, model, columns).where(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
+    scored = toxicity.score(docs, model, {"document": F.struct("*")})
+    return scored.where(F.col("toxicity") < TOXIC_FROM).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,9 +37,10 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret and ``n_chars`` counted anew."""
-    columns = {name: F.col(name) for name in docs.columns if name != "text"}
-    found = secret_scan.scan(docs, secret_scan.read_ranks(), columns, with_redacted=True).withColumnRenamed("redacted", "text")
-    return found.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    rest = F.struct(*(name for name in docs.columns if name != "text"))
+    found = secret_scan.scan(docs, secret_scan.read_ranks(), {"document": rest}, with_redacted=True)
+    redacted = found.select("document.*", F.col("redacted").alias("text"))
+    return redacted.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
