@@ -150,7 +150,7 @@ def _in_order(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.coalesce("doc_id", F.lit(lowest)).alias("place"), "doc_id", "text")
     places = rows.select(F.col("place").cast("double").alias("at"))
     quantiles = places.approxQuantile("at", [i / parts for i in range(1, parts)], 0.1 / parts)
-    cuts = [-float("inf"), *sorted(set(quantiles)), float("inf")]
+    cuts = [-float("inf"), *sorted(set(quantiles) or {0.0}), float("inf")]
     ranged = Bucketizer(splits=cuts, inputCol="at", outputCol="range").transform(rows.withColumn("at", F.col("place").cast("double")))
     ranged = ranged.select("place", "doc_id", "text", F.col("range").cast("int").alias("range"))
     heads = sorted((r["range"], r["head"]) for r in ranged.groupBy("range").agg(F.max("place").alias("head")).collect())

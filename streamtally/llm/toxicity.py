@@ -23,11 +23,11 @@ from streamtally.llm.text_batches import boundaries, code_points, text_blocks, t
 
 BUCKET_BITS = 20
 SIZES = (3, 4, 5, 6)
-VOCABULARY = 4000
+VOCABULARY = 3000
 DIMENSIONS = 12
 EPOCHS = 150
 #: Labelled documents of either class that a model is fitted on at most.
-MAX_DOCUMENTS_PER_CLASS = 2500
+MAX_DOCUMENTS_PER_CLASS = 2000
 #: Tasks over the training sample; each sends one frequency vector for either class.
 SAMPLE_TASKS = 6
 
