@@ -26,6 +26,9 @@ CUSTOM_SOURCE_BATCH_S = 2
 SHORT_WINDOW = (4, 2)
 LONG_WINDOW = (20, 10)
 
+# How far behind the latest arrival a line may still come in, seconds.
+ARRIVAL_DISORDER_S = 600
+
 # Event-time windows, seconds, and the fixed UTC offset event lines are written at.
 EVENT_WINDOW = (600, 300)
 TUMBLING_WINDOW_S = 300

@@ -90,8 +90,8 @@ def running_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrival_window_short_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``window_end, word, cnt``: whitespace counts over 4 s arrival windows, emitted once each as they close.
 
-    Runs on a 2-second trigger in append mode with a zero-delay watermark on
-    the arrival stamp; when the input ends, the windows still open are
+    Runs on a 2-second trigger in append mode with a watermark on the arrival
+    stamp that allows for lines out of order; when the input ends, the windows still open are
     flushed from the query's state, so every window is emitted exactly once.
     """
     from streamtally.operators.counts import explode_tokens
@@ -100,7 +100,7 @@ def arrival_window_short_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = explode_tokens(_socket_stream(spark, tables_dir), mode="whitespace", keep=["arrival_ts"])
     length, slide = S.SHORT_WINDOW
     jobs.closed_window_counts(tokens, run, "arrival_ts", length, slide, origin_us=S.ARRIVAL_ORIGIN_US,
-                              trigger_interval=f"{S.SOCKET_BATCH_S} seconds")
+                              delay_s=S.ARRIVAL_DISORDER_S, trigger_interval=f"{S.SOCKET_BATCH_S} seconds")
     return jobs.flush_open_windows(spark, run).select("window_end", "word", "cnt")
 
 
@@ -125,14 +125,15 @@ def arrival_clock_windows_live(spark: SparkSession, tables_dir: str) -> DataFram
 
     The socket feed's arrival stamps drive the clock; every window that a
     later arrival has passed is emitted exactly once and its state dropped.
+    The clock goes on when the feed has ended, which closes the last windows.
     """
     from streamtally.operators.counts import explode_tokens
 
     run = RunDirs.create(spark, "arrival_clock_windows")
     tokens = explode_tokens(_socket_stream(spark, tables_dir), mode="whitespace", keep=["arrival_ts"])
     length, slide = S.SHORT_WINDOW
-    jobs.closed_window_counts(tokens, run, "arrival_ts", length, slide, origin_us=S.ARRIVAL_ORIGIN_US)
-    return jobs.read_closed_windows(spark, run)
+    jobs.closed_window_counts(tokens, run, "arrival_ts", length, slide, origin_us=S.ARRIVAL_ORIGIN_US, delay_s=S.ARRIVAL_DISORDER_S)
+    return jobs.flush_open_windows(spark, run)
 
 
 def _timed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,9 +232,8 @@ def topic_offset_commit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def commit_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``batch_id, group_id, topic, partition, next_offset``: positions a new group commits per batch."""
     run = _report(spark, tables_dir, "commit_offsets", None, _log_starts(spark, tables_dir, None))
-    return jobs.read_ranges(spark, run).select(
-        "batch_id", F.lit(S.NEW_GROUP).alias("group_id"), "topic", "partition",
-        F.col("until_offset").alias("next_offset"),
+    return jobs.read_commits(spark, run).select(
+        "batch_id", F.lit(S.NEW_GROUP).alias("group_id"), "topic", "partition", "next_offset"
     )
 
 

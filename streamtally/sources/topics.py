@@ -113,9 +113,13 @@ def starting_offsets_json(starts: DataFrame) -> str:
     return json.dumps(spec, sort_keys=True)
 
 
-def subscribe_options(bootstrap_servers: str, topics: list[str], starting_offsets: str = "earliest", group_id: str | None = None) -> dict[str, str]:
+def subscribe_options(bootstrap_servers: str, topics: list[str], starting_offsets: str = "earliest", group_id: str | None = None,
+                      fail_on_data_loss: bool = True) -> dict[str, str]:
     """Options for ``readStream.format("kafka")``: the listed topics, auto-commit off.
 
+    The query fails if offsets that it still needs are gone from the log, unless
+    ``fail_on_data_loss`` is off.
+
     Structured Streaming never commits to the broker; progress lives in the
     query checkpoint and, for group positions, in a positions table.
     """
@@ -124,7 +128,7 @@ def subscribe_options(bootstrap_servers: str, topics: list[str], starting_offset
         "subscribe": ",".join(topics),
         "startingOffsets": starting_offsets,
         "kafka.enable.auto.commit": "false",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if group_id is not None:
         opts["kafka.group.id"] = group_id

@@ -8,8 +8,9 @@ Batches are numbered from each row's arrival instant (or archive batch
 number), never from the micro-batch id: a replay that delivers many arrival
 batches in one micro-batch, or one arrival batch across two micro-batches,
 writes the same per-batch results as a live feed that fires every interval.
-Per-batch counts are written as partial counts per micro-batch and summed on
-read, which keeps them exact under any micro-batch boundaries.
+Per-batch counts are written as partial counts per micro-batch.  Whatever is
+derived from a whole batch -- text directories, previews, snapshots, delivered
+rows -- is rebuilt from all its partial counts whenever a micro-batch adds to it.
 """
 
 from __future__ import annotations
@@ -132,40 +133,79 @@ def batch_word_counts(
         counts = word_counts(explode_tokens(stamped, mode=mode, keep=["batch_id"]), by=["batch_id"]).persist()
         try:
             write_epoch(counts, run.out("counts"), epoch)
+            touched = _batch_span(counts)
+            if touched is None:
+                return
+            # An earlier micro-batch may have counted a part of the same batches.
+            whole = read_batch_counts(df.sparkSession, run, *touched).join(
+                counts.select("batch_id").distinct(), on="batch_id", how="left_semi")
             if preview_rows:
                 order = [F.col("cnt").desc(), F.col("word").asc()]
-                preview = top_n_per_group(counts, ["batch_id"], order, preview_rows)
+                preview = top_n_per_group(whole, ["batch_id"], order, preview_rows)
                 write_epoch(preview, run.out("preview"), epoch)
                 if on_preview is not None:
                     on_preview(epoch, preview)
             if save_text:
-                write_text_batches(counts.select("batch_id", tuple_line("word", "cnt").alias("line")), run.out("text"))
+                write_text_batches(whole.select("batch_id", tuple_line("word", "cnt").alias("line")), run.out("text"))
             if on_row is not None:
-                rendered = counts.select("batch_id", arrow_line("word", "cnt").alias("line"))
-                write_epoch(deliver_rows(rendered, on_row), run.out("delivered"), epoch)
+                # The newest batch may still grow; it is delivered once a later one has begun.
+                before = _newest_batch(df.sparkSession, run, epoch)
+                newest = max(touched[1], touched[1] if before is None else before)
+                write_small_json(df.sparkSession, run.out("newest"), epoch, [{"epoch": epoch, "batch_id": newest}])
+                ready = whole.where(F.col("batch_id") < newest)
+                if before is not None and before < newest:
+                    ready = ready.unionByName(read_batch_counts(df.sparkSession, run, before, before)).distinct()
+                write_epoch(_delivered(ready, on_row), run.out("delivered"), epoch)
         finally:
             counts.unpersist()
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())
-    return drain(writer)
+    query = drain(writer)
+    if on_row is not None:
+        spark = lines.sparkSession
+        newest = _newest_batch(spark, run)
+        if newest is not None:  # the input has ended, and with it the newest batch
+            write_part(_delivered(read_batch_counts(spark, run, newest, newest), on_row), run.out("last"), f"{newest:012d}")
+    return query
+
+
+def _batch_span(rows: DataFrame) -> tuple[int, int] | None:
+    """The least and greatest ``batch_id``, None without rows."""
+    low, high = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
+    return None if low is None else (int(low), int(high))
 
 
-def read_preview(spark: SparkSession, run: RunDirs, rows: int) -> DataFrame:
-    """``batch_id, word, cnt, rank``: the first ``rows`` counts of every batch over all micro-batches."""
-    counts = read_batch_counts(spark, run)
-    order = [F.col("cnt").desc(), F.col("word").asc()]
-    return top_n_per_group(counts, ["batch_id"], order, rows).withColumn("rank", F.col("rank").cast("int"))
+def _newest_batch(spark: SparkSession, run: RunDirs, before: int | None = None) -> int | None:
+    """The newest batch that micro-batches (those ``before`` an epoch, if given) have seen."""
+    seen = read_small_json(spark, run.out("newest"), "epoch bigint, batch_id bigint")
+    if before is not None:
+        seen = seen.where(F.col("epoch") < before)
+    return seen.agg(F.max("batch_id")).first()[0]
 
 
-def read_batch_counts(spark: SparkSession, run: RunDirs) -> DataFrame:
-    """``batch_id, word, cnt`` summed over the partial counts of all micro-batches."""
+def _delivered(counts: DataFrame, on_row: Callable) -> DataFrame:
+    return deliver_rows(counts.select("batch_id", arrow_line("word", "cnt").alias("line")), on_row)
+
+
+def read_batch_counts(spark: SparkSession, run: RunDirs, first: int | None = None, last: int | None = None) -> DataFrame:
+    """``batch_id, word, cnt`` summed over all micro-batches, for batches ``first`` to ``last`` if given."""
     parts = read_epochs(spark, run.out("counts"), COUNT_SCHEMA)
+    if first is not None:
+        parts = parts.where(F.col("batch_id").between(first, last))
     return parts.groupBy("batch_id", "word").agg(F.sum("cnt").cast("long").alias("cnt"))
 
 
 def read_delivered(spark: SparkSession, run: RunDirs) -> DataFrame:
-    """Distinct ``batch_id, line`` rows handed to the row callback."""
-    return read_epochs(spark, run.out("delivered"), "batch_id bigint, line string").distinct()
+    """``batch_id, line`` as last handed to the row callback.
+
+    A batch that got late lines was delivered again; its counts only grow, so the
+    greatest count of each word is the last.
+    """
+    schema = "batch_id bigint, line string"
+    rows = read_epochs(spark, run.out("delivered"), schema).unionByName(read_parts(spark, run.out("last"), schema))
+    count = F.regexp_extract("line", "====([0-9]+)$", 1).cast("long")
+    word = F.regexp_replace("line", "====[0-9]+$", "")
+    return rows.groupBy("batch_id", word.alias("word")).agg(F.max_by("line", count).alias("line")).select("batch_id", "line")
 
 
 def running_word_counts(lines: DataFrame, run: RunDirs) -> StreamingQuery:
@@ -186,32 +226,31 @@ def running_word_counts(lines: DataFrame, run: RunDirs) -> StreamingQuery:
 def batch_snapshots(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int) -> StreamingQuery:
     """After every arrival batch with lines, write the complete running word count as of that batch.
 
-    Each micro-batch seeds the running totals with the last snapshot written
-    before it, adds its own batches' counts in batch order and writes one
-    snapshot per batch into ``snapshots/batch_id=<id>`` (dynamic partition
-    overwrite, so a retried batch replaces its own snapshots only).  Arrival
-    batches must not straddle micro-batches, as with a feed that fires every
-    interval or a replay of whole batches.
+    Each micro-batch stores its own batches' counts.  From the first batch that it
+    adds to, snapshots are then written anew: the snapshot before that batch plus the
+    counts of all micro-batches since, in batch order, into
+    ``snapshots/batch_id=<id>``.  So a batch may be split between micro-batches or
+    come late, and a retry replaces its own snapshots.
     """
     schema = "word string, cnt bigint, batch_id bigint"
 
     def handle(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
-        stamped = with_batch_id(df, "arrival_ts", origin_us, interval_s).persist()
-        try:
-            emitting = stamped.select("batch_id").distinct()
-            bounds = emitting.agg(F.min("batch_id"), F.max("batch_id")).first()
-            if bounds[0] is None:
-                return
-            counts = word_counts(explode_tokens(stamped, keep=["batch_id"]), by=["batch_id"])
-            prev = _snapshot_before(spark, run.out("snapshots"), schema, int(bounds[0]))
-            if prev is not None:
-                counts = counts.unionByName(prev.select("batch_id", "word", "cnt"))
-            snaps = cumulative_snapshots(counts, emitting, int(bounds[1]))
-            (snaps.repartition(write_parallelism(spark), "batch_id").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(run.out("snapshots")))
-        finally:
-            stamped.unpersist()
+        stamped = with_batch_id(df, "arrival_ts", origin_us, interval_s)
+        write_epoch(word_counts(explode_tokens(stamped, keep=["batch_id"]), by=["batch_id"]), run.out("counts"), epoch)
+        write_epoch(stamped.select("batch_id").distinct(), run.out("batches"), epoch)
+        added = _batch_span(read_latest(spark, run.out("batches"), "batch_id bigint", before=epoch + 1))
+        if added is None:
+            return
+        emitting = read_epochs(spark, run.out("batches"), "batch_id bigint").where(F.col("batch_id") >= added[0]).distinct()
+        last = _batch_span(emitting)[1]
+        counts = read_batch_counts(spark, run, added[0], last)
+        prev = _snapshot_before(spark, run.out("snapshots"), schema, added[0])
+        if prev is not None:
+            counts = counts.unionByName(prev.select("batch_id", "word", "cnt"))
+        snaps = cumulative_snapshots(counts, emitting, last)
+        (snaps.repartition(write_parallelism(spark), "batch_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(run.out("snapshots")))
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())
     return drain(writer)
@@ -264,14 +303,15 @@ def read_rows_per_batch(spark: SparkSession, run: RunDirs) -> DataFrame:
 
 def merge_word_totals(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int,
                       checkpoint_name: str = "main") -> StreamingQuery:
-    """Upsert each batch's word counts into a totals table keyed by word, once per batch.
+    """Upsert each batch's word counts into a totals table keyed by word, each line once.
 
     The table is versioned: an attempt (query and epoch) reads the newest
-    version before its own, merges the counts of batches not yet in the
-    applied-batch ledger, writes its version and only then adds its batches to
-    the ledger.  A retried attempt reuses its version number and rebuilds it
-    from the same inputs; batches delivered again -- even by another query
-    writing to the same tables (``checkpoint_name``) -- are skipped by the ledger.
+    version before its own, merges the counts of lines not yet in the ledger,
+    writes its version and only then adds its lines to the ledger.  A retried
+    attempt reuses its version number and rebuilds it from the same inputs;
+    lines delivered again -- even by another query writing to the same tables
+    (``checkpoint_name``) -- are known by their ``line_id``.  Only the ledger of
+    the batches at hand is read.
     """
     totals_schema = "word string, cnt bigint, last_batch_id bigint"
 
@@ -279,8 +319,11 @@ def merge_word_totals(lines: DataFrame, run: RunDirs, origin_us: int, interval_s
         spark = df.sparkSession
         tag = attempt_tag(checkpoint_name, epoch)
         stamped = with_batch_id(df, "arrival_ts", origin_us, interval_s)
-        applied = read_parts(spark, run.out("ledger"), "batch_id bigint", exclude=tag)
-        fresh = stamped.join(applied, on="batch_id", how="left_anti")
+        span = _batch_span(stamped)
+        if span is None:
+            return
+        applied = read_parts(spark, run.out("ledger"), "batch_id bigint, line_id bigint", exclude=tag)
+        fresh = stamped.join(applied.where(F.col("batch_id").between(*span)), on=["batch_id", "line_id"], how="left_anti")
         counts = word_counts(explode_tokens(fresh, mode="whitespace", keep=["batch_id"]), by=["batch_id"]).persist()
         try:
             delta = counts.groupBy("word").agg(F.sum("cnt").alias("d_cnt"), F.max("batch_id").alias("d_last"))
@@ -296,9 +339,7 @@ def merge_word_totals(lines: DataFrame, run: RunDirs, origin_us: int, interval_s
                     F.greatest("last_batch_id", "d_last").alias("last_batch_id"),
                 )
             write_version(merged, run.out("totals"), number, tag)
-            # Batches whose lines hold no token add nothing, so the ledger can
-            # come from the counts without a second pass over the input.
-            write_part(counts.select("batch_id").distinct(), run.out("ledger"), tag)
+            write_part(stamped.select("batch_id", "line_id"), run.out("ledger"), tag)
         finally:
             counts.unpersist()
 
@@ -395,13 +436,22 @@ def closed_window_counts(rows: DataFrame, run: RunDirs, ts_col: str, length_s: i
     socket feed, ``current_timestamp()`` taken at ingestion), ``delay_s``
     behind the latest arrival.  A closed window's state is evicted; windows
     still open when the input stops stay in the checkpoint and are emitted
-    after a restart, once later arrivals close them.
+    after a restart, once later arrivals close them.  Rows that arrive more than
+    ``delay_s`` behind the latest are left out, and their number is logged as a warning.
     """
     counts = windowed_counts(rows.withWatermark(ts_col, f"{delay_s} seconds"), ts_col, length_s, slide_s,
                              keys=["word"], origin_us=origin_us)
     writer = (counts.writeStream.outputMode("append").format("parquet").option("path", run.out("closed"))
               .option("checkpointLocation", run.checkpoint()))
-    return run_on_interval(writer, trigger_interval) if trigger_interval else drain(writer)
+    query = run_on_interval(writer, trigger_interval) if trigger_interval else drain(writer)
+    if late := late_rows(query):
+        log.warning("%d rows came more than %d s late and are in no window", late, delay_s)
+    return query
+
+
+def late_rows(query: StreamingQuery) -> int:
+    """Rows that a query's recent micro-batches dropped because the watermark had passed them."""
+    return sum(op.numRowsDroppedByWatermark for progress in query.recentProgress for op in progress.stateOperators)
 
 
 def flush_open_windows(spark: SparkSession, run: RunDirs) -> DataFrame:
@@ -445,7 +495,7 @@ def route_event_lines(parsed: DataFrame, run: RunDirs, strict: bool = False) ->
     """Split parsed event lines into an accepted table and a quarantine table, per micro-batch.
 
     ``parsed`` carries ``line_id, value, word, ts, reason``; well-formed lines
-    go to ``accepted`` as ``line_id, word, ts`` and malformed ones to
+    go to ``accepted`` unchanged, with ``word`` and ``ts``, and malformed ones to
     ``rejected`` with the rule they broke, both written per epoch (replaced on
     retry), so no line is lost, repeated or allowed to fail the job -- unless
     ``strict`` is set, in which case the first malformed line fails the query.
@@ -454,7 +504,7 @@ def route_event_lines(parsed: DataFrame, run: RunDirs, strict: bool = False) ->
     def handle(df: DataFrame, epoch: int) -> None:
         rows = (well_formed(df, strict=True) if strict else df).persist()
         try:
-            write_epoch(rows.where(F.col("reason").isNull()).select("line_id", "word", "ts"), run.out("accepted"), epoch)
+            write_epoch(rows.where(F.col("reason").isNull()).select("line_id", "value", "word", "ts"), run.out("accepted"), epoch)
             write_epoch(rows.where(F.col("reason").isNotNull()).select("line_id", "value", "reason"),
                         run.out("rejected"), epoch)
         finally:
@@ -539,18 +589,18 @@ def offset_report(
         # Ranges need only the record keys; the partition hook gets whole records.
         cols = df.columns if on_partition is not None else [*LOG_KEY, "batch_id"]
         fresh = df.select(*cols).join(starts_now, on=["topic", "partition"], how="inner").where(
-            (F.col("offset") >= F.col("start")) & (F.col("batch_id") >= batch_lo)
+            F.col("offset") >= F.col("start")  # the rest of a batch that was cut comes under its old number
         ).drop("start")
         # Min and max per (partition, batch) ignore repeated deliveries, so the
         # summary needs no de-duplication; it is small and reused below.
         summary = batch_offset_summary(fresh).persist()
         try:
-            batch_hi = summary.agg(F.max("batch_id")).first()[0]
-            if batch_hi is None:
+            span = _batch_span(summary)
+            if span is None:
                 return
             rows = one_per_key(fresh, LOG_KEY) if on_partition is not None else None
-            _report_span(s, summary, rows, starts_now, batch_lo, int(batch_hi), epoch, tag, number, run,
-                         on_batch, on_partition)
+            _report_span(s, summary, rows, starts_now, min(batch_lo, span[0]), max(batch_lo - 1, span[1]), epoch, tag,
+                         number, run, on_batch, on_partition, reported=batch_lo - 1)
         finally:
             summary.unpersist()
 
@@ -559,10 +609,12 @@ def offset_report(
 
 
 def _report_span(spark, summary, rows, starts_now, batch_lo, batch_hi, epoch, tag, number, run, on_batch,
-                 on_partition):
-    ranges = offset_ranges(summary, starts_now, batch_lo, batch_hi).persist()
+                 on_partition, reported=None):
+    every = offset_ranges(summary, starts_now, batch_lo, batch_hi)
+    counts = partitions_per_batch(every)
+    # Of batches reported before, only what was added.
+    ranges = (every if reported is None else every.where((F.col("batch_id") > reported) | (F.col("until_offset") > F.col("from_offset")))).persist()
     try:
-        counts = partitions_per_batch(ranges)
         report = ranges.join(counts, on="batch_id", how="inner").withColumn(
             "line", offset_range_line("topic", "partition", "from_offset", "until_offset")
         )
@@ -571,7 +623,9 @@ def _report_span(spark, summary, rows, starts_now, batch_lo, batch_hi, epoch, ta
             on_batch(epoch, report)
         if on_partition is not None:
             write_part(call_per_partition(rows, ranges, on_partition), run.out("calls"), tag)
-        ends = ranges.where(F.col("batch_id") == batch_hi).select(
+        write_part(ranges.select("batch_id", "topic", "partition", F.col("until_offset").alias("next_offset")),
+                   run.out("commits"), tag)
+        ends = every.where(F.col("batch_id") == batch_hi).select(
             "topic", "partition", F.col("until_offset").alias("start"), F.lit(batch_hi).cast("long").alias("last_batch")
         )
         write_version(ends, run.out("positions"), number, tag)
@@ -597,9 +651,17 @@ def close_idle_span(spark: SparkSession, run: RunDirs, last_batch: int, on_batch
 
 
 def read_ranges(spark: SparkSession, run: RunDirs) -> DataFrame:
-    return read_parts(spark, run.out("ranges"),
-                       "batch_id bigint, topic string, partition int, from_offset bigint, until_offset bigint, "
-                       "n_partitions int, line string")
+    """Each batch's range per log partition; the parts of a batch that was cut are joined."""
+    parts = read_parts(spark, run.out("ranges"),
+                       "batch_id bigint, topic string, partition int, from_offset bigint, until_offset bigint, n_partitions int")
+    return parts.groupBy("batch_id", "topic", "partition").agg(
+        F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"), F.max("n_partitions").alias("n_partitions"))
+
+
+def read_commits(spark: SparkSession, run: RunDirs) -> DataFrame:
+    """``batch_id, topic, partition, next_offset``: the positions recorded after each batch's output."""
+    parts = read_parts(spark, run.out("commits"), "batch_id bigint, topic string, partition int, next_offset bigint")
+    return parts.groupBy("batch_id", "topic", "partition").agg(F.max("next_offset").alias("next_offset"))
 
 
 def read_positions(spark: SparkSession, run: RunDirs) -> DataFrame:
@@ -667,8 +729,11 @@ def call_per_partition(rows: DataFrame, ranges: DataFrame, fn: Callable) -> Data
 
 
 def read_calls(spark: SparkSession, run: RunDirs) -> DataFrame:
-    return read_parts(spark, run.out("calls"),
+    """What the partition hook was given for each batch; a batch that was cut took one call for each part."""
+    parts = read_parts(spark, run.out("calls"),
                        "batch_id bigint, topic string, partition int, from_offset bigint, until_offset bigint, n_rows bigint")
+    return parts.groupBy("batch_id", "topic", "partition").agg(
+        F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"), F.sum("n_rows").alias("n_rows"))
 
 
 def deliver_values(records: DataFrame, run: RunDirs, fn: Callable) -> StreamingQuery:
@@ -703,7 +768,7 @@ def merge_into_archive(records: DataFrame, run: RunDirs, checkpoint_name: str =
     A record already archived (a re-delivered or retried batch, even from
     another query writing the same archive) is not written again: the
     micro-batch is de-duplicated, anti-joined with the archive restricted to
-    its own batch range (Parquet statistics prune the rest) and written as
+    its own offsets (Parquet statistics prune the rest) and written as
     this attempt's part, which a retry of the same attempt replaces.  The
     per-partition positions reached are recorded after the merge.
     """
@@ -713,14 +778,14 @@ def merge_into_archive(records: DataFrame, run: RunDirs, checkpoint_name: str =
         tag = attempt_tag(checkpoint_name, epoch)
         batch = one_per_key(df, LOG_KEY).persist()
         try:
-            bounds = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
+            bounds = batch.agg(F.min("offset"), F.max("offset")).first()
             if bounds[0] is None:
                 return
             existing = read_parts(spark, run.out("archive"), ARCHIVE_SCHEMA, exclude=tag).where(
-                F.col("batch_id").between(bounds[0], bounds[1])
+                F.col("offset").between(bounds[0], bounds[1])
             ).select(*LOG_KEY)
             new = batch.join(existing, on=LOG_KEY, how="left_anti")
-            write_part(new.sortWithinPartitions("batch_id", *LOG_KEY), run.out("archive"), tag)
+            write_part(new.sortWithinPartitions(*LOG_KEY), run.out("archive"), tag)
             highs = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
             write_part(highs, run.out("positions"), tag)
         finally:
@@ -753,12 +818,12 @@ def log_partition(batch_id, topic, partition, from_offset, until_offset, chunks)
 
 
 def log_batch(epoch: int, report: DataFrame) -> None:
-    """A driver hook that logs the batches a micro-batch reported and their partition counts."""
-    row = report.agg(F.min("batch_id"), F.max("batch_id"), F.min("n_partitions"), F.max("n_partitions")).first()
-    log.info("micro-batch %d: batches %s..%s, %s..%s partitions per batch", epoch, *row)
+    """A driver hook that logs every reported batch with its partition count."""
+    for row in report.select("batch_id", "n_partitions").distinct().orderBy("batch_id").toLocalIterator():
+        log.info("batch %d: %d partitions", row.batch_id, row.n_partitions)
 
 
 def log_preview(epoch: int, preview: DataFrame) -> None:
-    """A driver hook that logs the first preview rows of a micro-batch."""
-    for row in preview.orderBy("batch_id", "rank").limit(10).collect():
-        log.info("micro-batch %d preview %s", epoch, row)
+    """A driver hook that logs the first rows of every batch."""
+    for row in preview.orderBy("batch_id", "rank").toLocalIterator():
+        log.info("batch %d preview %s", row.batch_id, row)
