@@ -18,6 +18,7 @@ import struct
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,21 +44,20 @@ def record_id(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC record: the whole payload, or a revisit of the record that holds it."""
+def record(page_id: int | None, url: str | None, digest: str, size: int, payload: bytes = b"", refers_to: int | None = None) -> bytes:
+    """One WARC record of a payload of ``size`` bytes: the payload itself, or a revisit of the record that holds it."""
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
         ("WARC-Record-ID", record_id(page_id)),
         ("WARC-Target-URI", "".join((url or "").split())),
         ("WARC-Payload-Digest", f"sha1:{digest}"),
-        ("WARC-Payload-Length", str(len(payload))),
+        ("WARC-Payload-Length", str(size)),
     ]
     if refers_to is not None:
         fields += [("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"), ("WARC-Refers-To", record_id(refers_to))]
-    body = payload if refers_to is None else b""
-    fields.append(("Content-Length", str(len(body))))
+    fields.append(("Content-Length", str(len(payload))))
     head = "".join(f"{name}: {value}\r\n" for name, value in fields)
-    return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + body + b"\r\n\r\n"
+    return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + payload + b"\r\n\r\n"
 
 
 def parse(data: bytes) -> tuple[dict[str, str], bytes]:
@@ -94,8 +94,10 @@ def build_dictionary(pages: DataFrame) -> bytes:
     Small tables may not suffice for a trained dictionary; the sampled records
     themselves then serve as one.  Empty if there is no record.
     """
-    sample = pages.orderBy(F.xxhash64("page_id"), "page_id").select("page_id", "url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload")).limit(SAMPLE_RECORDS)
-    records = [record(r.page_id, r.url, bytes(r.payload), hashlib.sha1(r.payload).hexdigest(), None) for r in sample.collect()]
+    ids = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_RECORDS).distinct()
+    payload = F.substring("payload", 1, SAMPLE_BYTES).alias("payload")
+    sample = pages.join(F.broadcast(ids), "page_id").select("page_id", "url", payload).limit(SAMPLE_RECORDS).collect()
+    records = [record(r.page_id, r.url, hashlib.sha1(r.payload).hexdigest(), len(r.payload), bytes(r.payload)) for r in sample]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
     except zstandard.ZstdError:
@@ -107,7 +109,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
 
     Of pages with equal payloads of at least ``MIN_REVISIT_BYTES``, the one with the
     largest id keeps the payload.  Null payloads are stored as empty ones.  Only ids
-    and digests are compared; the pages themselves are shuffled once.  A page that is
+    and digests are compared, and records are compressed before they are shuffled.  A page that is
     repeated as a whole gets a record each time, and pages without an id keep their
     payloads.
     """
@@ -124,14 +126,28 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary))
-        first = [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary]
         for block in text_blocks(batches, "payload"):
-            data = first + [writer.compress(record(**row)) for row in block.to_pylist()]
+            frames_ = [writer.compress(record(size=len(row["payload"]), **row)) for row in block.drop_columns(["page"]).to_pylist()]
+            sizes = pc.cast(pc.binary_length(block.column("payload")), pa.int64())
+            columns = [*(block.column(c) for c in ("page", "page_id", "url", "digest")), sizes, pa.array(frames_, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["page", "page_id", "url", "digest", "size", "frame"])
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        writer = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary))
+        first = [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary]
+        for block in text_blocks(batches, "frame"):
+            data = list(first)
+            for row in block.to_pylist():
+                frame = row.pop("frame")
+                data.append(frame if row["refers_to"] is None else writer.compress(record(**row)))
             yield pa.RecordBatch.from_arrays([pa.array([d + _FILLER for d in data], pa.binary())], ["value"])
             first = []
 
-    archives = marked.repartition(max(1, -(-total // ARCHIVE_BYTES)), "page").join(revisits, "page", "left")
-    lines = archives.select("page_id", "url", "payload", "digest", "refers_to").mapInArrow(compress, "value binary")
+    packed = marked.select("page", "page_id", "url", "digest", "payload").mapInArrow(
+        compress, "page string, page_id bigint, url string, digest string, size bigint, frame binary"
+    )
+    archives = packed.repartition(max(1, -(-total // ARCHIVE_BYTES)), "page").join(revisits, "page", "left")
+    lines = archives.select("page_id", "url", "digest", "size", "frame", "refers_to").mapInArrow(write, "value binary")
     lines.select(F.col("value").cast("string")).write.text(path)
 
 
