@@ -25,8 +25,8 @@ def test_closed_windows_are_final_and_complete(spark, data_dir):
 def test_subscribe_options_and_start_map(spark):
     opts = subscribe_options("b1:9092,b2:9092", ["text-feed"], group_id="g")
     assert opts["subscribe"] == "text-feed" and opts["kafka.enable.auto.commit"] == "false"
-    starts = spark.createDataFrame([("t", 0, 15), ("t", 1, None)], "topic string, partition int, start long")
-    assert json.loads(starting_offsets_json(starts)) == {"t": {"0": 15, "1": -2}}
+    starts = spark.createDataFrame([("t", 0, 731), ("t", 1, None)], "topic string, partition int, start long")
+    assert json.loads(starting_offsets_json(starts)) == {"t": {"0": 731, "1": -2}}
 
 
 def _plan(df) -> str:

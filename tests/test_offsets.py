@@ -23,9 +23,9 @@ from streamtally.sources.topics import (
     starting_offsets_json,
 )
 
-# A made-up log: batch_id, partition, offset; offset 14 is before the supplied
-# start, 15 is delivered twice, partition 1 is idle in batch 1.
-LOG = [(0, 0, 14), (0, 0, 15), (0, 0, 15), (0, 0, 16), (0, 1, 12), (1, 0, 19), (1, 2, 8), (1, 2, 9), (0, 2, 7)]
+# A made-up log: batch_id, partition, offset; offset 114 is before the supplied
+# start, 115 is delivered twice, partition 1 is idle in batch 1.
+LOG = [(0, 0, 114), (0, 0, 115), (0, 0, 115), (0, 0, 116), (0, 1, 42), (1, 0, 119), (1, 2, 208), (1, 2, 209), (0, 2, 207)]
 
 
 def archive(spark):
@@ -36,8 +36,8 @@ def archive(spark):
 def supplied(spark):
     # Made-up commits; partition 2 has two commits at the same instant.
     commits = spark.createDataFrame(
-        [(1, "g", "t", 0, 15, "2026-03-01 00:00:00"), (2, "g", "t", 1, 12, "2026-03-01 00:00:00"),
-         (3, "g", "t", 2, 8, "2026-03-01 00:00:00"), (4, "g", "t", 2, 3, "2026-03-01 00:00:00")],
+        [(1, "g", "t", 0, 115, "2026-03-01 00:00:00"), (2, "g", "t", 1, 42, "2026-03-01 00:00:00"),
+         (3, "g", "t", 2, 208, "2026-03-01 00:00:00"), (4, "g", "t", 2, 3, "2026-03-01 00:00:00")],
         "commit_id long, group_id string, topic string, partition int, next_offset long, committed_at string",
     ).withColumn("committed_at", F.to_timestamp("committed_at"))
     return latest_positions(commits, "g")
@@ -48,25 +48,25 @@ def test_ranges_with_supplied_starts(spark):
     starts = start_offsets(partition_bounds(log), supplied(spark))
     ranges = offset_ranges(batch_offset_summary(log), starts, 0, 1)
     got = sorted(tuple(r) for r in ranges.select("batch_id", "partition", "from_offset", "until_offset").collect())
-    assert got == [(0, 0, 15, 17), (0, 1, 12, 13), (0, 2, 8, 8), (1, 0, 17, 20), (1, 1, 13, 13), (1, 2, 8, 10)]
+    assert got == [(0, 0, 115, 117), (0, 1, 42, 43), (0, 2, 208, 208), (1, 0, 117, 120), (1, 1, 43, 43), (1, 2, 208, 210)]
     single = archive_offset_ranges(batch_offset_summary(log), 0, 1, positions=supplied(spark))
     assert sorted(tuple(r) for r in single.select("batch_id", "partition", "from_offset", "until_offset").collect()) == got
     counts = sorted(tuple(r) for r in partitions_per_batch(ranges).collect())
     assert counts == [(0, 3), (1, 3)]
     pos = sorted(tuple(r) for r in final_positions(log, starts).select("partition", "next_offset").collect())
-    assert pos == [(0, 20), (1, 13), (2, 10)]
+    assert pos == [(0, 120), (1, 43), (2, 210)]
 
 
 def test_ties_go_to_greater_offset_and_json_lists_every_partition(spark):
     starts = start_offsets(partition_bounds(archive(spark)), supplied(spark))
     spec = json.loads(starting_offsets_json(starts))
-    assert spec == {"t": {"0": 15, "1": 12, "2": 8}}
+    assert spec == {"t": {"0": 115, "1": 42, "2": 208}}
 
 
 def test_gaps(spark):
     gaps = offset_gaps(archive(spark), bucket_size=4)
     got = sorted(tuple(r) for r in gaps.select("partition", "gap_from", "gap_until", "n_missing").collect())
-    assert got == [(0, 17, 19, 2)]
+    assert got == [(0, 117, 119, 2)]
 
 
 def test_log_records_keep_one_copy(spark):
