@@ -48,8 +48,15 @@ WORDCOUNT_GROUP = "grp-wordcount"
 SUPPLIED_GROUP = "grp-supplied"
 NEW_GROUP = "grp-new"
 
+PROFILE_TOPIC = "profile-compact"
+SESSION_GAP_S = 300
+
+# Moment to which the word-count group is rewound (UTC).
+REWIND_TO_US = utc_micros("2026-03-02 01:30:00")
+
 WORDCOUNT_DIR = "/landing/wordcount/"
 
 PREVIEW_ROWS = 10
+RISING_WORDS = 10
 HEAVY_HITTER_SUPPORT = 0.001
 HEAVY_HITTER_ERROR = 0.0005

@@ -18,7 +18,7 @@ from streamtally.sources.feeds import socket_lines, with_batch_id
 from streamtally.sources.shards import read_shards_stream, shard_positions
 from streamtally.sources.tables import read_table, stream_table, table_path
 from streamtally.sources.topics import partition_bounds, start_offsets
-from streamtally.streaming import jobs
+from streamtally.streaming import jobs, stored_tables
 from streamtally.streaming.sinks import read_epochs, read_text_batches, write_epoch
 from streamtally.streaming.workspace import RunDirs
 
@@ -258,6 +258,27 @@ def topic_archive_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_archive(spark, run)
 
 
+def compacted_topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``partition, key, value, offset, timestamp``: the current value of every key of the profile topic."""
+    run = RunDirs.create(spark, "compacted_topic_table")
+    stored_tables.keep_current_values(_topic_stream(spark, tables_dir, [S.PROFILE_TOPIC]), run)
+    return stored_tables.read_current_values(spark, run).select("partition", "key", "value", "offset", "timestamp")
+
+
+def topic_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word, cnt``: words of the text feed from supplied positions on, saved together with the next positions."""
+    run = RunDirs.create(spark, "topic_word_totals")
+    stored_tables.count_topic_words(_topic_stream(spark, tables_dir, [S.TEXT_TOPIC]), supplied_starts(spark, tables_dir), run)
+    return stored_tables.read_topic_totals(spark, run)
+
+
+def word_totals_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``batch_id, key, value``: topic records with the new total of every word of each 60 s socket batch."""
+    run = RunDirs.create(spark, "word_totals_publish")
+    stored_tables.publish_word_totals(_socket_stream(spark, tables_dir), run, S.ARRIVAL_ORIGIN_US, S.SNAPSHOT_BATCH_S)
+    return stored_tables.read_published(spark, run)
+
+
 def _shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_table(spark, tables_dir, "shard_records")
     return read_shards_stream(spark, table_path(tables_dir, "shard_records"), shard_positions(stored))

@@ -22,17 +22,23 @@ from streamtally.operators.offsets import (
     partitions_per_batch,
     positions_as_of_batches,
 )
+from streamtally.operators.sessions import activity_sessions
 from streamtally.plans import settings as S
-from streamtally.sources.tables import read_table
+from streamtally.sources.tables import SCHEMAS, read_table
 from streamtally.sources.topics import (
     LOG_COLUMNS,
+    LOG_KEY,
+    NO_TIMESTAMP,
     latest_positions,
     log_records,
+    offsets_at,
     one_per_key,
     partition_bounds,
     records_from,
     start_offsets,
 )
+from streamtally.streaming.sinks import read_parts, write_part
+from streamtally.streaming.workspace import RunDirs
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,3 +236,30 @@ def topic_replay_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive merged idempotently: one row per record with its archive batch."""
     return log_records(_archive(spark, tables_dir)).select(*LOG_COLUMNS, "batch_id")
+
+
+def key_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``topic, key, session_start, session_end, n_records``: when and for how long each key was active."""
+    stamped = _archive(spark, tables_dir).where(
+        F.col("key").isNotNull() & F.col("timestamp").isNotNull() & (F.col("timestampType") != NO_TIMESTAMP))
+    records = log_records(stamped.select(*LOG_KEY, "key", "timestamp"))
+    return activity_sessions(records, ["topic", "key"], "timestamp", S.SESSION_GAP_S)
+
+
+def rewind_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``group_id, topic, partition, next_offset, n_records``: the word-count group set back to a moment.
+
+    The new positions are committed to a table with the columns of ``offset_commits``, which
+    ``latest_positions`` reads when the group starts again; what it will read is counted from there.
+    """
+    run = RunDirs.create(spark, "rewind_group")
+    archive = _archive(spark, tables_dir).where(F.col("topic") == S.TEXT_TOPIC)
+    commits = offsets_at(archive, S.REWIND_TO_US).select(
+        F.monotonically_increasing_id().alias("commit_id"), F.lit(S.WORDCOUNT_GROUP).alias("group_id"), "topic", "partition",
+        "next_offset", F.current_timestamp().alias("committed_at"))
+    write_part(commits, run.out("commits"), "rewind")
+    committed = latest_positions(read_parts(spark, run.out("commits"), SCHEMAS["offset_commits"]), S.WORDCOUNT_GROUP)
+    to_read = records_from(archive.select(*LOG_KEY).distinct(), committed.select("topic", "partition", F.col("next_offset").alias("start")))
+    counts = to_read.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n_records"))
+    return committed.join(counts, on=["topic", "partition"], how="left").select(
+        "group_id", "topic", "partition", "next_offset", F.coalesce("n_records", F.lit(0)).alias("n_records"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import arrow_line, tuple_line
+from streamtally.functions.timeline import MICROS, slot_start
 from streamtally.operators.counts import cumulative_snapshots, explode_tokens, top_n_per_group, word_counts
 from streamtally.operators.ordering import global_rank
 from streamtally.operators.sketches import distinct_estimate, heavy_hitters
@@ -20,6 +21,7 @@ from streamtally.operators.windows import windowed_counts
 from streamtally.plans import settings as S
 from streamtally.sources.feeds import lines_of_files, new_files, socket_lines, with_batch_id
 from streamtally.sources.tables import read_table
+from streamtally.streaming.sinks import read_text_batches
 
 
 def _socket_batches(spark: SparkSession, tables_dir: str, interval_s: int) -> DataFrame:
@@ -169,6 +171,33 @@ def backlog_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def landed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_id, dir, file_name, landed, n_lines, n_missing``: landed files against the lines ingested from them.
+
+    Finds files without lines, missing line positions and lines whose file never landed.
+    Lines are summed up per position first, which spreads a very large file over many tasks.
+    """
+    lines = read_table(spark, tables_dir, "feed_lines").where(F.col("file_id").isNotNull())
+    positions = lines.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("copies"))
+    ingested = positions.groupBy("file_id").agg(
+        F.sum("copies").alias("n_lines"), (F.max("line_no") + 1 - F.count("line_no")).alias("n_missing"))
+    files = read_table(spark, tables_dir, "landed_files").select("file_id", "dir", "file_name", F.lit(True).alias("landed"))
+    return files.join(ingested, on="file_id", how="full_outer").select(
+        "file_id", "dir", "file_name", *(F.coalesce(name, F.lit(default)).alias(name)
+                                         for name, default in [("landed", False), ("n_lines", 0), ("n_missing", 0)]))
+
+
+def hourly_saved_totals(spark: SparkSession, saved_dir: str) -> DataFrame:
+    """``hour_start, word, cnt``: hourly totals of the ``(word,count)`` lines in saved 5 s batch directories."""
+    saved = read_text_batches(spark, saved_dir)
+    # The word may itself hold commas and parentheses: the count follows the last comma.
+    pair = "(?s)^\\((.*),([0-9]+)\\)\\z"
+    hour = F.floor(F.unix_micros(slot_start("batch_id", S.ARRIVAL_ORIGIN_US, S.SINK_BATCH_S)) / F.lit(3600 * MICROS))
+    counts = saved.groupBy(hour.alias("hour"), F.regexp_extract("line", pair, 1).alias("word")).agg(
+        F.sum(F.regexp_extract("line", pair, 2).cast("long")).alias("cnt"))
+    return counts.select(F.timestamp_micros(F.col("hour") * (3600 * MICROS)).alias("hour_start"), "word", "cnt")
+
+
 def distinct_words_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``batch_id, n_words_est``: estimated distinct whitespace tokens per 60 s socket batch."""
     lines = _socket_batches(spark, tables_dir, S.SNAPSHOT_BATCH_S)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 LOG_KEY = ["topic", "partition", "offset"]
 LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+NO_TIMESTAMP = -1  # timestampType of a record without a timestamp
 EARLIEST = -2  # the live connector's marker for "earliest retained offset"
 
 
@@ -54,6 +55,16 @@ def partition_bounds(archive: DataFrame, topics: list[str] | None = None) -> Dat
     )
 
 
+def offsets_at(archive: DataFrame, moment_us: int) -> DataFrame:
+    """``topic, partition, next_offset``: the first record stamped at or after a moment, else the log end.
+
+    Stamps need not rise with the offset; no record of that moment or later lies before the position.
+    """
+    from_then = (F.col("timestampType") != NO_TIMESTAMP) & (F.unix_micros("timestamp") >= moment_us)
+    return archive.groupBy("topic", "partition").agg(
+        F.coalesce(F.min(F.when(from_then, F.col("offset"))), F.max("offset") + 1).alias("next_offset"))
+
+
 def latest_positions(commits: DataFrame, group_id: str | None = None, before_us: int | None = None) -> DataFrame:
     """The position each group restarts from on each partition.
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtally.sources.tables import SCHEMAS
-from streamtally.streaming import jobs
+from streamtally.streaming import jobs, stored_tables
 from streamtally.streaming.sinks import read_text_batches
 from streamtally.streaming.workspace import RunDirs
 
@@ -49,6 +49,13 @@ def test_totals_count_each_line_once(spark, feed):
         assert set(map(tuple, jobs.read_word_totals(spark, run).collect())) == {("a", 4, 1), ("b", 2, 0), ("c", 3, 3), ("d", 1, 1)}
 
 
+def test_published_totals(spark, feed):
+    run = RunDirs.create(spark, "split_publish")
+    stored_tables.publish_word_totals(feed(), run, 0, 10)
+    got = sorted((r.batch_id, r.key.decode(), r.value.decode()) for r in stored_tables.read_published(spark, run).collect())
+    assert got == [(0, "a", "2"), (0, "b", "2"), (0, "c", "1"), (1, "a", "4"), (1, "d", "1"), (3, "c", "3")]
+
+
 def test_windows_keep_lines_that_come_late(spark, feed):
     run = RunDirs.create(spark, "split_windows")
     words = feed().select("arrival_ts", F.explode(F.split("value", " ")).alias("word"))
