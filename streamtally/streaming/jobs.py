@@ -84,8 +84,28 @@ def run_on_interval(writer: DataStreamWriter, interval: str) -> StreamingQuery:
     return query
 
 
+def keep_running(writer: DataStreamWriter, interval: str) -> StreamingQuery:
+    """Start a query on a processing-time trigger and leave it running; the caller stops it."""
+    return writer.trigger(processingTime=interval).start()
+
+
 # --------------------------------------------------------------------------- line feeds
 
+def archive_live_feeds(lines: DataFrame, run: RunDirs, interval: str) -> StreamingQuery:
+    """Archive growing text feeds (``follow_text_feeds``) until the returned query is stopped.
+
+    Every line is stamped with the time of the micro-batch that took it in.  A job started
+    again on the same folders goes on after the last line archived.
+    """
+    stamped = lines.select("line_id", "feed", F.current_timestamp().alias("arrival_ts"), "value")
+    return keep_running(stamped.writeStream.format("parquet").option("path", run.out("archive"))
+                        .option("checkpointLocation", run.checkpoint("archive")), interval)
+
+
+def read_live_archive(spark: SparkSession, run: RunDirs) -> DataFrame:
+    return spark.read.schema("line_id bigint, feed string, arrival_ts timestamp, value string").parquet(run.out("archive"))
+
+
 def ingest_lines(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int) -> StreamingQuery:
     """Land a line feed in a table partitioned by arrival batch: ``line_id, feed, batch_id, value``.
 
