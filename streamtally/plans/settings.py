@@ -41,6 +41,9 @@ ARCHIVE_SPAN_S = 3 * 3600
 FIRST_ARCHIVE_BATCH = 0
 LAST_ARCHIVE_BATCH = ARCHIVE_SPAN_S // ARCHIVE_BATCH_S - 1
 
+# Batches without a record after which a log partition counts as stalled: five minutes.
+SILENT_BATCHES = 300 // ARCHIVE_BATCH_S
+
 TEXT_TOPIC = "text-feed"
 EVENT_TOPIC = "word-times"
 SUBSCRIBED_TOPICS = ["text-feed", "word-times"]

@@ -18,7 +18,7 @@ from streamtally.sources.feeds import socket_lines, with_batch_id
 from streamtally.sources.shards import read_shards_stream, shard_positions
 from streamtally.sources.tables import read_table, stream_table, table_path
 from streamtally.sources.topics import partition_bounds, start_offsets
-from streamtally.streaming import jobs, stored_tables
+from streamtally.streaming import jobs, stalls, stored_tables
 from streamtally.streaming.sinks import read_epochs, read_text_batches, write_epoch
 from streamtally.streaming.workspace import RunDirs
 
@@ -265,6 +265,20 @@ def compacted_topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_tables.read_current_values(spark, run).select("partition", "key", "value", "offset", "timestamp")
 
 
+def stalled_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``topic, partition, silent_from, alert_at, resumed_batch_id``: five minutes or more without a record.
+
+    The archive is replayed first and the clock then set to its end; a live job keeps
+    ``stalls.alert_by_clock`` running instead.
+    """
+    run = RunDirs.create(spark, "stalled_partitions")
+    watched = read_table(spark, tables_dir, "topic_records").select("topic", "partition").distinct()
+    watch = stalls.StallWatch(run, watched, S.FIRST_ARCHIVE_BATCH, S.SILENT_BATCHES, S.ARRIVAL_ORIGIN_US, S.ARCHIVE_BATCH_S)
+    stalls.note_activity(_topic_stream(spark, tables_dir, None), run)
+    stalls.raise_due_alerts(spark, watch, S.LAST_ARCHIVE_BATCH)
+    return stalls.read_alerts(spark, watch)
+
+
 def topic_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, cnt``: words of the text feed from supplied positions on, saved together with the next positions."""
     run = RunDirs.create(spark, "topic_word_totals")
