@@ -155,6 +155,13 @@ def event_window_update_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_current_windows(spark, run)
 
 
+def update_changelog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``batch_id, window_start, word, cnt``: the changelog table of event windows, appended after each 60 s batch."""
+    run = RunDirs.create(spark, "update_changelog")
+    stored_tables.window_changelog(_timed_stream(spark, tables_dir).where(F.col("reason").isNull()), run, *S.EVENT_WINDOW)
+    return stored_tables.read_changes(spark, run, stored_tables.CHANGELOG_KEYS)
+
+
 def parse_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line_id, word, ts``: well-formed event lines routed by a stream; malformed ones are quarantined."""
     run = RunDirs.create(spark, "parse_event_lines")

@@ -34,8 +34,10 @@ from streamtally.sources.topics import (
     offsets_at,
     one_per_key,
     partition_bounds,
+    read_starting_offsets,
     records_from,
     start_offsets,
+    starting_offsets_json,
 )
 from streamtally.streaming.sinks import read_parts, write_part
 from streamtally.streaming.workspace import RunDirs
@@ -71,9 +73,12 @@ def supplied_starts(spark: SparkSession, tables_dir: str, topic: str = S.TEXT_TO
 
 
 def kafka_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``topic, partition, offset`` of the records read from supplied start offsets (inclusive)."""
-    records = log_records(_archive(spark, tables_dir), [S.TEXT_TOPIC])
-    starts = supplied_starts(spark, tables_dir)
+    """``topic, partition, offset`` of the records read from supplied start offsets (inclusive).
+
+    The starts are rendered as the complete map that a live subscription takes, and read from it.
+    """
+    records = log_records(_archive(spark, tables_dir).select(*LOG_KEY), [S.TEXT_TOPIC])
+    starts = read_starting_offsets(spark, starting_offsets_json(supplied_starts(spark, tables_dir)))
     return records_from(records, starts).select("topic", "partition", "offset")
 
 

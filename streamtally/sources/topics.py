@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG_KEY = ["topic", "partition", "offset"]
@@ -124,6 +124,12 @@ def starting_offsets_json(starts: DataFrame) -> str:
     return json.dumps(spec, sort_keys=True)
 
 
+def read_starting_offsets(spark: SparkSession, rendered: str) -> DataFrame:
+    """``topic, partition, start`` of a map that ``starting_offsets_json`` rendered."""
+    rows = [(topic, int(partition), start) for topic, starts in json.loads(rendered).items() for partition, start in starts.items()]
+    return spark.createDataFrame(rows, "topic string, partition int, start bigint")
+
+
 def subscribe_options(bootstrap_servers: str, topics: list[str], starting_offsets: str = "earliest", group_id: str | None = None,
                       fail_on_data_loss: bool = True) -> dict[str, str]:
     """Options for ``readStream.format("kafka")``: the listed topics, auto-commit off.

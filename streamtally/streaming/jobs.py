@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -62,6 +62,12 @@ COUNT_SCHEMA = "batch_id bigint, word string, cnt bigint"
 
 
 # --------------------------------------------------------------------------- runners
+#
+# Jobs with a ``start`` argument drain what is there and stop; given
+# ``functools.partial(keep_running, interval=...)`` they return the running query instead.
+
+Runner = Callable[[DataStreamWriter], StreamingQuery]
+
 
 def drain(writer: DataStreamWriter) -> StreamingQuery:
     """Run a query over everything available now, in as many micro-batches as its limits allow, then stop."""
@@ -106,7 +112,7 @@ def read_live_archive(spark: SparkSession, run: RunDirs) -> DataFrame:
     return spark.read.schema("line_id bigint, feed string, arrival_ts timestamp, value string").parquet(run.out("archive"))
 
 
-def ingest_lines(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int) -> StreamingQuery:
+def ingest_lines(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int, start: Runner = drain) -> StreamingQuery:
     """Land a line feed in a table partitioned by arrival batch: ``line_id, feed, batch_id, value``.
 
     The file sink logs committed files next to the table, so a restart from
@@ -118,7 +124,7 @@ def ingest_lines(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int
     stamped = stamped.repartition(write_parallelism(lines.sparkSession), "batch_id")
     writer = (stamped.writeStream.format("parquet").partitionBy("batch_id")
               .option("path", run.out("lines")).option("checkpointLocation", run.checkpoint()))
-    return drain(writer)
+    return start(writer)
 
 
 def read_ingested(spark: SparkSession, run: RunDirs) -> DataFrame:
@@ -228,7 +234,7 @@ def read_delivered(spark: SparkSession, run: RunDirs) -> DataFrame:
     return rows.groupBy("batch_id", word.alias("word")).agg(F.max_by("line", count).alias("line")).select("batch_id", "line")
 
 
-def running_word_counts(lines: DataFrame, run: RunDirs) -> StreamingQuery:
+def running_word_counts(lines: DataFrame, run: RunDirs, start: Runner = drain) -> StreamingQuery:
     """Keep a running count of every word; after each micro-batch write the complete table.
 
     State is unbounded (every word ever seen), which is the job's definition.
@@ -240,10 +246,10 @@ def running_word_counts(lines: DataFrame, run: RunDirs) -> StreamingQuery:
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(snapshot)
               .option("checkpointLocation", run.checkpoint()))
-    return drain(writer)
+    return start(writer)
 
 
-def batch_snapshots(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int) -> StreamingQuery:
+def batch_snapshots(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int, start: Runner = drain) -> StreamingQuery:
     """After every arrival batch with lines, write the complete running word count as of that batch.
 
     Each micro-batch stores its own batches' counts.  From the first batch that it
@@ -273,7 +279,7 @@ def batch_snapshots(lines: DataFrame, run: RunDirs, origin_us: int, interval_s:
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(run.out("snapshots")))
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())
-    return drain(writer)
+    return start(writer)
 
 
 def _snapshot_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame | None:
@@ -322,7 +328,7 @@ def read_rows_per_batch(spark: SparkSession, run: RunDirs) -> DataFrame:
 
 
 def merge_word_totals(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int,
-                      checkpoint_name: str = "main") -> StreamingQuery:
+                      checkpoint_name: str = "main", start: Runner = drain) -> StreamingQuery:
     """Upsert each batch's word counts into a totals table keyed by word, each line once.
 
     The table is versioned: an attempt (query and epoch) reads the newest
@@ -364,7 +370,7 @@ def merge_word_totals(lines: DataFrame, run: RunDirs, origin_us: int, interval_s
             counts.unpersist()
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint(checkpoint_name))
-    return drain(writer)
+    return start(writer)
 
 
 def read_word_totals(spark: SparkSession, run: RunDirs) -> DataFrame:
@@ -576,9 +582,10 @@ def offset_report(
     run: RunDirs,
     first_batch: int,
     last_batch: int,
-    on_batch: Callable[[int, DataFrame], None] | None = None,
+    on_batch: Callable[[int, list[Row]], None] | None = None,
     on_partition: Callable | None = None,
     checkpoint_name: str = "main",
+    start: Runner = drain,
 ) -> StreamingQuery:
     """Report per-batch offset ranges of a topic subscription and commit positions after each batch.
 
@@ -588,7 +595,8 @@ def offset_report(
     (``checkpoint_name``) -- begins where the last committed batch ended.
     Records before a partition's position are never read.  Per micro-batch:
     the ranges of the batches it covers (idle partitions included), one
-    ``[topic]..`` report line per range, the driver hook, the per-partition
+    ``[topic]..`` report line per range, the driver hook (once for each batch, with its
+    ranges; again with what was added if a batch was cut), the per-partition
     hook with the partition's rows in offset order, and -- only after all
     output is written -- the new positions.
     """
@@ -619,16 +627,16 @@ def offset_report(
             if span is None:
                 return
             rows = one_per_key(fresh, LOG_KEY) if on_partition is not None else None
-            _report_span(s, summary, rows, starts_now, min(batch_lo, span[0]), max(batch_lo - 1, span[1]), epoch, tag,
+            _report_span(s, summary, rows, starts_now, min(batch_lo, span[0]), max(batch_lo - 1, span[1]), tag,
                          number, run, on_batch, on_partition, reported=batch_lo - 1)
         finally:
             summary.unpersist()
 
     writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint(checkpoint_name))
-    return drain(writer)
+    return start(writer)
 
 
-def _report_span(spark, summary, rows, starts_now, batch_lo, batch_hi, epoch, tag, number, run, on_batch,
+def _report_span(spark, summary, rows, starts_now, batch_lo, batch_hi, tag, number, run, on_batch,
                  on_partition, reported=None):
     every = offset_ranges(summary, starts_now, batch_lo, batch_hi)
     counts = partitions_per_batch(every)
@@ -640,7 +648,9 @@ def _report_span(spark, summary, rows, starts_now, batch_lo, batch_hi, epoch, ta
         )
         write_part(report, run.out("ranges"), tag)
         if on_batch is not None:
-            on_batch(epoch, report)
+            in_order = report.orderBy("batch_id", "topic", "partition").toLocalIterator()
+            for batch_id, of_batch in itertools.groupby(in_order, key=lambda row: row.batch_id):
+                on_batch(batch_id, list(of_batch))
         if on_partition is not None:
             write_part(call_per_partition(rows, ranges, on_partition), run.out("calls"), tag)
         write_part(ranges.select("batch_id", "topic", "partition", F.col("until_offset").alias("next_offset")),
@@ -667,7 +677,7 @@ def close_idle_span(spark: SparkSession, run: RunDirs, last_batch: int, on_batch
         return
     empty = spark.createDataFrame([], "topic string, partition int, batch_id bigint, lo bigint, hi bigint")
     _report_span(spark, empty, None, positions.select("topic", "partition", "start"), done + 1, last_batch,
-                 -1, tag, number, run, on_batch, None)
+                 tag, number, run, on_batch, None)
 
 
 def read_ranges(spark: SparkSession, run: RunDirs) -> DataFrame:
@@ -782,7 +792,7 @@ ARCHIVE_SCHEMA = ("key binary, value binary, topic string, partition int, offset
                   "timestamp timestamp, timestampType int, batch_id bigint")
 
 
-def merge_into_archive(records: DataFrame, run: RunDirs, checkpoint_name: str = "main") -> StreamingQuery:
+def merge_into_archive(records: DataFrame, run: RunDirs, checkpoint_name: str = "main", start: Runner = drain) -> StreamingQuery:
     """Merge each batch of topic records into an archive table keyed by ``(topic, partition, offset)``.
 
     A record already archived (a re-delivered or retried batch, even from
@@ -812,7 +822,7 @@ def merge_into_archive(records: DataFrame, run: RunDirs, checkpoint_name: str =
             batch.unpersist()
 
     writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint(checkpoint_name))
-    return drain(writer)
+    return start(writer)
 
 
 def read_archive_positions(spark: SparkSession, run: RunDirs) -> DataFrame:
@@ -837,10 +847,9 @@ def log_partition(batch_id, topic, partition, from_offset, until_offset, chunks)
               topic, partition, from_offset, until_offset, n)
 
 
-def log_batch(epoch: int, report: DataFrame) -> None:
-    """A driver hook that logs every reported batch with its partition count."""
-    for row in report.select("batch_id", "n_partitions").distinct().orderBy("batch_id").toLocalIterator():
-        log.info("batch %d: %d partitions", row.batch_id, row.n_partitions)
+def log_batch(batch_id: int, ranges: list[Row]) -> None:
+    """A driver hook that logs the partition count of a batch."""
+    log.info("batch %d: %d partitions", batch_id, ranges[0].n_partitions)
 
 
 def log_preview(epoch: int, preview: DataFrame) -> None:

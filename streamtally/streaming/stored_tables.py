@@ -6,15 +6,18 @@ retry replaces what the failed attempt wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.utf8 import decode_utf8
 from streamtally.operators.counts import explode_tokens, word_counts
+from streamtally.operators.windows import windowed_counts
 from streamtally.sources.feeds import with_batch_id
 from streamtally.sources.topics import LOG_KEY, one_per_key
-from streamtally.streaming.jobs import drain
+from streamtally.streaming.jobs import Runner, drain
 from streamtally.streaming.sinks import (
     attempt_tag,
     epoch_path,
@@ -33,7 +36,7 @@ ENTRY = ["topic", "partition", "key"]
 ENTRY_SCHEMA = "topic string, partition int, key binary, offset bigint, value binary, timestamp timestamp"
 
 
-def keep_current_values(records: DataFrame, run: RunDirs, checkpoint_name: str = "main") -> StreamingQuery:
+def keep_current_values(records: DataFrame, run: RunDirs, checkpoint_name: str = "main", start: Runner = drain) -> StreamingQuery:
     """Keep the record with the greatest offset of every ``(topic, partition, key)``; records without a key are skipped.
 
     Deletion markers stay in the stored table as rows without a value: they keep an older
@@ -52,7 +55,7 @@ def keep_current_values(records: DataFrame, run: RunDirs, checkpoint_name: str =
             F.max("offset").alias("offset"), F.max_by(F.struct("value", "timestamp"), "offset").alias("_record"))
         write_version(current.select(*ENTRY, "offset", "_record.*"), run.out("entries"), number, tag)
 
-    return drain(records.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint(checkpoint_name)))
+    return start(records.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint(checkpoint_name)))
 
 
 def read_current_values(spark: SparkSession, run: RunDirs) -> DataFrame:
@@ -66,7 +69,7 @@ def read_current_values(spark: SparkSession, run: RunDirs) -> DataFrame:
 PROGRESS_SCHEMA = "word string, cnt bigint, topic string, partition int, next_offset bigint"
 
 
-def count_topic_words(records: DataFrame, starts: DataFrame, run: RunDirs, checkpoint_name: str = "main") -> StreamingQuery:
+def count_topic_words(records: DataFrame, starts: DataFrame, run: RunDirs, checkpoint_name: str = "main", start: Runner = drain) -> StreamingQuery:
     """Count the words of topic values from saved positions, else from ``starts`` (``topic, partition, start``).
 
     Totals and next positions are rows of one table version, so either both are saved or
@@ -95,7 +98,7 @@ def count_topic_words(records: DataFrame, starts: DataFrame, run: RunDirs, check
         positions = positions.unionByName(reached).groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
         write_version(totals.unionByName(positions, allowMissingColumns=True), run.out("progress"), number, tag)
 
-    return drain(records.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint(checkpoint_name)))
+    return start(records.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint(checkpoint_name)))
 
 
 def read_topic_totals(spark: SparkSession, run: RunDirs) -> DataFrame:
@@ -106,44 +109,77 @@ def read_topic_totals(spark: SparkSession, run: RunDirs) -> DataFrame:
     return saved.where(F.col("topic").isNull()).select("word", "cnt")
 
 
-def publish_word_totals(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int) -> StreamingQuery:
-    """After each arrival batch, publish a record for every word in it: the word and its running total, as bytes.
+def running_totals(rows: DataFrame, run: RunDirs, count: Callable[[DataFrame], DataFrame], keys: str,
+                   render: Callable[[DataFrame], DataFrame] = lambda changes: changes, start: Runner = drain) -> StreamingQuery:
+    """After each arrival batch, append the new running total of everything that it counts.
 
-    A micro-batch starts from the totals of the newest epoch that ended before its first
-    arrival batch and adds the counts made since, so it reads no older data.  If a batch was
-    cut, or lines come late, the records of their words are published again from that batch on.
+    ``count`` turns rows into ``batch_id``, the columns of ``keys`` (a schema) and ``cnt``;
+    ``render`` gives the changes the form in which they are written.  A micro-batch starts from
+    the totals of the newest epoch that ended before its first arrival batch and adds the
+    counts made since, so it reads no older data.  If a batch was cut, or rows come late, the
+    totals that they change are written again from that batch on.
     """
-    count_schema = "batch_id bigint, word string, cnt bigint"
+    names = [field.split()[0] for field in keys.split(", ")]
 
     def handle(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
-        stamped = with_batch_id(df, "arrival_ts", origin_us, interval_s)
-        write_epoch(word_counts(explode_tokens(stamped, keep=["batch_id"]), by=["batch_id"]), run.out("counts"), epoch)
-        counts = spark.read.schema(count_schema).parquet(epoch_path(run.out("counts"), epoch))
+        reader = spark.read.schema(f"batch_id bigint, {keys}, cnt bigint")
+        write_epoch(count(df), run.out("counts"), epoch)
+        counts = reader.parquet(epoch_path(run.out("counts"), epoch))
         first, last = counts.agg(F.min("batch_id"), F.max("batch_id")).first()
         if first is None:
             return
         ends = {row.epoch: row.last_batch for row in read_small_json(spark, run.out("ends"), "epoch bigint, last_batch bigint")
                 .where(F.col("epoch") < epoch).collect()}
         base = max((e for e, end in ends.items() if end < first), default=-1)
-        since = [epoch_path(run.out("counts"), e) for e in written_epochs(spark, run.out("counts")) if base < e <= epoch]
-        rows = spark.read.schema(count_schema).parquet(*since)
+        since = reader.parquet(*(epoch_path(run.out("counts"), e) for e in written_epochs(spark, run.out("counts")) if base < e <= epoch))
         if base >= 0:
-            totals = spark.read.schema("word string, cnt bigint").parquet(epoch_path(run.out("totals"), base))
-            rows = rows.unionByName(totals.withColumn("batch_id", F.lit(first - 1)))
-        per_batch = rows.groupBy("word", F.greatest("batch_id", F.lit(first - 1)).alias("batch_id")).agg(F.sum("cnt").alias("cnt"))
-        changed = per_batch.join(counts.select("word").distinct(), on="word", how="left_semi")
-        running = F.sum("cnt").over(Window.partitionBy("word").orderBy("batch_id"))
-        records = changed.select("batch_id", F.col("word").cast("binary").alias("key"),
-                                 running.cast("string").cast("binary").alias("value"), F.lit(epoch).cast("long").alias("epoch"))
-        write_epoch(records.where(F.col("batch_id") >= first), run.out("published"), epoch)
-        write_epoch(rows.groupBy("word").agg(F.sum("cnt").alias("cnt")), run.out("totals"), epoch)
-        write_small_json(spark, run.out("ends"), epoch, [{"epoch": epoch, "last_batch": max(last, *ends.values(), last)}])
+            totals = spark.read.schema(f"{keys}, cnt bigint").parquet(epoch_path(run.out("totals"), base))
+            since = since.unionByName(totals.withColumn("batch_id", F.lit(first - 1)))
+        per_batch = since.groupBy(*names, F.greatest("batch_id", F.lit(first - 1)).alias("batch_id")).agg(F.sum("cnt").alias("cnt"))
+        changed = per_batch.join(counts.select(*names).distinct(), on=names, how="left_semi")
+        total = F.sum("cnt").over(Window.partitionBy(*names).orderBy("batch_id"))
+        changes = changed.select("batch_id", *names, total.alias("cnt")).where(F.col("batch_id") >= first)
+        write_epoch(render(changes).withColumn("epoch", F.lit(epoch).cast("long")), run.out("changes"), epoch)
+        write_epoch(since.groupBy(*names).agg(F.sum("cnt").alias("cnt")), run.out("totals"), epoch)
+        write_small_json(spark, run.out("ends"), epoch, [{"epoch": epoch, "last_batch": max([last, *ends.values()])}])
+
+    return start(rows.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint()))
+
+
+def read_changes(spark: SparkSession, run: RunDirs, keys: str, value: str = "cnt bigint") -> DataFrame:
+    """``batch_id``, the columns of ``keys`` and the last ``value`` written for them."""
+    names = ["batch_id", *(field.split()[0] for field in keys.split(", "))]
+    column = value.split()[0]
+    written = read_epochs(spark, run.out("changes"), f"batch_id bigint, {keys}, {value}, epoch bigint")
+    return written.groupBy(*names).agg(F.max_by(column, "epoch").alias(column))
+
+
+def publish_word_totals(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int, start: Runner = drain) -> StreamingQuery:
+    """After each arrival batch, publish a record for every word in it: the word and its running total, as bytes."""
+
+    def count(df: DataFrame) -> DataFrame:
+        stamped = with_batch_id(df, "arrival_ts", origin_us, interval_s)
+        return word_counts(explode_tokens(stamped, keep=["batch_id"]), by=["batch_id"])
+
+    def as_records(changes: DataFrame) -> DataFrame:
+        return changes.select("batch_id", F.col("word").cast("binary").alias("key"), F.col("cnt").cast("string").cast("binary").alias("value"))
 
-    return drain(lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint()))
+    return running_totals(lines, run, count, "word string", as_records, start)
 
 
 def read_published(spark: SparkSession, run: RunDirs) -> DataFrame:
     """``batch_id, key, value``: the last record published for each batch and word."""
-    records = read_epochs(spark, run.out("published"), "batch_id bigint, key binary, value binary, epoch bigint")
-    return records.groupBy("batch_id", "key").agg(F.max_by("value", "epoch").alias("value"))
+    return read_changes(spark, run, "key binary", "value binary")
+
+
+CHANGELOG_KEYS = "window_start timestamp, word string"
+
+
+def window_changelog(events: DataFrame, run: RunDirs, length_s: int, slide_s: int) -> StreamingQuery:
+    """Append the event windows that each arrival batch changed, with their new totals, to a changelog table."""
+
+    def count(df: DataFrame) -> DataFrame:
+        return windowed_counts(df, "ts", length_s, slide_s, keys=["batch_id", "word"]).select("batch_id", "window_start", "word", "cnt")
+
+    return running_totals(events, run, count, CHANGELOG_KEYS)

@@ -18,8 +18,8 @@ from streamtally.streaming.workspace import RunDirs
 def test_failure_after_output_before_commit_is_replayed_once(spark, sf0001):
     calls = []
 
-    def fail_first_batch(epoch, report):
-        calls.append(epoch)
+    def fail_first_batch(batch_id, ranges):
+        calls.append(batch_id)
         if len(calls) == 1:
             raise RuntimeError("injected failure after the batch output was written")
 
@@ -36,7 +36,8 @@ def test_failure_after_output_before_commit_is_replayed_once(spark, sf0001):
 
     jobs.offset_report(stream(), starts, RunDirs.resume(run.root), S.FIRST_ARCHIVE_BATCH, S.LAST_ARCHIVE_BATCH,
                        on_batch=fail_first_batch)
-    jobs.close_idle_span(spark, run, S.LAST_ARCHIVE_BATCH)
+    jobs.close_idle_span(spark, run, S.LAST_ARCHIVE_BATCH, on_batch=fail_first_batch)
+    assert calls[1:] == list(range(S.FIRST_ARCHIVE_BATCH, S.LAST_ARCHIVE_BATCH + 1))  # once for each batch
     got = jobs.read_ranges(spark, run).select("batch_id", "topic", "partition", "from_offset", "until_offset")
     want = topics.checkpointed_offset_report(spark, sf0001).select(
         "batch_id", "topic", "partition", "from_offset", "until_offset"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,26 @@ def test_windows_keep_lines_that_come_late(spark, feed):
     assert got == COUNTS
 
 
+def test_a_running_job_takes_in_files_that_land_meanwhile(spark, tmp_path):
+    path = str(tmp_path / "feed")
+    def land(text):
+        row = spark.createDataFrame([(text,)], "value string").select(F.lit(1).cast("long").alias("line_id"), "value")
+        row.write.mode("append").parquet(path)
+
+    land("a b")
+    run = RunDirs.create(spark, "running")
+    lines = spark.readStream.schema("line_id long, value string").parquet(path)
+    query = jobs.running_word_counts(lines, run, start=partial(jobs.keep_running, interval="0 seconds"))
+    try:
+        query.processAllAvailable()
+        land("a")
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert sorted(map(tuple, jobs.read_last_snapshot(spark, run).collect())) == [("a", 2), ("b", 1)]
+
+
 def _records(spark, rows):
     return spark.createDataFrame(rows, "offset long, batch_id long").select(
         F.lit(None).cast("binary").alias("key"), F.lit(b"v").alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
