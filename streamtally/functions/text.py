@@ -57,17 +57,6 @@ def space_tokens(value: Column | str) -> Column:
     return _split_jvm_style(col, SPACE, SPACE_RUN)
 
 
-TOKENIZERS = {"whitespace": whitespace_tokens, "space": space_tokens}
-
-
-def tokens(value: Column | str, mode: str = "whitespace") -> Column:
-    """Tokens of ``value`` under the named tokeniser (``whitespace`` or ``space``)."""
-    try:
-        return TOKENIZERS[mode](value)
-    except KeyError:
-        raise ValueError(f"unknown tokeniser {mode!r}; expected one of {sorted(TOKENIZERS)}") from None
-
-
 def arrow_line(word: Column | str, cnt: Column | str) -> Column:
     """``word====count``, the row rendering handed to per-row callbacks."""
     return F.concat(_c(word), F.lit("===="), _c(cnt).cast("string"))

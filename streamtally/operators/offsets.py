@@ -212,9 +212,9 @@ def archive_integrity(records: DataFrame, bucket_size: int = 1 << 16) -> DataFra
     """
     row = F.struct(*[c for c in records.columns])
     per_key = records.groupBy(*PARTITION, "offset").agg(
-        F.size(F.collect_set(row)).alias("_versions"), F.max("batch_id").alias("batch_id")
+        F.min(row).eqNullSafe(F.max(row)).alias("_alike"), F.max("batch_id").alias("batch_id")
     )
-    differ = per_key.where(F.col("_versions") > 1).select(*PARTITION, "offset", F.lit("copies_differ").alias("issue"))
+    differ = per_key.where(~F.col("_alike")).select(*PARTITION, "offset", F.lit("copies_differ").alias("issue"))
 
     keyed = per_key.select(*PARTITION, "offset", "batch_id",
                            F.floor(F.col("offset") / F.lit(bucket_size)).cast("long").alias("_bucket"))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from streamtally.plans import topics
+from streamtally.plans import events, topics
 from tests.compare import duck
 
 
@@ -62,3 +63,24 @@ def test_record_values_keep_equal_payloads(spark, records):
     expected = Counter(decode(v) for t, _, _, _, v, _ in rows if t == "text-feed")
     got = Counter(r["value"] for r in topics.record_values(spark, path).collect())
     assert got == expected
+
+
+def event_of(value: str) -> tuple[str, int] | None:
+    """Word and epoch second of a well-formed line, with its time read at UTC+8."""
+    fields = value.rstrip(",").split(",")
+    if len(fields) < 2 or not re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", fields[1]):
+        return None
+    try:
+        local = datetime.strptime(fields[1], "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+    return fields[0], int(local.replace(tzinfo=timezone(timedelta(hours=8))).timestamp())
+
+
+def test_event_windows_of_topic_values(spark, records):
+    path, rows = records
+    found = [event_of(decode(v)) for t, _, _, _, v, _ in rows if t == "word-times" and v is not None]
+    expected = Counter((start, word) for word, s in filter(None, found) for start in (s // 300 * 300, s // 300 * 300 - 300))
+    got = events.topic_event_window_count(spark, path).collect()
+    assert {(int(r.window_start.timestamp()), r.word): r.cnt for r in got} == expected
+    assert all((r.window_end - r.window_start).total_seconds() == 600 for r in got)
