@@ -47,6 +47,10 @@ def test_heavy_hitters_with_a_dominant_key_and_many_tasks(spark):
     assert all(abs(found[w] - exact[w]) <= 0.01 * n for w in found)
 
 
+def test_heavy_hitters_of_an_empty_table(spark):
+    assert heavy_hitters(spark.createDataFrame([], "word string"), 0.05, 0.01).count() == 0
+
+
 def test_tokens_of_null_lines_are_empty(spark):
     df = spark.createDataFrame([(None,), ("a",)], "value string")
     assert explode_tokens(df).count() == 1
