@@ -3,8 +3,11 @@
 A tokenizer's vocabulary holds what is frequent in written text, so words and
 ordinary identifiers take few tokens, while random strings fall apart into tokens
 of hardly two characters.  Long unbroken strings with few characters per token
-are therefore reported too, unless they are digests, UUIDs or plain numbers, or
-made of letters of one case only.
+are therefore reported too, unless they are digests, UUIDs or plain numbers.
+
+Rare words and names of one case take short tokens as well, but common ones, which
+have low ranks.  Strings that look like words or names are reported if the ranks of
+their tokens take as many bits as letters drawn at random.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ import hashlib
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+from math import log2
 
 import pyarrow as pa
 import tiktoken
@@ -35,10 +40,15 @@ UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 #: Digests have the length of MD5, SHA-1, SHA-224, SHA-256, SHA-384 or SHA-512.
 NOT_SECRET = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+|[a-z+/_=-]+|[A-Z+/_=-]+|(?:[-/_]*+[A-Z]?[a-z]++)++[0-9]*+)",
+    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+)",
     re.ASCII,
 )
 MAX_CHARS_PER_TOKEN = 2.2
+#: Letters of one case, or capitals only where a word may start and digits only at the end.
+WORD_LIKE = re.compile(r"[a-z+/_=-]+|[A-Z+/_=-]+|(?:[-/_]*+[A-Z]?[a-z]++)++[0-9]*+", re.ASCII)
+MIN_BITS_PER_CHAR = log2(26)
+#: Alphabets and repeated letters have no more different steps from one letter to the next.
+REGULAR_STEPS = 4
 
 Span = tuple[int, int, str]
 
@@ -49,20 +59,36 @@ def read_ranks(folder: str | None = None) -> bytes:
         return file.read()
 
 
-def token_counter(ranks: bytes) -> Callable[[str], int]:
-    """A function that counts a text's tokens; the vocabulary is only built when it is first called."""
+def token_counter(ranks: bytes) -> Callable[..., float]:
+    """A function that counts a text's tokens, or the bits of their ranks.
+
+    The vocabulary is only built when it is first called.
+    """
     built: list[tiktoken.Encoding] = []
 
-    def count(text: str) -> int:
+    def count(text: str, in_bits: bool = False) -> float:
         if not built:
             table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
             built.append(tiktoken.Encoding("secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}))
-        return len(built[0].encode_ordinary(text))
+        tokens = built[0].encode_ordinary(text)
+        return sum(log2(rank + 2) for rank in tokens) if in_bits else len(tokens)
 
     return count
 
 
-def find_secrets(text: str, count_tokens: Callable[[str], int]) -> list[Span]:
+def is_random(string: str, count_tokens: Callable[..., float]) -> bool:
+    """Whether a long unbroken string falls apart into tokens as random ones do."""
+    if NOT_SECRET.fullmatch(string):
+        return False
+    if not WORD_LIKE.fullmatch(string):
+        return len(string) < MAX_CHARS_PER_TOKEN * count_tokens(string)
+    lowered = string.lower()  # the vocabulary has few words in capitals
+    if count_tokens(lowered, in_bits=True) < MIN_BITS_PER_CHAR * len(string):
+        return False
+    return len({ord(b) - ord(a) for a, b in pairwise(lowered)}) > REGULAR_STEPS
+
+
+def find_secrets(text: str, count_tokens: Callable[..., float]) -> list[Span]:
     """Spans (start, end, kind) in code points, by start and then in the order of ``KINDS``.
 
     Spans of known formats may overlap one another.  A random string is left out
@@ -78,9 +104,7 @@ def find_secrets(text: str, count_tokens: Callable[[str], int]) -> list[Span]:
     known = list(spans)
     for m in UNBROKEN.finditer(text):
         start, end = m.span()
-        if NOT_SECRET.fullmatch(m[0]) or any(a < end and start < b for a, b, _ in known):
-            continue
-        if end - start < MAX_CHARS_PER_TOKEN * count_tokens(m[0]):
+        if not any(a < end and start < b for a, b, _ in known) and is_random(m[0], count_tokens):
             spans.append((start, end, "random"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
