@@ -7,6 +7,9 @@ then that the passage's BM25 score can't fall below a share of what the item sco
 against itself; scores are given as multiples of that share.  Block-max WAND
 retrieves all items with a score of 1 or more and skips those that can't reach it,
 and the shingles of what it retrieves are compared.
+
+Items with no more words than a shingle must occur whole and in order instead.  In
+scripts without spaces between words, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -36,11 +39,15 @@ _LEAST = 1 - 1e-9
 #: Text of items that one index holds; more items make more indexes, one after the other.
 INDEX_BYTES = 16 << 20
 
-_MARKS = string.punctuation + "«»“”„‘’…–—¿¡·"
+_MARKS = string.punctuation + "«»“”„‘’…–—¿¡·。、，．：；？！・「」『』（）《》〈〉【】～｡､｢｣･"
+#: Thai, Lao, Burmese, Khmer, Japanese kana and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def words_of(text: str) -> list[str]:
-    """Words in lower case, without the punctuation around them."""
+    """Words in lower case, without the punctuation around them; single characters of unspaced scripts."""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text)
     return [word for part in text.lower().split() if (word := part.strip(_MARKS))]
 
 
@@ -49,7 +56,7 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
 
     An item of one sentence counts its last quarter as the answer.
     """
-    sentences = [words for words in map(words_of, re.split(r"[.?!]+\s|\n", text)) if words]
+    sentences = [words for words in map(words_of, re.split(r"[.?!]+\s|[。？！｡]+|\n", text)) if words]
     if len(sentences) > 1:
         return sum(sentences[:-1], []), sentences[-1]
     words = sum(sentences, [])
@@ -78,11 +85,18 @@ class _Postings:
 
 
 class ItemIndex:
-    """Inverted index of benchmark items with more than ``SHINGLE_WORDS`` words."""
+    """Inverted index of benchmark items; those of up to ``SHINGLE_WORDS`` words are kept whole."""
 
     def __init__(self, items: list[tuple[int, str]]):
         split = [(item_id, *question_and_answer(text)) for item_id, text in items]
         self.items = [(item_id, q, a) for item_id, q, a in split if len(q) + len(a) > SHINGLE_WORDS]
+        self.short: dict[tuple[str, ...], list[int]] = defaultdict(list)
+        #: Lengths of the short items that start with a word.
+        self.short_from: dict[str, set[int]] = defaultdict(set)
+        for item_id, q, a in split:
+            if 0 < len(q) + len(a) <= SHINGLE_WORDS:
+                self.short[(*q, *a)].append(item_id)
+                self.short_from[(q + a)[0]].add(len(q) + len(a))
         counts = [Counter(q + a) for _, q, a in self.items]
         self.longest = max((c.total() for c in counts), default=1)
         average = sum(c.total() for c in counts) / max(len(counts), 1)
@@ -152,6 +166,12 @@ class ItemIndex:
             for cursor in on:
                 move(cursor, pivot + 1)
 
+    def short_items(self, words: list[str]) -> set[int]:
+        """Short items that occur whole and in order."""
+        starts = [i for i, word in enumerate(words) if word in self.short_from] if self.short else []
+        runs = {tuple(words[i : i + size]) for i in starts for size in self.short_from[words[i]]}
+        return {item_id for run in runs & self.short.keys() for item_id in self.short[run]}
+
     def leaks(self, text: str) -> dict[int, tuple[float, float, float]]:
         """Score and overlap of question and answer for each item that the text holds.
 
@@ -164,7 +184,7 @@ class ItemIndex:
         for i in [i for i, word in enumerate(words) if word in telling]:
             for place in {i // step, max(0, i // step - 1)}:
                 seen[place].add(words[i])
-        found: dict[int, tuple[float, float, float]] = {}
+        found = dict.fromkeys(self.short_items(words), (1.0, 1.0, 1.0))
         for place, rare in seen.items():
             if sum(map(telling.__getitem__, rare)) < _LEAST - COMMON_WORDS:
                 continue
@@ -188,9 +208,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     """Pairs of a document and a benchmark item (item_id, text) that it holds.
 
     Returns doc_id, item_id, ``score`` and the overlaps.  Every whole text is searched;
-    null texts hold nothing.  Items of up to five words are passed over, since
-    chance alone would find them.  A repeated document is reported each time, a
-    repeated item once.
+    null texts hold nothing.  An item of a few common words is found wherever they
+    stand together.  A repeated document is reported each time, a repeated item once.
     """
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

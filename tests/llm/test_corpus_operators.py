@@ -127,6 +127,21 @@ def test_only_passages_with_question_and_answer_count(spark):
     assert decontamination.find_leaks(documents(spark, texts), items.limit(0)).count() == 0
 
 
+def test_short_items_must_occur_whole_and_in_order(spark):
+    items = spark.createDataFrame([(1, "Blue whale songs?"), (2, "Who sang? Ana."), (3, "Ambolo"), (4, "...")], "item_id bigint, text string")
+    texts = ["We heard blue whale songs, twice.", "songs of a blue whale", "who sang ana", "Ana sang. Who?", "the river AMBOLO", "blue whale", "..."]
+    found = decontamination.find_leaks(documents(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (2, 2), (4, 3)]
+
+
+def test_items_without_spaces_between_words(spark):
+    chinese, japanese, thai = "天空为什么是蓝色的？因为空气散射蓝光。", "富士山の高さは何メートルですか。三千七百七十六メートルです。", "ทำไมท้องฟ้าจึงเป็นสีฟ้าในตอนกลางวัน"
+    items = spark.createDataFrame(list(enumerate([chinese, japanese, thai, "蓝色"])), "item_id bigint, text string")
+    texts = [f"前文，{chinese}后文", f"前{japanese}後", f"ก่อน{thai}หลัง", "天空为什么是蓝色的？没有人知道。", "色蓝"]
+    found = decontamination.find_leaks(documents(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (0, 3), (1, 1), (2, 2), (3, 3)]
+
+
 def test_retrieval_equals_scoring_every_item():
     rng = random.Random(8)
     word = lambda: f"w{int(rng.paretovariate(0.7)) % 400}"
