@@ -22,17 +22,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return scored.where(F.col("toxicity") < TOXIC_FROM).select("document.*")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` of their own, since ids may be missing or repeated.
+
+    They are stored, so that a row has the same key each time it is read.
+    """
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; rows without an id stay."""
-    first = simhash.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return kept.unionByName(docs.where("doc_id is null"))
+    """The document with the smallest id of each group of near-duplicates; one without an id if none has any."""
+    keyed = with_row_key(docs)
+    groups = simhash.near_duplicate_groups(keyed, "row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    by_id = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(by_id).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no item of ``benchmark``."""
-    leaks = decontamination.find_leaks(docs, read_corpus_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    leaks = decontamination.find_leaks(keyed, read_corpus_table(spark, tables_dir, "benchmark"), "row_key")
+    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
