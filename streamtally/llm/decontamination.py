@@ -1,8 +1,8 @@
 """Benchmark items that leaked into training texts.
 
 The items are indexed by their words, and every passage of every training text is
-a query against them.  An item counts as leaked if a passage holds nearly all
-five-word shingles of both its question and its answer.  So few words may be missing
+a query against them.  An item counts as leaked if a stretch of twice its length holds
+nearly all five-word shingles of both its question and its answer.  So few words may be missing
 then that the passage's BM25 score can't fall below a share of what the item scores
 against itself; scores are given as multiples of that share.  Block-max WAND
 retrieves all items with a score of 1 or more and skips those that can't reach it,
@@ -69,6 +69,27 @@ def shingles(words: list[str], size: int) -> set[tuple[str, ...]]:
     return set(zip(*(words[i:] for i in range(size)))) or ({tuple(words)} if words else set())
 
 
+def best_overlaps(words: list[str], parts: list[list[str]]) -> tuple[float, ...]:
+    """Share of each part's shingles in the stretch that holds most, twice as long as the parts together."""
+    length = 2 * sum(map(len, parts))
+    sizes = [min(SHINGLE_WORDS, len(part)) for part in parts]
+    wanted = [shingles(part, size) for part, size in zip(parts, sizes)]
+    held: list[Counter] = [Counter() for _ in parts]
+    best = (0.0,) * len(parts)
+    for end in range(1, len(words) + 1):
+        left = end - length - 1
+        for size, own, counts in zip(sizes, wanted, held):
+            if end >= size and (run := tuple(words[end - size : end])) in own:
+                counts[run] += 1
+            if left >= 0 and (run := tuple(words[left : left + size])) in own:
+                counts[run] -= 1
+                if not counts[run]:
+                    del counts[run]
+        shares = tuple(len(counts) / len(own) for own, counts in zip(wanted, held))
+        best = max(best, shares, key=lambda s: (min(s), s))
+    return best
+
+
 def may_be_missing(part: list[str]) -> int:
     """How many words of a part a passage can lack and still hold enough of its shingles."""
     # Each missing word takes at least one shingle with it.
@@ -129,6 +150,15 @@ class ItemIndex:
             else:
                 self.telling[word] = p.most
 
+    def may_reach(self, rare: set[str]) -> bool:
+        """Whether some item gets from these telling words what the others leave open."""
+        if sum(map(self.telling.__getitem__, rare)) < _LEAST - COMMON_WORDS:
+            return False
+        scores = np.zeros(len(self.items))
+        for word in rare:
+            scores[self.postings[word].items] += self.postings[word].parts
+        return scores.max() >= _LEAST - COMMON_WORDS
+
     def above(self, words: set[str]) -> Iterator[tuple[int, float]]:
         """All items whose score for these words reaches the threshold, by block-max WAND."""
         # A cursor is [item it points at, position in its postings, postings].
@@ -175,18 +205,18 @@ class ItemIndex:
     def leaks(self, text: str) -> dict[int, tuple[float, float, float]]:
         """Score and overlap of question and answer for each item that the text holds.
 
-        Passages are twice as long as the longest item and overlap by half, so that
-        any item lies whole within one.
+        Passages are four times as long as the longest item and overlap by half, so
+        that the stretch which is compared with an item lies whole within one.
         """
         words = words_of(text)
-        step, telling = self.longest, self.telling
+        step, telling = 2 * self.longest, self.telling
         seen: dict[int, set[str]] = defaultdict(set)
         for i in [i for i, word in enumerate(words) if word in telling]:
             for place in {i // step, max(0, i // step - 1)}:
                 seen[place].add(words[i])
         found = dict.fromkeys(self.short_items(words), (1.0, 1.0, 1.0))
         for place, rare in seen.items():
-            if sum(map(telling.__getitem__, rare)) < _LEAST - COMMON_WORDS:
+            if not self.may_reach(rare):
                 continue
             passage = words[place * step : (place + 2) * step]
             held: dict[int, set] = {}
@@ -199,7 +229,7 @@ class ItemIndex:
                         held[size] = shingles(passage, size)
                     wanted = shingles(part, size)
                     overlaps.append(len(wanted & held[size]) / len(wanted) if wanted else 1.0)
-                if min(overlaps) >= MIN_OVERLAP:
+                if min(overlaps) >= MIN_OVERLAP and min(overlaps := best_overlaps(passage, parts)) >= MIN_OVERLAP:
                     found[item_id] = max(found.get(item_id, (0.0, 0.0, 0.0)), (score, *overlaps))
         return found
 

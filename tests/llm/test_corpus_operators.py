@@ -142,6 +142,16 @@ def test_items_without_spaces_between_words(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (0, 3), (1, 1), (2, 2), (3, 3)]
 
 
+def test_leaks_do_not_depend_on_other_items():
+    question, answer = ITEM.split("? ")
+    near, far = (f"{question}? {'filler ' * n}{answer}" for n in (10, 60))
+    for others in ([], [(2, " ".join(f"w{i}" for i in range(500)))]):
+        index = decontamination.ItemIndex([(1, ITEM), *others])
+        for before in range(0, 200, 7):
+            assert index.leaks("before " * before + near).keys() == {1}
+            assert not index.leaks("before " * before + far)
+
+
 def test_retrieval_equals_scoring_every_item():
     rng = random.Random(8)
     word = lambda: f"w{int(rng.paretovariate(0.7)) % 400}"
