@@ -1,4 +1,4 @@
-"""Readers for the corpus tables: documents, labels, benchmark items and web pages."""
+"""Readers for the corpus tables: documents, labels, benchmark items, web pages and conversations."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ SCHEMAS: dict[str, str] = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
