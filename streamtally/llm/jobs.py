@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import decontamination, language_id, phrase_fingerprints, piece_codec, repeated_passages, secret_scan, sharding, simhash, toxicity, warc_archive
+from streamtally.llm import decontamination, language_id, phrase_fingerprints, piece_codec, repeated_passages, secret_scan, sharding, simhash, source_mix, toxicity, warc_archive
 from streamtally.llm.shared_storage import new_folder
 from streamtally.llm.tables import read_corpus_table
+from streamtally.llm.words import word_count
 
 TOXIC_FROM = 0.7
 SHARDS = 8
@@ -88,3 +89,12 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without long passages that stand elsewhere too."""
     return repeated_passages.remove_repeated(read_corpus_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix by source takes from every document; sources weigh 1, 2 and 3 in turn."""
+    documents = read_corpus_table(spark, tables_dir, "documents")
+    weights = source_mix.cycled_weights(documents)
+    mixed = source_mix.mix(documents, F.array("source"), word_count("text"), weights, ["doc_id", "text"], {"doc_id": F.col("doc_id")})
+    source = F.col("sources")[0]
+    return mixed.select("doc_id", "size", source["source_size"].alias("source_size"), source["target"].alias("target"), "taken")
