@@ -39,6 +39,8 @@ WATERMARK_DELAY_S = 600
 ARCHIVE_BATCH_S = 5
 ARCHIVE_SPAN_S = 3 * 3600
 FIRST_ARCHIVE_BATCH = 0
+# An hour of archive batches for each trigger.
+ARCHIVE_BATCHES_PER_TRIGGER = 720
 LAST_ARCHIVE_BATCH = ARCHIVE_SPAN_S // ARCHIVE_BATCH_S - 1
 
 # Batches without a record after which a log partition counts as stalled: five minutes.

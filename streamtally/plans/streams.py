@@ -16,9 +16,10 @@ from streamtally.operators.parsing import parse_lines
 from streamtally.plans.topics import group_starts, supplied_starts
 from streamtally.sources.feeds import socket_lines, with_batch_id
 from streamtally.sources.shards import read_shards_stream, shard_positions
-from streamtally.sources.tables import read_table, stream_table, table_path
+from streamtally.sources.tables import SCHEMAS, read_table, stream_table, table_path
 from streamtally.sources.topics import partition_bounds, start_offsets
 from streamtally.streaming import jobs, stalls, stored_tables
+from streamtally.streaming.in_order import StoredBatches, stored_records
 from streamtally.streaming.sinks import read_epochs, read_text_batches, write_epoch
 from streamtally.streaming.workspace import RunDirs
 
@@ -199,10 +200,14 @@ def _topic_stream(spark: SparkSession, tables_dir: str, topics: list[str] | None
     return records if topics is None else records.where(F.col("topic").isin(topics))
 
 
+def _archived_topics(spark: SparkSession, tables_dir: str, topics: list[str] | None) -> StoredBatches:
+    return stored_records(spark, table_path(tables_dir, "topic_records"), SCHEMAS["topic_records"], S.ARCHIVE_BATCHES_PER_TRIGGER, topics)
+
+
 def _report(spark: SparkSession, tables_dir: str, name: str, topics: list[str] | None, starts: DataFrame,
             on_partition=None) -> RunDirs:
     run = RunDirs.create(spark, name)
-    jobs.offset_report(_topic_stream(spark, tables_dir, topics), starts, run, S.FIRST_ARCHIVE_BATCH,
+    jobs.offset_report(_archived_topics(spark, tables_dir, topics), starts, run, S.FIRST_ARCHIVE_BATCH,
                        S.LAST_ARCHIVE_BATCH, on_batch=jobs.log_batch, on_partition=on_partition)
     jobs.close_idle_span(spark, run, S.LAST_ARCHIVE_BATCH, on_batch=jobs.log_batch)
     return run
@@ -254,21 +259,21 @@ def foreach_partition_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_value_print_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``topic, partition, offset, value``: text-feed values decoded and handed to a callback."""
     run = RunDirs.create(spark, "topic_value_print")
-    jobs.deliver_values(_topic_stream(spark, tables_dir, [S.TEXT_TOPIC]), run, jobs.log_line)
+    jobs.deliver_values(_archived_topics(spark, tables_dir, [S.TEXT_TOPIC]), run, jobs.log_line)
     return jobs.read_delivered_values(spark, run)
 
 
 def topic_archive_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic archive merged batch by batch on ``(topic, partition, offset)``."""
     run = RunDirs.create(spark, "topic_archive_merge")
-    jobs.merge_into_archive(_topic_stream(spark, tables_dir, None), run)
+    jobs.merge_into_archive(_archived_topics(spark, tables_dir, None), run)
     return jobs.read_archive(spark, run)
 
 
 def compacted_topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``partition, key, value, offset, timestamp``: the current value of every key of the profile topic."""
     run = RunDirs.create(spark, "compacted_topic_table")
-    stored_tables.keep_current_values(_topic_stream(spark, tables_dir, [S.PROFILE_TOPIC]), run)
+    stored_tables.keep_current_values(_archived_topics(spark, tables_dir, [S.PROFILE_TOPIC]), run)
     return stored_tables.read_current_values(spark, run).select("partition", "key", "value", "offset", "timestamp")
 
 
@@ -289,7 +294,7 @@ def stalled_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, cnt``: words of the text feed from supplied positions on, saved together with the next positions."""
     run = RunDirs.create(spark, "topic_word_totals")
-    stored_tables.count_topic_words(_topic_stream(spark, tables_dir, [S.TEXT_TOPIC]), supplied_starts(spark, tables_dir), run)
+    stored_tables.count_topic_words(_archived_topics(spark, tables_dir, [S.TEXT_TOPIC]), supplied_starts(spark, tables_dir), run)
     return stored_tables.read_topic_totals(spark, run)
 
 

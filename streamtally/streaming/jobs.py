@@ -35,6 +35,7 @@ from streamtally.operators.windows import windowed_counts
 from streamtally.shipping import ship_by_value
 from streamtally.sources.feeds import with_batch_id
 from streamtally.sources.topics import LOG_KEY, one_per_key
+from streamtally.streaming.in_order import StoredBatches, take_in_order
 from streamtally.streaming.sinks import (
     attempt_tag,
     deliver_rows,
@@ -95,6 +96,14 @@ def keep_running(writer: DataStreamWriter, interval: str) -> StreamingQuery:
     return writer.trigger(processingTime=interval).start()
 
 
+def for_each_batch(rows: DataFrame | StoredBatches, handle: Callable[[DataFrame, int], None], run: RunDirs,
+                   checkpoint_name: str = "main", start: Runner = drain, late_aside: bool = False) -> StreamingQuery:
+    """Call ``handle(rows, epoch)`` for each micro-batch of a stream, or of a stored table in the order of its batches."""
+    if isinstance(rows, StoredBatches):
+        return take_in_order(rows, handle, run, checkpoint_name, None if start is drain else start, late_aside=late_aside)
+    return start(rows.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint(checkpoint_name)))
+
+
 # --------------------------------------------------------------------------- line feeds
 
 def archive_live_feeds(lines: DataFrame, run: RunDirs, interval: str) -> StreamingQuery:
@@ -577,7 +586,7 @@ def _positions_schema() -> str:
 
 
 def offset_report(
-    records: DataFrame,
+    records: DataFrame | StoredBatches,
     starts: DataFrame,
     run: RunDirs,
     first_batch: int,
@@ -589,6 +598,8 @@ def offset_report(
 ) -> StreamingQuery:
     """Report per-batch offset ranges of a topic subscription and commit positions after each batch.
 
+    ``records`` is a live subscription, which keeps each partition's order, or a stored archive
+    (``stored_records``), whose files may come in any order.
     ``starts`` (``topic, partition, start``) seeds the positions table of a new
     run; after that every attempt reads the newest committed positions, so a
     restart -- from the checkpoint, or by a new query with a fresh checkpoint
@@ -632,8 +643,7 @@ def offset_report(
         finally:
             summary.unpersist()
 
-    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint(checkpoint_name))
-    return start(writer)
+    return for_each_batch(records, handle, run, checkpoint_name, start, late_aside=True)
 
 
 def _report_span(spark, summary, rows, starts_now, batch_lo, batch_hi, tag, number, run, on_batch,
@@ -766,7 +776,7 @@ def read_calls(spark: SparkSession, run: RunDirs) -> DataFrame:
         F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"), F.sum("n_rows").alias("n_rows"))
 
 
-def deliver_values(records: DataFrame, run: RunDirs, fn: Callable) -> StreamingQuery:
+def deliver_values(records: DataFrame | StoredBatches, run: RunDirs, fn: Callable) -> StreamingQuery:
     """Decode each record value as UTF-8 and hand ``(topic, partition, offset, value)`` to ``fn``.
 
     The checkpoint belongs to this run only and no position is committed
@@ -779,8 +789,7 @@ def deliver_values(records: DataFrame, run: RunDirs, fn: Callable) -> StreamingQ
         )
         write_epoch(deliver_rows(decoded, fn), run.out("delivered"), epoch)
 
-    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())
-    return drain(writer)
+    return for_each_batch(records, handle, run)
 
 
 def read_delivered_values(spark: SparkSession, run: RunDirs) -> DataFrame:
@@ -792,7 +801,7 @@ ARCHIVE_SCHEMA = ("key binary, value binary, topic string, partition int, offset
                   "timestamp timestamp, timestampType int, batch_id bigint")
 
 
-def merge_into_archive(records: DataFrame, run: RunDirs, checkpoint_name: str = "main", start: Runner = drain) -> StreamingQuery:
+def merge_into_archive(records: DataFrame | StoredBatches, run: RunDirs, checkpoint_name: str = "main", start: Runner = drain) -> StreamingQuery:
     """Merge each batch of topic records into an archive table keyed by ``(topic, partition, offset)``.
 
     A record already archived (a re-delivered or retried batch, even from
@@ -821,8 +830,7 @@ def merge_into_archive(records: DataFrame, run: RunDirs, checkpoint_name: str =
         finally:
             batch.unpersist()
 
-    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint(checkpoint_name))
-    return start(writer)
+    return for_each_batch(records, handle, run, checkpoint_name, start)
 
 
 def read_archive_positions(spark: SparkSession, run: RunDirs) -> DataFrame:

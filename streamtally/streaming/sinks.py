@@ -100,6 +100,20 @@ def write_small_json(spark: SparkSession, path: str, epoch: int, rows: list[dict
         out.close()
 
 
+def read_one_json(spark: SparkSession, path: str, epoch: int) -> dict | None:
+    """The only row that ``write_small_json`` wrote for ``epoch``, without listing the others; None if there is none."""
+    import json
+
+    fs, target = _fs(spark, f"{epoch_path(path, epoch)}.json")
+    if not fs.exists(target):
+        return None
+    stream = fs.open(target)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def read_small_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows written by ``write_small_json`` under ``path``."""
     fs, hpath = _fs(spark, path)

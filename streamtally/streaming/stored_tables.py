@@ -17,7 +17,8 @@ from streamtally.operators.counts import explode_tokens, word_counts
 from streamtally.operators.windows import windowed_counts
 from streamtally.sources.feeds import with_batch_id
 from streamtally.sources.topics import LOG_KEY, one_per_key
-from streamtally.streaming.jobs import Runner, drain
+from streamtally.streaming.in_order import StoredBatches
+from streamtally.streaming.jobs import Runner, drain, for_each_batch
 from streamtally.streaming.sinks import (
     attempt_tag,
     epoch_path,
@@ -36,7 +37,7 @@ ENTRY = ["topic", "partition", "key"]
 ENTRY_SCHEMA = "topic string, partition int, key binary, offset bigint, value binary, timestamp timestamp"
 
 
-def keep_current_values(records: DataFrame, run: RunDirs, checkpoint_name: str = "main", start: Runner = drain) -> StreamingQuery:
+def keep_current_values(records: DataFrame | StoredBatches, run: RunDirs, checkpoint_name: str = "main", start: Runner = drain) -> StreamingQuery:
     """Keep the record with the greatest offset of every ``(topic, partition, key)``; records without a key are skipped.
 
     Deletion markers stay in the stored table as rows without a value: they keep an older
@@ -55,7 +56,7 @@ def keep_current_values(records: DataFrame, run: RunDirs, checkpoint_name: str =
             F.max("offset").alias("offset"), F.max_by(F.struct("value", "timestamp"), "offset").alias("_record"))
         write_version(current.select(*ENTRY, "offset", "_record.*"), run.out("entries"), number, tag)
 
-    return start(records.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint(checkpoint_name)))
+    return for_each_batch(records, handle, run, checkpoint_name, start)
 
 
 def read_current_values(spark: SparkSession, run: RunDirs) -> DataFrame:
@@ -69,14 +70,14 @@ def read_current_values(spark: SparkSession, run: RunDirs) -> DataFrame:
 PROGRESS_SCHEMA = "word string, cnt bigint, topic string, partition int, next_offset bigint"
 
 
-def count_topic_words(records: DataFrame, starts: DataFrame, run: RunDirs, checkpoint_name: str = "main", start: Runner = drain) -> StreamingQuery:
+def count_topic_words(records: DataFrame | StoredBatches, starts: DataFrame, run: RunDirs, checkpoint_name: str = "main", start: Runner = drain) -> StreamingQuery:
     """Count the words of topic values from saved positions, else from ``starts`` (``topic, partition, start``).
 
     Totals and next positions are rows of one table version, so either both are saved or
     neither.  Records below a partition's position are counted already and are skipped, also
-    when a new query with a fresh checkpoint reads them again.  As in any topic, records of a
-    partition must come in the order of their offsets; a partition that ``starts`` does not
-    list is read from its first record.
+    when a new query with a fresh checkpoint reads them again.  Records of a partition must come
+    in the order of their offsets, as from a live topic or from ``stored_records``; a partition
+    that ``starts`` does not list is read from its first record.
     """
 
     def handle(df: DataFrame, epoch: int) -> None:
@@ -98,7 +99,7 @@ def count_topic_words(records: DataFrame, starts: DataFrame, run: RunDirs, check
         positions = positions.unionByName(reached).groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
         write_version(totals.unionByName(positions, allowMissingColumns=True), run.out("progress"), number, tag)
 
-    return start(records.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint(checkpoint_name)))
+    return for_each_batch(records, handle, run, checkpoint_name, start, late_aside=True)
 
 
 def read_topic_totals(spark: SparkSession, run: RunDirs) -> DataFrame:
