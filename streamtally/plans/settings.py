@@ -22,13 +22,14 @@ SINK_BATCH_S = 5
 SNAPSHOT_BATCH_S = 60
 CUSTOM_SOURCE_BATCH_S = 2
 
+# An hour of socket batches, and of minutes, for each trigger.
+SOCKET_BATCHES_PER_TRIGGER = 3600 // SOCKET_BATCH_S
+MINUTES_PER_TRIGGER = 60
+
 # Arrival-time windows, (length, slide) in seconds.
 SHORT_WINDOW = (4, 2)
 LONG_WINDOW = (20, 10)
 
-# How far behind the latest arrival a line may still come in, seconds.
-ARRIVAL_DISORDER_S = 600
-
 # Event-time windows, seconds, and the fixed UTC offset event lines are written at.
 EVENT_WINDOW = (600, 300)
 TUMBLING_WINDOW_S = 300

@@ -11,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.operators.counts import explode_tokens, top_n_per_group
 from streamtally.plans import settings as S
 from streamtally.operators.parsing import parse_lines
 from streamtally.plans.topics import group_starts, supplied_starts
-from streamtally.sources.feeds import socket_lines, with_batch_id
+from streamtally.sources.feeds import SOCKET_PREFIX, socket_lines, with_batch_id
 from streamtally.sources.shards import read_shards_stream, shard_positions
 from streamtally.sources.tables import SCHEMAS, read_table, stream_table, table_path
 from streamtally.sources.topics import partition_bounds, start_offsets
 from streamtally.streaming import jobs, stalls, stored_tables
-from streamtally.streaming.in_order import StoredBatches, stored_records
+from streamtally.streaming.closing_windows import close_windows, read_all
+from streamtally.streaming.in_order import StoredBatches, stored_lines, stored_records
 from streamtally.streaming.sinks import read_epochs, read_text_batches, write_epoch
 from streamtally.streaming.workspace import RunDirs
 
@@ -88,21 +90,23 @@ def running_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_word_totals(spark, run)
 
 
-def arrival_window_short_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``window_end, word, cnt``: whitespace counts over 4 s arrival windows, emitted once each as they close.
+def _short_arrival_windows(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """``window_start, window_end, word, cnt`` over 4 s windows every 2 s, each written once as arrivals pass its end.
 
-    Runs on a 2-second trigger in append mode with a watermark on the arrival
-    stamp that allows for lines out of order; when the input ends, the windows still open are
-    flushed from the query's state, so every window is emitted exactly once.
+    Lines are taken in the order of their arrival; a line that is stored too late for its
+    windows is added to them.  The end of the feed closes the last windows.
     """
-    from streamtally.operators.counts import explode_tokens
+    run = RunDirs.create(spark, job)
+    lines = stored_lines(spark, table_path(tables_dir, "feed_lines"), SCHEMAS["feed_lines"], S.SOCKET_BATCHES_PER_TRIGGER,
+                         S.ARRIVAL_ORIGIN_US, S.SOCKET_BATCH_S, F.col("feed").startswith(SOCKET_PREFIX))
+    words = lambda df: explode_tokens(df, mode="whitespace", keep=["batch_id", "arrival_ts"]).withColumnRenamed("arrival_ts", "ts")
+    close_windows(lines, words, run, *S.SHORT_WINDOW, delay_s=0, origin_us=S.ARRIVAL_ORIGIN_US)
+    return read_all(spark, run)
+
 
-    run = RunDirs.create(spark, "arrival_window_short")
-    tokens = explode_tokens(_socket_stream(spark, tables_dir), mode="whitespace", keep=["arrival_ts"])
-    length, slide = S.SHORT_WINDOW
-    jobs.closed_window_counts(tokens, run, "arrival_ts", length, slide, origin_us=S.ARRIVAL_ORIGIN_US,
-                              delay_s=S.ARRIVAL_DISORDER_S, trigger_interval=f"{S.SOCKET_BATCH_S} seconds")
-    return jobs.flush_open_windows(spark, run).select("window_end", "word", "cnt")
+def arrival_window_short_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``window_end, word, cnt``: whitespace counts over 4 s arrival windows, emitted once each as they close."""
+    return _short_arrival_windows(spark, tables_dir, "arrival_window_short").select("window_end", "word", "cnt")
 
 
 def arrival_window_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,8 +115,6 @@ def arrival_window_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Runs on a 5-second trigger in update mode with a checkpoint; the window
     table is the changelog compacted to each window's latest total.
     """
-    from streamtally.operators.counts import explode_tokens
-
     run = RunDirs.create(spark, "arrival_window_long")
     tokens = explode_tokens(_socket_stream(spark, tables_dir), mode="space", keep=["arrival_ts"])
     length, slide = S.LONG_WINDOW
@@ -124,17 +126,19 @@ def arrival_window_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrival_clock_windows_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``window_start, window_end, word, cnt``: 4 s / 2 s arrival windows emitted once each, as they close.
 
-    The socket feed's arrival stamps drive the clock; every window that a
-    later arrival has passed is emitted exactly once and its state dropped.
-    The clock goes on when the feed has ended, which closes the last windows.
+    Here the stored arrivals drive the clock; on a live feed ``close_windows`` takes the wall
+    clock, which closes windows while the feed is idle too.
     """
-    from streamtally.operators.counts import explode_tokens
+    return _short_arrival_windows(spark, tables_dir, "arrival_clock_windows")
+
 
-    run = RunDirs.create(spark, "arrival_clock_windows")
-    tokens = explode_tokens(_socket_stream(spark, tables_dir), mode="whitespace", keep=["arrival_ts"])
-    length, slide = S.SHORT_WINDOW
-    jobs.closed_window_counts(tokens, run, "arrival_ts", length, slide, origin_us=S.ARRIVAL_ORIGIN_US, delay_s=S.ARRIVAL_DISORDER_S)
-    return jobs.flush_open_windows(spark, run)
+def watermarked_event_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``window_start, window_end, word, cnt``: event windows that close 10 minutes behind the latest event; later rows are dropped."""
+    run = RunDirs.create(spark, "watermarked_event_windows")
+    lines = stored_lines(spark, table_path(tables_dir, "timed_lines"), SCHEMAS["timed_lines"], S.MINUTES_PER_TRIGGER, S.ARRIVAL_ORIGIN_US, S.SNAPSHOT_BATCH_S)
+    events = lambda df: parse_lines(df, ["batch_id"]).where(F.col("reason").isNull())
+    close_windows(lines, events, run, *S.EVENT_WINDOW, delay_s=S.WATERMARK_DELAY_S, keep_late=False)
+    return read_all(spark, run)
 
 
 def _timed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,8 +326,6 @@ def custom_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def custom_source_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``batch_id, event_id, shard, seq, value``: the first ten stored records of each 2 s batch."""
-    from streamtally.operators.counts import top_n_per_group
-
     run = RunDirs.create(spark, "custom_source_preview")
 
     def preview(df: DataFrame, epoch: int) -> None:

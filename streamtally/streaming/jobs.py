@@ -31,7 +31,6 @@ from streamtally.functions.utf8 import decode_utf8
 from streamtally.operators.counts import cumulative_snapshots, explode_tokens, top_n_per_group, word_counts
 from streamtally.operators.parsing import well_formed
 from streamtally.operators.offsets import batch_offset_summary, offset_ranges, partitions_per_batch
-from streamtally.operators.windows import windowed_counts
 from streamtally.shipping import ship_by_value
 from streamtally.sources.feeds import with_batch_id
 from streamtally.sources.topics import LOG_KEY, one_per_key
@@ -463,57 +462,6 @@ def window_count_updates(rows: DataFrame, run: RunDirs, ts_col: str, length_s: i
     return run_on_interval(writer, trigger_interval) if trigger_interval else drain(writer)
 
 
-def closed_window_counts(rows: DataFrame, run: RunDirs, ts_col: str, length_s: int, slide_s: int,
-                         origin_us: int = 0, delay_s: int = 0, trigger_interval: str | None = None) -> StreamingQuery:
-    """Append-mode window counts: each window is written once, when the clock passes its end.
-
-    The clock is the watermark on ``ts_col`` (the arrival stamp; for a live
-    socket feed, ``current_timestamp()`` taken at ingestion), ``delay_s``
-    behind the latest arrival.  A closed window's state is evicted; windows
-    still open when the input stops stay in the checkpoint and are emitted
-    after a restart, once later arrivals close them.  Rows that arrive more than
-    ``delay_s`` behind the latest are left out, and their number is logged as a warning.
-    """
-    counts = windowed_counts(rows.withWatermark(ts_col, f"{delay_s} seconds"), ts_col, length_s, slide_s,
-                             keys=["word"], origin_us=origin_us)
-    writer = (counts.writeStream.outputMode("append").format("parquet").option("path", run.out("closed"))
-              .option("checkpointLocation", run.checkpoint()))
-    query = run_on_interval(writer, trigger_interval) if trigger_interval else drain(writer)
-    if late := late_rows(query):
-        log.warning("%d rows came more than %d s late and are in no window", late, delay_s)
-    return query
-
-
-def late_rows(query: StreamingQuery) -> int:
-    """Rows that a query's recent micro-batches dropped because the watermark had passed them."""
-    return sum(op.numRowsDroppedByWatermark for progress in query.recentProgress for op in progress.stateOperators)
-
-
-def flush_open_windows(spark: SparkSession, run: RunDirs) -> DataFrame:
-    """At the end of the input, write the windows the stopped query still holds open, once.
-
-    Reads the aggregation state of the query's checkpoint (the state data
-    source) -- exactly the windows whose end the clock has not passed -- and
-    writes them beside the closed ones.  Meant for a job that stops for good:
-    a restarted query would emit these windows again when they close.
-    """
-    state = spark.read.format("statestore").load(run.checkpoint())
-    open_windows = state.select(
-        F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
-        F.col("key.word").alias("word"), F.col("value.count").alias("cnt"),
-    )
-    open_windows.write.mode("overwrite").parquet(run.out("flushed"))
-    return read_closed_windows(spark, run).unionByName(
-        spark.read.schema("window_start timestamp, window_end timestamp, word string, cnt bigint").parquet(
-            run.out("flushed"))
-    )
-
-
-def read_closed_windows(spark: SparkSession, run: RunDirs) -> DataFrame:
-    return spark.read.schema("window_start timestamp, window_end timestamp, word string, cnt bigint").parquet(
-        run.out("closed"))
-
-
 def read_current_windows(spark: SparkSession, run: RunDirs, with_batch: bool = False) -> DataFrame:
     """The changelog compacted to the latest row of every ``(window_start, word)``."""
     extra = ", updated_batch_id bigint" if with_batch else ""

@@ -114,6 +114,14 @@ def read_one_json(spark: SparkSession, path: str, epoch: int) -> dict | None:
         stream.close()
 
 
+def read_newest_json(spark: SparkSession, path: str) -> dict | None:
+    """The row that ``write_small_json`` wrote for the newest epoch."""
+    fs, hpath = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    epochs = [int(name[len(EPOCH_DIR):-len(".json")]) for name in names if name.startswith(EPOCH_DIR)]
+    return read_one_json(spark, path, max(epochs)) if epochs else None
+
+
 def read_small_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows written by ``write_small_json`` under ``path``."""
     fs, hpath = _fs(spark, path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streamtally.sources.tables import SCHEMAS
 from streamtally.streaming import jobs, stored_tables
+from streamtally.streaming.closing_windows import close_windows, read_all, read_closed
 from streamtally.streaming.in_order import read_late_rows, stored_lines, stored_records, take_in_order
 from streamtally.streaming.workspace import RunDirs
 
@@ -86,3 +87,24 @@ def test_lines_in_order_of_arrival(spark, tmp_path):
     lines = stored_lines(spark, path, SCHEMAS["feed_lines"], 2, 0, 10)
     take_in_order(lines, lambda rows, _: seen.append(sorted((r.batch_id, r.line_id) for r in rows.collect())), RunDirs.create(spark, "lines_in_order"))
     assert seen == [[(-1, -4), (0, 1), (0, 3)], [(1, 12), (2, 25)]]
+
+
+def _land_lines(spark, path, seconds):
+    rows = spark.createDataFrame([(s,) for s in seconds], "line_id long").select(
+        "line_id", F.lit("sock-1").alias("feed"), F.timestamp_seconds("line_id").alias("arrival_ts"), F.lit("a").alias("value"))
+    rows.coalesce(1).write.mode("append").parquet(path)
+
+
+def test_windows_are_written_once_and_get_lines_stored_later(spark, tmp_path):
+    path, run = str(tmp_path / "lines"), RunDirs.create(spark, "windows_in_order")
+    _land_lines(spark, path, [1000, 1001, 2000])
+    _land_lines(spark, path, [3, 5, 14])
+    lines = stored_lines(spark, path, SCHEMAS["timed_lines"], 1, 0, 10)
+    words = lambda df: df.select("batch_id", F.col("arrival_ts").alias("ts"), F.col("value").alias("word"))
+    counts = lambda rows: sorted((int(r.window_start.timestamp()), r.cnt) for r in rows.collect())
+    close_windows(lines, words, run, 10, 10, 0)
+    assert counts(read_closed(spark, run)) == [(0, 2), (10, 1), (1000, 2)]
+    _land_lines(spark, path, [7, 2001])
+    close_windows(lines, words, run, 10, 10, 0)
+    assert counts(read_closed(spark, run)) == [(0, 3), (10, 1), (1000, 2)]
+    assert counts(read_all(spark, run)) == [(0, 3), (10, 1), (1000, 2), (2000, 2)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streamtally.sources.tables import SCHEMAS
 from streamtally.streaming import jobs, stored_tables
+from streamtally.streaming.closing_windows import close_windows, read_all, read_closed
 from streamtally.streaming.sinks import read_text_batches
 from streamtally.streaming.workspace import RunDirs
 
@@ -58,14 +59,34 @@ def test_published_totals(spark, feed):
     assert got == [(0, "a", "2"), (0, "b", "2"), (0, "c", "1"), (1, "a", "4"), (1, "d", "1"), (3, "c", "3")]
 
 
-def test_windows_keep_lines_that_come_late(spark, feed):
+def _words(df):
+    stamped = df.withColumn("batch_id", F.floor(F.unix_seconds("arrival_ts") / 10)).withColumnRenamed("arrival_ts", "ts")
+    return stamped.select("batch_id", "ts", F.explode(F.split("value", " ")).alias("word"))
+
+
+@pytest.mark.parametrize("delay_s", [60, 0])
+def test_windows_keep_lines_that_come_late(spark, feed, delay_s):
     run = RunDirs.create(spark, "split_windows")
-    words = feed().select("arrival_ts", F.explode(F.split("value", " ")).alias("word"))
-    jobs.closed_window_counts(words, run, "arrival_ts", 10, 10, delay_s=60)
-    got = {(r.window_start.timestamp() // 10, r.word, r.cnt) for r in jobs.flush_open_windows(spark, run).collect()}
+    close_windows(feed(), _words, run, 10, 10, delay_s)
+    got = {(r.window_start.timestamp() // 10, r.word, r.cnt) for r in read_all(spark, run).collect()}
     assert got == COUNTS
 
 
+def test_an_idle_feed_still_closes_its_windows(spark, feed):
+    run, now = RunDirs.create(spark, "idle_windows"), [20_000_000]
+    query = close_windows(feed(), _words, run, 10, 10, 0, wall_clock=lambda: now[0], start=partial(jobs.keep_running, interval="0 seconds"))
+    try:
+        while read_closed(spark, run).count() < 5:  # the last line's time closes all windows before its own
+            assert query.isActive
+        assert {r.window_start.timestamp() for r in read_closed(spark, run).collect()} == {0, 10}
+        now[0] = 40_000_000
+        while read_closed(spark, run).count() < 6:
+            assert query.isActive
+    finally:
+        query.stop()
+    assert {(r.window_start.timestamp() // 10, r.word, r.cnt) for r in read_closed(spark, run).collect()} == COUNTS
+
+
 def test_a_running_job_takes_in_files_that_land_meanwhile(spark, tmp_path):
     path = str(tmp_path / "feed")
     def land(text):
