@@ -68,7 +68,8 @@ def prove(manifest: Manifest) -> DataFrame:
     """
     root = manifest.top[-1].select("digest").first()
     summit = manifest.top[0].select("tree").distinct().withColumn("proof", F.array().cast(PROOF))
-    subroots = _descend(manifest.top, summit).select("row.tree", F.col("digest").alias("subroot"), "proof")
+    # Stored, so that Spark knows how small it is and does not shuffle the leaves' proofs to join it.
+    subroots = stored(_descend(manifest.top, summit).select("row.tree", F.col("digest").alias("subroot"), "proof"), "manifest-subroots")
     leaves = _descend(manifest.groups, subroots.select("tree", "proof")).join(subroots.select("tree", "subroot"), "tree")
     return leaves.select("row.*", F.col("digest").alias("leaf"), "proof", "subroot", F.lit(root and root[0]).cast("string").alias("root"))
 
