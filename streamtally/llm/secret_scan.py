@@ -101,10 +101,14 @@ def find_secrets(text: str, count_tokens: Callable[..., float]) -> list[Span]:
     if "AKIA" in text:
         spans += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
-    known = list(spans)
+    known = iter(sorted(spans))
+    following, covered_to = next(known, None), 0
     for m in UNBROKEN.finditer(text):
         start, end = m.span()
-        if not any(a < end and start < b for a, b, _ in known) and is_random(m[0], count_tokens):
+        while following and following[0] < end:
+            covered_to = max(covered_to, following[1])
+            following = next(known, None)
+        if covered_to <= start and is_random(m[0], count_tokens):
             spans.append((start, end, "random"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 

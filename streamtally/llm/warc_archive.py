@@ -14,8 +14,11 @@ sequences of frames.
 from __future__ import annotations
 
 import hashlib
+import re
 import struct
 from collections.abc import Iterable, Iterator
+from datetime import datetime, timezone
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -44,12 +47,16 @@ def record_id(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
-def record(page_id: int | None, url: str | None, digest: str, size: int, payload: bytes = b"", refers_to: int | None = None) -> bytes:
-    """One WARC record of a payload of ``size`` bytes: the payload itself, or a revisit of the record that holds it."""
+def record(page_id: int | None, url: str | None, digest: str, size: int, date: str, payload: bytes = b"", refers_to: int | None = None) -> bytes:
+    """One WARC record of a payload of ``size`` bytes: the payload itself, or a revisit of the record that holds it.
+
+    Blanks and line ends within a URL are percent-encoded.
+    """
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
         ("WARC-Record-ID", record_id(page_id)),
-        ("WARC-Target-URI", "".join((url or "").split())),
+        ("WARC-Date", date),
+        ("WARC-Target-URI", re.sub(r"\s", lambda blank: quote(blank[0]), url or "")),
         ("WARC-Payload-Digest", f"sha1:{digest}"),
         ("WARC-Payload-Length", str(size)),
     ]
@@ -88,7 +95,7 @@ def frames(data: bytes) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
-def build_dictionary(pages: DataFrame) -> bytes:
+def build_dictionary(pages: DataFrame, date: str) -> bytes:
     """A Zstandard dictionary from at most ``SAMPLE_RECORDS`` of the ``pages`` (page_id, url, payload).
 
     Small tables may not suffice for a trained dictionary; the sampled records
@@ -97,22 +104,27 @@ def build_dictionary(pages: DataFrame) -> bytes:
     ids = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_RECORDS).distinct()
     payload = F.substring("payload", 1, SAMPLE_BYTES).alias("payload")
     sample = pages.join(F.broadcast(ids), "page_id").select("page_id", "url", payload).limit(SAMPLE_RECORDS).collect()
-    records = [record(r.page_id, r.url, hashlib.sha1(r.payload).hexdigest(), len(r.payload), bytes(r.payload)) for r in sample]
+    records = [record(r.page_id, r.url, hashlib.sha1(r.payload).hexdigest(), len(r.payload), date, bytes(r.payload)) for r in sample]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
     except zstandard.ZstdError:
         return b"".join(records)[:DICTIONARY_BYTES]
 
 
-def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", payload: str = "html") -> None:
+def write_archives(
+    pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", payload: str = "html", captured: datetime | None = None
+) -> None:
     """Write one record for each page to archive files in ``path``, which must not exist yet.
 
+    All records are dated ``captured`` (an instant with a time zone), or the time of this call.
+
     Of pages with equal payloads of at least ``MIN_REVISIT_BYTES``, the one with the
     largest id keeps the payload.  Null payloads are stored as empty ones.  Only ids
     and digests are compared, and records are compressed before they are shuffled.  A page that is
     repeated as a whole gets a record each time, and pages without an id keep their
     payloads.
     """
+    date = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     source = pages.select(
         F.col(page_id).cast("bigint").alias("page_id"), F.col(url).alias("url"), F.coalesce(F.col(payload), F.lit("")).cast("binary").alias("payload")
     )
@@ -122,12 +134,12 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     revisits = long.join(holders, "digest").where("page_id < refers_to").select("page", "refers_to").distinct()
 
     total = source.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
-    dictionary = build_dictionary(source)
+    dictionary = build_dictionary(source, date)
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary))
         for block in text_blocks(batches, "payload"):
-            frames_ = [writer.compress(record(size=len(row["payload"]), **row)) for row in block.drop_columns(["page"]).to_pylist()]
+            frames_ = [writer.compress(record(size=len(row["payload"]), date=date, **row)) for row in block.drop_columns(["page"]).to_pylist()]
             sizes = pc.cast(pc.binary_length(block.column("payload")), pa.int64())
             columns = [*(block.column(c) for c in ("page", "page_id", "url", "digest")), sizes, pa.array(frames_, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["page", "page_id", "url", "digest", "size", "frame"])
@@ -139,7 +151,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
             data = list(first)
             for row in block.to_pylist():
                 frame = row.pop("frame")
-                data.append(frame if row["refers_to"] is None else writer.compress(record(**row)))
+                data.append(frame if row["refers_to"] is None else writer.compress(record(date=date, **row)))
             yield pa.RecordBatch.from_arrays([pa.array([d + _FILLER for d in data], pa.binary())], ["value"])
             first = []
 

@@ -182,6 +182,14 @@ def test_archives_give_back_every_page(spark):
         assert record.payload == (content if record.record_type == "response" else b"")
 
 
+def test_record_header():
+    captured = "2024-05-06T07:08:09Z"
+    fields, body = warc_archive.parse(warc_archive.record(7, "http://a.example/b c\r\nX: é", "00", 2, captured, b"ab"))
+    assert body == b"ab" and fields["WARC-Date"] == captured and fields["WARC-Target-URI"] == "http://a.example/b%20c%0D%0AX:%20é"
+    revisit, _ = warc_archive.parse(warc_archive.record(6, None, "00", 2, captured, refers_to=7))
+    assert revisit["WARC-Refers-To"] == fields["WARC-Record-ID"] and revisit["WARC-Date"] == captured
+
+
 def test_archives_of_no_pages(spark):
     path = new_folder(spark, "archive-test")
     warc_archive.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), path)
