@@ -1,95 +1,65 @@
-"""Watching landing directories: each new file is read once, as lines or as keyed lines.
+"""Watching landing directories: each new file is read once, line by line.
 
-Spark's file source lists the watched path on every trigger and hands each
-file it has not seen before to the next micro-batch; names beginning with
-``.`` or ``_`` are skipped by its listing.  Files already present before the
-watch began are dropped by their modification time, read from the
+Spark's file source lists the watched path on every trigger, hands each file it
+has not seen before to the next micro-batch, and logs it in the checkpoint, so a
+job that is started again goes on with the files that it has not read yet.  Names
+beginning with ``.`` or ``_`` are skipped by its listing.  Files already present
+before the watch began are dropped by their modification time, read from the
 ``_metadata`` column, so the selection matches ``feeds.new_file_predicate``.
 
-Two readers are offered:
-
-* ``watch_lines`` -- one row per line (split at ``\\n`` only, so a trailing
-  ``\\r`` stays in the line), with the file's path, name and modification time;
-* ``watch_keyed_lines`` -- the keyed form: one row per line with its 0-based
-  position inside the file, read with the fixed ``binaryFile`` schema.  Each
-  file is read as a whole and split into lines in the JVM, so a zero-line
-  file is still seen and positions are exact; a file must fit in one row.
+Large files are read by several tasks, a range of bytes each.  No task knows how
+many lines stand before its range, so ``number_lines`` counts the lines of every
+range and adds up the counts of those before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.sources.feeds import new_file_predicate
 
 LINE_SCHEMA = "value string"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _provenance() -> list:
-    return [
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    ]
-
-
-def _reader(spark: SparkSession, max_files_per_trigger: int | None):
-    reader = spark.readStream.schema(LINE_SCHEMA).format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader
 
 
-def watch_lines(spark: SparkSession, path: str, since_us: int, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``value, file_path, file_name, modified_at`` for lines of files landing under ``path``."""
-    raw = _reader(spark, max_files_per_trigger).option("lineSep", "\n").load(path)
-    rows = raw.select("value", *_provenance())
-    return rows.where(new_file_predicate("file_name", "modified_at", since_us))
-
-
-def watch_files(spark: SparkSession, path: str, since_us: int, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``file_path, file_name, modified_at, text, n_lines``: one row per new file, empty files included.
+def watch_lines(spark: SparkSession, path: str, since_us: int, max_files_per_trigger: int | None = None,
+                max_file_age: str | None = None) -> DataFrame:
+    """Lines of the files landing under ``path``: ``value, file_path, file_name, modified_at, range_start``.
 
-    Read with the ``binaryFile`` source (a fixed schema), so a zero-byte file
-    is a row like any other; the text is decoded as UTF-8 in the JVM.
+    Lines end at ``\\n`` only, so a trailing ``\\r`` stays in the line.  ``range_start``
+    is where the range of bytes starts that the line was read with.  Files that are
+    older than the newest one by more than ``max_file_age`` (a week if not given) are
+    neither read nor remembered, which bounds the log of files seen.
     """
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = spark.readStream.schema(LINE_SCHEMA).format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.load(path)
-    files = raw.select(
-        F.col("path").alias("file_path"),
-        F.regexp_extract("path", "([^/]*)$", 1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
-    ).where(new_file_predicate("file_name", "modified_at", since_us))
-    return files.withColumn("_lines", _file_lines("text")).select(
-        "file_path", "file_name", "modified_at", "text", F.size("_lines").cast("long").alias("n_lines")
-    )
-
-
-def _file_lines(text_col: str):
-    # A final "\n" terminates the last line rather than starting an empty one.
-    text = F.col(text_col)
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(text, "\n\\z", ""), "\n", -1)
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
+    rows = reader.load(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("range_start"),
     )
+    return rows.where(new_file_predicate("file_name", "modified_at", since_us))
 
 
-def watch_keyed_lines(spark: SparkSession, path: str, since_us: int, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``file_path, file_name, modified_at, n_lines, line_no, value`` for lines of new files.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, the 0-based position of each line within its file.
 
-    The keyed form of a file: one row per line with its 0-based position in
-    the file.  A zero-line file yields one row with null ``line_no`` and
-    ``value`` and ``n_lines`` 0, so a drain can still account for it.
+    ``lines`` holds whole files as ``watch_lines`` reads them: one of its micro-batches.
+    Only a row for each range of bytes is grouped and joined; the lines stay in the
+    tasks that read them unless there are too many ranges to broadcast.
     """
-    files = watch_files(spark, path, since_us, max_files_per_trigger)
-    return files.select(
-        "file_path", "file_name", "modified_at", "n_lines",
-        F.posexplode_outer(_file_lines("text")).alias("line_no", "value"),
-    ).withColumn("line_no", F.col("line_no").cast("long"))
+    key = ["file_path", "range_start"]
+    rows = lines.withColumn("_row", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("file_path").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy(*key).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    ranges = ranges.select(*key, "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    numbered = rows.join(ranges, on=key).withColumn("line_no", F.col("_before") + F.col("_row") - F.col("_first"))
+    return numbered.select(*lines.columns, "line_no")
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

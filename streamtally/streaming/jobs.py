@@ -33,6 +33,7 @@ from streamtally.operators.parsing import well_formed
 from streamtally.operators.offsets import batch_offset_summary, offset_ranges, partitions_per_batch
 from streamtally.shipping import ship_by_value
 from streamtally.sources.feeds import with_batch_id
+from streamtally.sources.files import number_lines
 from streamtally.sources.topics import LOG_KEY, one_per_key
 from streamtally.streaming.in_order import StoredBatches, take_in_order
 from streamtally.streaming.sinks import (
@@ -151,6 +152,7 @@ def batch_word_counts(
     save_text: bool = False,
     on_row: Callable | None = None,
     ts_col: str = "arrival_ts",
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Count words within each arrival batch, with no state carried across batches.
 
@@ -159,11 +161,12 @@ def batch_word_counts(
     on the driver), one ``(word,count)`` text directory per batch, and the
     ``word====count`` rows handed to ``on_row`` on the executors.  Batches
     are numbered from ``ts_col`` (the arrival instant, or a file's
-    modification time for watched directories).
+    modification time for watched directories).  ``prepare`` is applied to the
+    rows of each micro-batch first.
     """
 
     def handle(df: DataFrame, epoch: int) -> None:
-        stamped = with_batch_id(df, ts_col, origin_us, interval_s)
+        stamped = with_batch_id(prepare(df) if prepare else df, ts_col, origin_us, interval_s)
         counts = word_counts(explode_tokens(stamped, mode=mode, keep=["batch_id"]), by=["batch_id"]).persist()
         try:
             write_epoch(counts, run.out("counts"), epoch)
@@ -387,29 +390,37 @@ def read_word_totals(spark: SparkSession, run: RunDirs) -> DataFrame:
     return latest if latest is not None else spark.createDataFrame([], schema)
 
 
-def append_rows(rows: DataFrame, run: RunDirs, name: str) -> StreamingQuery:
-    """Append a stream's rows to a Parquet table with exactly-once file commits."""
-    writer = (rows.writeStream.format("parquet").option("path", run.out(name))
-              .option("checkpointLocation", run.checkpoint(name)))
-    return drain(writer)
+FILE_LINE_SCHEMA = "file_path string, file_name string, modified_at timestamp, line_no bigint, value string"
 
 
-def drain_one_file_per_batch(files: DataFrame, run: RunDirs) -> StreamingQuery:
+def land_file_lines(lines: DataFrame, run: RunDirs, start: Runner = drain) -> StreamingQuery:
+    """Store the lines of watched files (``watch_lines``) with their positions in the files."""
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        write_epoch(number_lines(df).select("file_path", "file_name", "modified_at", "line_no", "value"), run.out("file_lines"), epoch)
+
+    return for_each_batch(lines, handle, run, start=start)
+
+
+def read_file_lines(spark: SparkSession, run: RunDirs) -> DataFrame:
+    return read_epochs(spark, run.out("file_lines"), FILE_LINE_SCHEMA)
+
+
+def drain_one_file_per_batch(lines: DataFrame, run: RunDirs, skip_line: str | None = None) -> StreamingQuery:
     """Drain a directory backlog taking one file per micro-batch; record each batch's file and line count.
 
-    ``files`` is a one-row-per-file watch (``watch_files``) limited to one file
-    per trigger; the file source takes files oldest first, so batches follow
-    landing order.
+    ``lines`` comes from ``watch_lines``, limited to one file per trigger; the file
+    source takes files oldest first, so batches follow landing order.  Lines equal to
+    ``skip_line`` are not counted.
     """
+    counted = F.lit(True) if skip_line is None else F.col("value") != skip_line
 
     def handle(df: DataFrame, epoch: int) -> None:
         # At most one row: the micro-batch's file (none for a zero-byte file).
-        per_file = df.select("file_path", "n_lines").collect()
-        rows = [{"batch_id": epoch, "file_path": r["file_path"], "n_rows": r["n_lines"]} for r in per_file]
-        write_small_json(df.sparkSession, run.out("files"), epoch, rows)
+        per_file = df.groupBy("file_path").agg(F.count_if(counted).alias("n_rows")).collect()
+        write_small_json(df.sparkSession, run.out("files"), epoch, [{"batch_id": epoch, **r.asDict()} for r in per_file])
 
-    writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())
-    return drain(writer)
+    return for_each_batch(lines, handle, run)
 
 
 def read_drained_files(spark: SparkSession, run: RunDirs, listing: DataFrame, batches: int) -> DataFrame:
