@@ -37,7 +37,10 @@ from streamtally.sources.files import number_lines
 from streamtally.sources.topics import LOG_KEY, one_per_key
 from streamtally.streaming.in_order import StoredBatches, take_in_order
 from streamtally.streaming.sinks import (
+    ROWS_PER_TASK,
     attempt_tag,
+    batch_sizes,
+    cluster_batches,
     deliver_rows,
     read_parts,
     read_version,
@@ -49,7 +52,6 @@ from streamtally.streaming.sinks import (
     read_latest,
     write_epoch,
     read_small_json,
-    write_parallelism,
     write_small_json,
     write_text_batches,
 )
@@ -121,24 +123,28 @@ def read_live_archive(spark: SparkSession, run: RunDirs) -> DataFrame:
     return spark.read.schema("line_id bigint, feed string, arrival_ts timestamp, value string").parquet(run.out("archive"))
 
 
-def ingest_lines(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int, start: Runner = drain) -> StreamingQuery:
+INGESTED_SCHEMA = "line_id bigint, feed string, batch_id bigint, value string"
+
+
+def ingest_lines(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int, start: Runner = drain,
+                 rows_per_task: int = ROWS_PER_TASK) -> StreamingQuery:
     """Land a line feed in a table partitioned by arrival batch: ``line_id, feed, batch_id, value``.
 
-    The file sink logs committed files next to the table, so a restart from
-    the checkpoint neither loses nor repeats rows.  Rows are clustered by batch
-    before the write, so every batch directory receives one file per
-    micro-batch rather than one per task.
+    A micro-batch that is repeated after a failure replaces what it wrote, so a restart
+    from the checkpoint neither loses nor repeats rows.  Every batch directory receives
+    one file for each ``rows_per_task`` of its lines rather than one per task.
     """
-    stamped = with_batch_id(lines, "arrival_ts", origin_us, interval_s).select("line_id", "feed", "batch_id", "value")
-    stamped = stamped.repartition(write_parallelism(lines.sparkSession), "batch_id")
-    writer = (stamped.writeStream.format("parquet").partitionBy("batch_id")
-              .option("path", run.out("lines")).option("checkpointLocation", run.checkpoint()))
-    return start(writer)
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        stamped = with_batch_id(df, "arrival_ts", origin_us, interval_s).select("line_id", "feed", "batch_id", "value")
+        clustered = cluster_batches(stamped, batch_sizes(stamped), rows_per_task=rows_per_task)
+        write_epoch(clustered, run.out("lines"), epoch, partition_by=["batch_id"])
+
+    return for_each_batch(lines, handle, run, start=start)
 
 
 def read_ingested(spark: SparkSession, run: RunDirs) -> DataFrame:
-    table = spark.read.schema("line_id bigint, feed string, value string, batch_id bigint").parquet(run.out("lines"))
-    return table.select("line_id", "feed", "batch_id", "value")
+    return read_epochs(spark, run.out("lines"), INGESTED_SCHEMA)
 
 
 def batch_word_counts(
@@ -286,7 +292,9 @@ def batch_snapshots(lines: DataFrame, run: RunDirs, origin_us: int, interval_s:
         if prev is not None:
             counts = counts.unionByName(prev.select("batch_id", "word", "cnt"))
         snaps = cumulative_snapshots(counts, emitting, last)
-        (snaps.repartition(write_parallelism(spark), "batch_id").write.mode("overwrite")
+        # No snapshot has more rows than there are words.
+        sizes = emitting.withColumn("n_rows", F.lit(counts.select("word").distinct().count()))
+        (cluster_batches(snaps, sizes).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(run.out("snapshots")))
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint())

@@ -22,6 +22,8 @@ from streamtally.shipping import ship_by_value
 ship_by_value(sys.modules[__name__])
 
 EPOCH_DIR = "epoch="
+#: Rows of one batch that one task writes at most, about.
+ROWS_PER_TASK = 1_000_000
 
 
 def epoch_path(path: str, epoch: int) -> str:
@@ -60,9 +62,12 @@ def written_epochs(spark: SparkSession, path: str) -> list[int]:
 def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All completed epoch outputs under ``path`` as one DataFrame (empty if none)."""
     epochs = written_epochs(spark, path)
+    empty = spark.createDataFrame([], schema)
     if not epochs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[epoch_path(path, e) for e in epochs])
+        return empty
+    # With the base path, outputs that are themselves partitioned can be read together.
+    written = spark.read.schema(schema).option("basePath", path).parquet(*[epoch_path(path, e) for e in epochs])
+    return written.select(*empty.columns)
 
 
 def read_latest(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
@@ -82,6 +87,24 @@ def write_parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def batch_sizes(rows: DataFrame, batch_col: str = "batch_id") -> DataFrame:
+    """``batch_col, n_rows`` of every batch."""
+    return rows.groupBy(batch_col).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def cluster_batches(rows: DataFrame, sizes: DataFrame, batch_col: str = "batch_id", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Bring the rows of each batch together for writing: one task for every ``rows_per_task`` rows that it has.
+
+    ``sizes`` states how many rows each batch has (``batch_col, n_rows``).  Only batches
+    too large for one task are broadcast, so there is at most one for every
+    ``rows_per_task`` rows; their rows are spread by a hash of all columns.
+    """
+    large = sizes.where(F.col("n_rows") > rows_per_task).select(batch_col, F.ceil(F.col("n_rows") / rows_per_task).alias("_pieces"))
+    piece = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_pieces"), F.lit(0))
+    spread = rows.join(F.broadcast(large), batch_col, "left")
+    return spread.repartition(write_parallelism(rows.sparkSession), batch_col, piece).select(*rows.columns)
+
+
 def write_small_json(spark: SparkSession, path: str, epoch: int, rows: list[dict]) -> None:
     """Write a handful of driver-side rows as the JSON-lines output of ``epoch`` (replaced on retry).
 
@@ -204,16 +227,17 @@ def read_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return out
 
 
-def write_text_batches(lines: DataFrame, path: str, batch_col: str = "batch_id") -> None:
+def write_text_batches(lines: DataFrame, path: str, batch_col: str = "batch_id", rows_per_task: int = ROWS_PER_TASK) -> None:
     """Write ``lines`` (``batch_col``, ``line``) as one text directory per batch.
 
     Directories are ``<path>/<batch_col>=<id>``; dynamic partition overwrite
     replaces exactly the batches being written, so a retried batch overwrites
     its own directory and leaves all others alone.  Rows are clustered by
-    batch first, so each batch is written by one task as one file instead of
-    one file per task and batch.
+    batch first, so a batch becomes one file for every ``rows_per_task`` lines
+    instead of one for each task that held some of them.
     """
-    (lines.select(batch_col, "line").repartition(write_parallelism(lines.sparkSession), batch_col)
+    rows = lines.select(batch_col, "line")
+    (cluster_batches(rows, batch_sizes(rows, batch_col), batch_col, rows_per_task)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
      .partitionBy(batch_col).text(path))
