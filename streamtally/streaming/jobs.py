@@ -36,6 +36,7 @@ from streamtally.sources.feeds import with_batch_id
 from streamtally.sources.files import number_lines
 from streamtally.sources.topics import LOG_KEY, one_per_key
 from streamtally.streaming.in_order import StoredBatches, take_in_order
+from streamtally.streaming.merged_table import MergedTable
 from streamtally.streaming.sinks import (
     ROWS_PER_TASK,
     attempt_tag,
@@ -346,19 +347,24 @@ def read_rows_per_batch(spark: SparkSession, run: RunDirs) -> DataFrame:
     return parts.groupBy("batch_id").agg(F.sum("n_rows").cast("long").alias("n_rows"))
 
 
+def _word_totals(run: RunDirs) -> MergedTable:
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.max("last_batch_id").alias("last_batch_id"))
+
+    return MergedTable(run.out("totals"), "word string, cnt bigint, last_batch_id bigint", fold)
+
+
 def merge_word_totals(lines: DataFrame, run: RunDirs, origin_us: int, interval_s: int,
                       checkpoint_name: str = "main", start: Runner = drain) -> StreamingQuery:
     """Upsert each batch's word counts into a totals table keyed by word, each line once.
 
-    The table is versioned: an attempt (query and epoch) reads the newest
-    version before its own, merges the counts of lines not yet in the ledger,
-    writes its version and only then adds its lines to the ledger.  A retried
-    attempt reuses its version number and rebuilds it from the same inputs;
-    lines delivered again -- even by another query writing to the same tables
-    (``checkpoint_name``) -- are known by their ``line_id``.  Only the ledger of
-    the batches at hand is read.
+    An attempt (query and epoch) merges the counts of lines not yet in the ledger
+    and only then adds its lines to the ledger.  A retried attempt replaces its
+    changes from the same inputs; lines delivered again -- even by another query
+    writing to the same tables (``checkpoint_name``) -- are known by their
+    ``line_id``.  Only the ledger of the batches at hand is read.
     """
-    totals_schema = "word string, cnt bigint, last_batch_id bigint"
+    totals = _word_totals(run)
 
     def handle(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
@@ -369,33 +375,16 @@ def merge_word_totals(lines: DataFrame, run: RunDirs, origin_us: int, interval_s
             return
         applied = read_parts(spark, run.out("ledger"), "batch_id bigint, line_id bigint", exclude=tag)
         fresh = stamped.join(applied.where(F.col("batch_id").between(*span)), on=["batch_id", "line_id"], how="left_anti")
-        counts = word_counts(explode_tokens(fresh, mode="whitespace", keep=["batch_id"]), by=["batch_id"]).persist()
-        try:
-            delta = counts.groupBy("word").agg(F.sum("cnt").alias("d_cnt"), F.max("batch_id").alias("d_last"))
-            number = version_for(spark, run.out("totals"), tag)
-            prev = read_version(spark, run.out("totals"), totals_schema, before=number)
-            if prev is None:
-                merged = delta.select("word", F.col("d_cnt").cast("long").alias("cnt"),
-                                      F.col("d_last").alias("last_batch_id"))
-            else:
-                merged = prev.join(delta, on="word", how="full_outer").select(
-                    "word",
-                    (F.coalesce("cnt", F.lit(0)) + F.coalesce("d_cnt", F.lit(0))).cast("long").alias("cnt"),
-                    F.greatest("last_batch_id", "d_last").alias("last_batch_id"),
-                )
-            write_version(merged, run.out("totals"), number, tag)
-            write_part(stamped.select("batch_id", "line_id"), run.out("ledger"), tag)
-        finally:
-            counts.unpersist()
+        counts = word_counts(explode_tokens(fresh, mode="whitespace", keep=["batch_id"]), by=["batch_id"])
+        totals.merge(counts.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.max("batch_id").alias("last_batch_id")), tag)
+        write_part(stamped.select("batch_id", "line_id"), run.out("ledger"), tag)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint(checkpoint_name))
     return start(writer)
 
 
 def read_word_totals(spark: SparkSession, run: RunDirs) -> DataFrame:
-    schema = "word string, cnt bigint, last_batch_id bigint"
-    latest = read_version(spark, run.out("totals"), schema)
-    return latest if latest is not None else spark.createDataFrame([], schema)
+    return _word_totals(run).read(spark)
 
 
 FILE_LINE_SCHEMA = "file_path string, file_name string, modified_at timestamp, line_no bigint, value string"
@@ -453,44 +442,47 @@ def read_drained_files(spark: SparkSession, run: RunDirs, listing: DataFrame, ba
 
 # --------------------------------------------------------------------------- windows
 
+def _current_windows(run: RunDirs) -> MergedTable:
+    columns = ["window_end", "cnt", "updated_batch_id", "epoch"]
+
+    def fold(rows: DataFrame) -> DataFrame:
+        last = rows.groupBy("window_start", "word").agg(F.max_by(F.struct(*columns), "epoch").alias("last"))
+        return last.select("window_start", "word", "last.*")
+
+    schema = "window_start timestamp, word string, window_end timestamp, cnt bigint, updated_batch_id bigint, epoch bigint"
+    return MergedTable(run.out("windows"), schema, fold)
+
+
 def window_count_updates(rows: DataFrame, run: RunDirs, ts_col: str, length_s: int, slide_s: int,
                          origin_us: int = 0, batch_col: str | None = None,
                          trigger_interval: str | None = None) -> StreamingQuery:
-    """Stateful window counts in update mode; each micro-batch's changed rows go to a changelog.
+    """Stateful window counts in update mode; each micro-batch's changed rows replace those of a table.
 
     No watermark: every late row revises its windows and no state is evicted.
     With ``batch_col`` the last batch that changed each window is carried along.
     """
-    aggs = [F.count(F.lit(1)).alias("cnt")]
-    if batch_col:
-        aggs.append(F.max(batch_col).alias("updated_batch_id"))
+    updated = F.max(batch_col) if batch_col else F.max(F.lit(None).cast("bigint"))
+    table = _current_windows(run)
     grouped = rows.groupBy(
         F.window(ts_col, f"{length_s} seconds", f"{slide_s} seconds", f"{(origin_us // 1_000_000) % slide_s} seconds").alias("w"),
         "word",
-    ).agg(*aggs)
-    measures = ["cnt", "updated_batch_id"] if batch_col else ["cnt"]
+    ).agg(F.count(F.lit(1)).alias("cnt"), updated.alias("updated_batch_id"))
     changes = grouped.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", *measures
+        F.col("w.start").alias("window_start"), "word", F.col("w.end").alias("window_end"), "cnt", "updated_batch_id"
     )
 
-    def append_changes(df: DataFrame, epoch: int) -> None:
-        write_epoch(df.withColumn("epoch", F.lit(epoch).cast("long")), run.out("changelog"), epoch)
+    def merge_changes(df: DataFrame, epoch: int) -> None:
+        table.merge(df.withColumn("epoch", F.lit(epoch).cast("long")), attempt_tag("main", epoch))
 
-    writer = (changes.writeStream.outputMode("update").foreachBatch(append_changes)
+    writer = (changes.writeStream.outputMode("update").foreachBatch(merge_changes)
               .option("checkpointLocation", run.checkpoint()))
     return run_on_interval(writer, trigger_interval) if trigger_interval else drain(writer)
 
 
 def read_current_windows(spark: SparkSession, run: RunDirs, with_batch: bool = False) -> DataFrame:
-    """The changelog compacted to the latest row of every ``(window_start, word)``."""
-    extra = ", updated_batch_id bigint" if with_batch else ""
-    log_df = read_epochs(spark, run.out("changelog"),
-                         f"window_start timestamp, window_end timestamp, word string, cnt bigint{extra}, epoch bigint")
-    cols = ["window_end", "cnt"] + (["updated_batch_id"] if with_batch else [])
-    latest = log_df.groupBy("window_start", "word").agg(
-        F.max_by(F.struct(*cols), "epoch").alias("last")
-    )
-    return latest.select("window_start", "last.window_end", "word", *[f"last.{c}" for c in cols[1:]])
+    """The current count of every ``(window_start, word)``."""
+    extra = ["updated_batch_id"] if with_batch else []
+    return _current_windows(run).read(spark).select("window_start", "window_end", "word", "cnt", *extra)
 
 
 def route_event_lines(parsed: DataFrame, run: RunDirs, strict: bool = False) -> StreamingQuery:

@@ -184,7 +184,8 @@ def read_parts(spark: SparkSession, path: str, schema: str, exclude: str | None
     return spark.read.schema(schema).parquet(*[f"{path}/{n}" for n in names])
 
 
-def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+def versions_of(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Number and tag of every complete version of ``path``, ascending."""
     out = []
     for name in _complete_dirs(spark, path, "v="):
         number, tag = name[2:].split("-", 1)
@@ -194,32 +195,36 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
 
 def version_for(spark: SparkSession, path: str, tag: str) -> int:
     """Version number of attempt ``tag``: its earlier number on a retry, else the next one."""
-    versions = _versions(spark, path)
+    versions = versions_of(spark, path)
     for number, seen in versions:
         if seen == tag:
             return number
     return versions[-1][0] + 1 if versions else 0
 
 
+def version_path(path: str, number: int, tag: str) -> str:
+    return f"{path}/v={number:012d}-{tag}"
+
+
 def write_version(df: DataFrame, path: str, number: int, tag: str) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/v={number:012d}-{tag}")
+    df.write.mode("overwrite").parquet(version_path(path, number, tag))
 
 
 def read_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
     """The newest complete version of ``path`` (numbered below ``before`` if given)."""
-    versions = [(n, t) for n, t in _versions(spark, path) if before is None or n < before]
+    versions = [(n, t) for n, t in versions_of(spark, path) if before is None or n < before]
     if not versions:
         return None
     number, tag = versions[-1]
-    return spark.read.schema(schema).parquet(f"{path}/v={number:012d}-{tag}")
+    return spark.read.schema(schema).parquet(version_path(path, number, tag))
 
 
 def read_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Every complete version of ``path`` with its number as ``version``."""
-    versions = _versions(spark, path)
+    versions = versions_of(spark, path)
     if not versions:
         return spark.createDataFrame([], f"{schema}, version bigint")
-    parts = [spark.read.schema(schema).parquet(f"{path}/v={n:012d}-{t}").withColumn("version", F.lit(n).cast("long"))
+    parts = [spark.read.schema(schema).parquet(version_path(path, n, t)).withColumn("version", F.lit(n).cast("long"))
              for n, t in versions]
     out = parts[0]
     for part in parts[1:]:

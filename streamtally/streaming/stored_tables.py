@@ -19,16 +19,14 @@ from streamtally.sources.feeds import with_batch_id
 from streamtally.sources.topics import LOG_KEY, one_per_key
 from streamtally.streaming.in_order import StoredBatches
 from streamtally.streaming.jobs import Runner, drain, for_each_batch
+from streamtally.streaming.merged_table import MergedTable
 from streamtally.streaming.sinks import (
     attempt_tag,
     epoch_path,
     read_epochs,
     read_small_json,
-    read_version,
-    version_for,
     write_epoch,
     write_small_json,
-    write_version,
     written_epochs,
 )
 from streamtally.streaming.workspace import RunDirs
@@ -37,77 +35,76 @@ ENTRY = ["topic", "partition", "key"]
 ENTRY_SCHEMA = "topic string, partition int, key binary, offset bigint, value binary, timestamp timestamp"
 
 
+def _entries(run: RunDirs) -> MergedTable:
+    def fold(rows: DataFrame) -> DataFrame:
+        last = rows.groupBy(*ENTRY).agg(F.max("offset").alias("offset"), F.max_by(F.struct("value", "timestamp"), "offset").alias("_record"))
+        return last.select(*ENTRY, "offset", "_record.*")
+
+    return MergedTable(run.out("entries"), ENTRY_SCHEMA, fold)
+
+
 def keep_current_values(records: DataFrame | StoredBatches, run: RunDirs, checkpoint_name: str = "main", start: Runner = drain) -> StreamingQuery:
     """Keep the record with the greatest offset of every ``(topic, partition, key)``; records without a key are skipped.
 
     Deletion markers stay in the stored table as rows without a value: they keep an older
     record that comes late, or again, from bringing the entry back.
     """
+    entries = _entries(run)
 
     def handle(df: DataFrame, epoch: int) -> None:
-        spark = df.sparkSession
-        tag = attempt_tag(checkpoint_name, epoch)
-        number = version_for(spark, run.out("entries"), tag)
         rows = df.where(F.col("key").isNotNull()).select(*ENTRY, "offset", "value", "timestamp")
-        stored = read_version(spark, run.out("entries"), ENTRY_SCHEMA, before=number)
-        if stored is not None:
-            rows = stored.unionByName(rows)
-        current = rows.groupBy(*ENTRY).agg(
-            F.max("offset").alias("offset"), F.max_by(F.struct("value", "timestamp"), "offset").alias("_record"))
-        write_version(current.select(*ENTRY, "offset", "_record.*"), run.out("entries"), number, tag)
+        entries.merge(entries.fold(rows), attempt_tag(checkpoint_name, epoch))
 
     return for_each_batch(records, handle, run, checkpoint_name, start)
 
 
 def read_current_values(spark: SparkSession, run: RunDirs) -> DataFrame:
     """``topic, partition, key, offset, value, timestamp`` of the entries that are not deleted."""
-    stored = read_version(spark, run.out("entries"), ENTRY_SCHEMA)
-    if stored is None:
-        stored = spark.createDataFrame([], ENTRY_SCHEMA)
-    return stored.where(F.col("value").isNotNull())
+    return _entries(run).read(spark).where(F.col("value").isNotNull())
+
+
+def _progress(run: RunDirs) -> MergedTable:
+    """Rows of words with their counts, and rows of log partitions with their next offsets."""
 
+    def fold(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("word", "topic", "partition").agg(F.sum("cnt").alias("cnt"), F.max("next_offset").alias("next_offset"))
+        return totals.select("word", "cnt", "topic", "partition", "next_offset")
 
-PROGRESS_SCHEMA = "word string, cnt bigint, topic string, partition int, next_offset bigint"
+    return MergedTable(run.out("progress"), "word string, cnt bigint, topic string, partition int, next_offset bigint", fold)
 
 
 def count_topic_words(records: DataFrame | StoredBatches, starts: DataFrame, run: RunDirs, checkpoint_name: str = "main", start: Runner = drain) -> StreamingQuery:
     """Count the words of topic values from saved positions, else from ``starts`` (``topic, partition, start``).
 
-    Totals and next positions are rows of one table version, so either both are saved or
+    Counts and next positions are rows of one change set, so either both are saved or
     neither.  Records below a partition's position are counted already and are skipped, also
     when a new query with a fresh checkpoint reads them again.  Records of a partition must come
     in the order of their offsets, as from a live topic or from ``stored_records``; a partition
     that ``starts`` does not list is read from its first record.
     """
+    progress = _progress(run)
 
     def handle(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
         tag = attempt_tag(checkpoint_name, epoch)
-        number = version_for(spark, run.out("progress"), tag)
-        saved = read_version(spark, run.out("progress"), PROGRESS_SCHEMA, before=number)
-        if saved is None:
-            positions = starts.select("topic", "partition", F.col("start").alias("next_offset"))
-            totals = spark.createDataFrame([], "word string, cnt bigint")
-        else:
-            positions = saved.where(F.col("topic").isNotNull()).select("topic", "partition", "next_offset")
-            totals = saved.where(F.col("topic").isNull()).select("word", "cnt")
+        saved = progress.read(spark, before=progress.number_of(spark, tag)).where(F.col("topic").isNotNull())
+        positions = saved.select("topic", "partition", "next_offset")
+        given = starts.select("topic", "partition", F.col("start").alias("next_offset"))
+        positions = positions.unionByName(given.join(positions, on=["topic", "partition"], how="left_anti"))
         fresh = df.select(*LOG_KEY, "value").join(positions, on=["topic", "partition"], how="left").where(
             F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).drop("next_offset")
         lines = one_per_key(fresh, LOG_KEY).select(decode_utf8("value").alias("value"))
-        totals = totals.unionByName(word_counts(explode_tokens(lines))).groupBy("word").agg(F.sum("cnt").alias("cnt"))
         reached = fresh.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-        positions = positions.unionByName(reached).groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
-        write_version(totals.unionByName(positions, allowMissingColumns=True), run.out("progress"), number, tag)
+        counts = word_counts(explode_tokens(lines))
+        changes = counts.unionByName(reached, allowMissingColumns=True)
+        progress.merge(changes.select("word", "cnt", "topic", "partition", "next_offset"), tag)
 
     return for_each_batch(records, handle, run, checkpoint_name, start, late_aside=True)
 
 
 def read_topic_totals(spark: SparkSession, run: RunDirs) -> DataFrame:
     """``word, cnt`` up to the saved positions."""
-    saved = read_version(spark, run.out("progress"), PROGRESS_SCHEMA)
-    if saved is None:
-        saved = spark.createDataFrame([], PROGRESS_SCHEMA)
-    return saved.where(F.col("topic").isNull()).select("word", "cnt")
+    return _progress(run).read(spark).where(F.col("topic").isNull()).select("word", "cnt")
 
 
 def running_totals(rows: DataFrame, run: RunDirs, count: Callable[[DataFrame], DataFrame], keys: str,
