@@ -16,7 +16,7 @@ from streamtally.plans import settings as S
 from streamtally.operators.parsing import parse_lines
 from streamtally.plans.topics import group_starts, supplied_starts
 from streamtally.sources.feeds import SOCKET_PREFIX, socket_lines, with_batch_id
-from streamtally.sources.shards import read_shards_stream, shard_positions
+from streamtally.sources.shards import read_shards_stream
 from streamtally.sources.tables import SCHEMAS, read_table, stream_table, table_path
 from streamtally.sources.topics import partition_bounds, start_offsets
 from streamtally.streaming import jobs, stalls, stored_tables
@@ -310,8 +310,7 @@ def word_totals_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored = read_table(spark, tables_dir, "shard_records")
-    return read_shards_stream(spark, table_path(tables_dir, "shard_records"), shard_positions(stored))
+    return read_shards_stream(spark, table_path(tables_dir, "shard_records"))
 
 
 def custom_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,9 @@ import json
 import logging
 import sys
 
+import pyarrow as pa
+import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
@@ -43,9 +46,6 @@ class ShardRange(InputPartition):
 
 
 def _read_range(path: str, part: ShardRange):
-    import pyarrow as pa
-    import pyarrow.dataset as ds
-
     dataset = ds.dataset(path, format="parquet")
     filt = (ds.field("shard") == part.shard) & (ds.field("seq") >= part.start) & (ds.field("seq") < part.end)
     table = dataset.to_table(columns=["shard", "seq", "event_id", "value", "stored_at"], filter=filt)
@@ -71,10 +71,36 @@ def split_ranges(shard: int, start: int, end: int, max_rows: int) -> list[ShardR
     return [ShardRange(shard, lo, min(lo + max_rows, end)) for lo in range(start, end, max_rows)]
 
 
+def file_positions(file: pq.ParquetFile) -> dict[str, int]:
+    """Next position of every shard in a stored file.
+
+    Footer statistics tell it for row groups of one shard.  Of others, the two position
+    columns are read, a row group at a time.
+    """
+    ends: dict[str, int] = {}
+    columns = {file.metadata.schema.column(i).path: i for i in range(file.metadata.num_columns)}
+    for group in range(file.metadata.num_row_groups):
+        shard, seq = (file.metadata.row_group(group).column(columns[name]).statistics for name in ("shard", "seq"))
+        if shard and seq and shard.has_min_max and seq.has_min_max and shard.min == shard.max:
+            found = [(shard.min, seq.max)]
+        else:
+            last = file.read_row_group(group, columns=["shard", "seq"]).group_by("shard").aggregate([("seq", "max")])
+            found = zip(last.column("shard").to_pylist(), last.column("seq_max").to_pylist())
+        for number, newest in found:
+            ends[str(number)] = max(ends.get(str(number), 0), newest + 1)
+    return ends
+
+
 class ShardStreamReader(DataSourceStreamReader):
+    """Looks for files stored since ``since`` at every trigger, so a running query takes in new records.
+
+    The records of a shard must become visible in the order of their positions.
+    """
+
     def __init__(self, options: dict[str, str]):
         self.path = options["path"]
         self.latest = {str(k): int(v) for k, v in json.loads(options["latest"]).items()}
+        self.since = int(options["since"]) if "since" in options else None
         self.max_rows = int(options.get("maxRowsPerPartition", DEFAULT_RANGE_ROWS))
         self.committed: dict[str, int] | None = None
 
@@ -82,6 +108,18 @@ class ShardStreamReader(DataSourceStreamReader):
         return {shard: 0 for shard in self.latest}
 
     def latestOffset(self) -> dict:
+        if self.since is not None:
+            stored = ds.dataset(self.path, format="parquet")
+            newest = self.since
+            for info in stored.filesystem.get_file_info(stored.files):
+                modified_us = info.mtime_ns // 1000
+                # Files as old as the newest one known may be new; to read their positions again does no harm.
+                if modified_us >= self.since:
+                    newest = max(newest, modified_us)
+                    with stored.filesystem.open_input_file(info.path) as file:
+                        for shard, end in file_positions(pq.ParquetFile(file)).items():
+                            self.latest[shard] = max(self.latest.get(shard, 0), end)
+            self.since = newest
         return dict(self.latest)
 
     def partitions(self, start: dict, end: dict):
@@ -120,8 +158,10 @@ class ShardBatchReader(DataSourceReader):
 
 
 class ShardedSource(DataSource):
-    """Options: ``path`` of the stored shards, ``latest`` (a JSON map shard -> next seq) and
-    ``maxRowsPerPartition`` (positions per input partition, default one million)."""
+    """Options: ``path`` of the stored shards, ``latest`` (a JSON map shard -> next seq),
+    ``maxRowsPerPartition`` (positions per input partition, default one million) and, for
+    streams that are to take in later files, ``since`` (modification time in microseconds of
+    the newest file that ``latest`` covers)."""
 
     @classmethod
     def name(cls) -> str:
@@ -147,7 +187,14 @@ def shard_positions(stored: DataFrame) -> str:
     return json.dumps({str(r["shard"]): int(r["next"]) for r in rows}, sort_keys=True)
 
 
-def read_shards_stream(spark: SparkSession, path: str, latest_json: str) -> DataFrame:
-    """The sharded source as a streaming DataFrame."""
+def read_shards_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The sharded source as a streaming DataFrame of all records stored by the time of each trigger.
+
+    A Spark aggregate finds the positions of what is stored now; the source itself
+    looks only into files that come later.
+    """
     register(spark)
-    return spark.readStream.format(SOURCE_NAME).option("path", path).option("latest", latest_json).load()
+    stored = spark.read.schema("shard int, seq bigint").parquet(path)
+    newest = stored.agg(F.unix_micros(F.max("_metadata.file_modification_time"))).first()[0]
+    reader = spark.readStream.format(SOURCE_NAME).option("path", path).option("latest", shard_positions(stored))
+    return reader.option("since", str(newest or 0)).load()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.plans import settings as S
 from streamtally.plans import topics
-from streamtally.sources.shards import read_shards_stream, shard_positions
+from streamtally.sources.shards import read_shards_stream
 from streamtally.sources.tables import stream_table
 from streamtally.sources.topics import partition_bounds, start_offsets
 from streamtally.sources.tables import read_table
@@ -55,7 +55,7 @@ def test_custom_source_two_shards(spark, tmp_path):
     path = str(tmp_path / "shards")
     stored.write.parquet(path)
     run = RunDirs.create(spark, "two_shards")
-    stream = read_shards_stream(spark, path, shard_positions(stored))
+    stream = read_shards_stream(spark, path)
     jobs.drain(stream.writeStream.format("parquet").option("path", run.out("rows"))
                .option("checkpointLocation", run.checkpoint()))
     got = spark.read.parquet(run.out("rows"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from streamtally.sources.shards import ShardRange, ShardStreamReader, register, shard_positions
+from streamtally.sources.shards import ShardRange, ShardStreamReader, read_shards_stream, register, shard_positions
 from streamtally.sources.tables import read_table, table_path
 
 
@@ -54,3 +54,25 @@ def test_small_ranges_read_each_row_once(spark, sf001):
     assert df.rdd.getNumPartitions() > 4
     assert sorted(map(tuple, df.select("shard", "seq", "event_id").collect())) == sorted(
         map(tuple, stored.select("shard", "seq", "event_id").collect()))
+
+
+def test_running_query_takes_in_records_stored_later(spark, tmp_path):
+    def store(first: int, last: int, shards: int) -> None:
+        rows = spark.range(first, last).selectExpr(
+            f"cast(id % {shards} as int) as shard", f"id div {shards} as seq", "id as event_id", "cast(id as string) as value", "timestamp_seconds(id) as stored_at")
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "stored"))
+
+    store(0, 30, 3)
+    stream = read_shards_stream(spark, str(tmp_path / "stored")).select("shard", "seq", "event_id")
+    query = (stream.writeStream.format("memory").queryName("shards_taken_in")
+             .option("checkpointLocation", str(tmp_path / "checkpoint")).start())
+    try:
+        query.processAllAvailable()
+        assert spark.table("shards_taken_in").count() == 30
+        store(30, 60, 3)
+        spark.range(5).selectExpr("7 as shard", "id as seq", "id + 100 as event_id", "'x' as value", "timestamp_seconds(id) as stored_at").write.mode("append").parquet(str(tmp_path / "stored"))
+        query.processAllAvailable()
+        taken = sorted(r.event_id for r in spark.table("shards_taken_in").collect())
+        assert taken == [*range(60), *range(100, 105)]
+    finally:
+        query.stop()
