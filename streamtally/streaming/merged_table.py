@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.streaming.sinks import version_for, version_path, versions_of, write_version
+from streamtally.streaming.sinks import newest_version, version_for, version_path, versions_of, write_version
 
 FOLD_EVERY = 16
 
@@ -48,8 +48,9 @@ class MergedTable:
 
     def _rows(self, spark: SparkSession, whole_before: int | None, changes_before: int | None) -> DataFrame:
         """The newest whole version and the change sets since, not folded yet."""
-        whole = [v for v in versions_of(spark, f"{self.path}/whole") if whole_before is None or v[0] < whole_before][-1:]
-        folded = whole[0][0] if whole else -1
-        changes = [v for v in versions_of(spark, f"{self.path}/changes") if folded < v[0] and (changes_before is None or v[0] < changes_before)]
-        paths = [version_path(f"{self.path}/whole", *v) for v in whole] + [version_path(f"{self.path}/changes", *v) for v in changes]
+        whole = newest_version(spark, f"{self.path}/whole", whole_before)
+        since = versions_of(spark, f"{self.path}/changes", after=whole[0] if whole else -1)
+        paths = [version_path(f"{self.path}/changes", *v) for v in since if changes_before is None or v[0] < changes_before]
+        if whole:
+            paths.append(version_path(f"{self.path}/whole", *whole))
         return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)

@@ -158,17 +158,21 @@ def attempt_tag(query: str, epoch: int) -> str:
     return f"{query}-{epoch:012d}"
 
 
-def _complete_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+def _dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if status.isDirectory() and name.startswith(prefix) and fs.exists(marker):
-            names.append(name)
-    return sorted(names)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    fs, marker = _fs(spark, f"{folder}/_SUCCESS")
+    return fs.exists(marker)
+
+
+def _complete_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    return [name for name in _dirs(spark, path, prefix) if _is_complete(spark, f"{path}/{name}")]
 
 
 def write_part(df: DataFrame, path: str, tag: str) -> None:
@@ -184,22 +188,33 @@ def read_parts(spark: SparkSession, path: str, schema: str, exclude: str | None
     return spark.read.schema(schema).parquet(*[f"{path}/{n}" for n in names])
 
 
-def versions_of(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """Number and tag of every complete version of ``path``, ascending."""
-    out = []
-    for name in _complete_dirs(spark, path, "v="):
-        number, tag = name[2:].split("-", 1)
-        out.append((int(number), tag))
-    return sorted(out)
+def _begun_versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Number and tag of every version of ``path``, complete or not, ascending: one listing."""
+    split = (name[2:].split("-", 1) for name in _dirs(spark, path, "v="))
+    return sorted((int(number), tag) for number, tag in split)
+
+
+def versions_of(spark: SparkSession, path: str, after: int = -1) -> list[tuple[int, str]]:
+    """Number and tag of the complete versions of ``path`` numbered above ``after``, ascending."""
+    return [v for v in _begun_versions(spark, path) if v[0] > after and _is_complete(spark, version_path(path, *v))]
+
+
+def newest_version(spark: SparkSession, path: str, before: int | None = None) -> tuple[int, str] | None:
+    """Number and tag of the newest complete version of ``path`` (numbered below ``before`` if given).
+
+    Only the newest versions are tested for completeness, however many there are.
+    """
+    begun = (v for v in reversed(_begun_versions(spark, path)) if before is None or v[0] < before)
+    return next((v for v in begun if _is_complete(spark, version_path(path, *v))), None)
 
 
 def version_for(spark: SparkSession, path: str, tag: str) -> int:
     """Version number of attempt ``tag``: its earlier number on a retry, else the next one."""
-    versions = versions_of(spark, path)
-    for number, seen in versions:
-        if seen == tag:
+    for number, seen in _begun_versions(spark, path):
+        if seen == tag and _is_complete(spark, version_path(path, number, tag)):
             return number
-    return versions[-1][0] + 1 if versions else 0
+    newest = newest_version(spark, path)
+    return newest[0] + 1 if newest else 0
 
 
 def version_path(path: str, number: int, tag: str) -> str:
@@ -212,11 +227,8 @@ def write_version(df: DataFrame, path: str, number: int, tag: str) -> None:
 
 def read_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
     """The newest complete version of ``path`` (numbered below ``before`` if given)."""
-    versions = [(n, t) for n, t in versions_of(spark, path) if before is None or n < before]
-    if not versions:
-        return None
-    number, tag = versions[-1]
-    return spark.read.schema(schema).parquet(version_path(path, number, tag))
+    newest = newest_version(spark, path, before)
+    return spark.read.schema(schema).parquet(version_path(path, *newest)) if newest else None
 
 
 def read_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
