@@ -8,6 +8,8 @@ import random
 import pytest
 
 from streamtally.plans import directories
+from streamtally.sources.files import watch_lines
+from streamtally.streaming import jobs
 from streamtally.streaming.workspace import RunDirs
 
 LANDED_S = 1_800_000_000  # after the start of the watch
@@ -49,3 +51,15 @@ def test_a_restarted_watch_reads_only_new_files(spark, tmp_path):
     found = directories.new_file_lines(spark, str(tmp_path), run).select("file_name", "line_no", "value").collect()
     assert sorted(map(tuple, found)) == [("a.txt", 0, "one"), ("a.txt", 1, "two"), ("b.txt", 0, "three")]
     assert directories.new_file_lines(spark, str(tmp_path), run).count() == 3
+
+
+def test_many_small_files_are_looked_up_in_few_tasks(spark, tmp_path, monkeypatch):
+    queries = []
+    land = jobs.land_file_lines
+    monkeypatch.setattr(jobs, "land_file_lines", lambda *args: queries.append(land(*args)))
+    for i in range(60):
+        _land(tmp_path, f"{i}.txt", [str(i)])
+    assert directories.new_file_lines(spark, str(tmp_path), RunDirs.create(spark, "many")).count() == 60
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(queries[0].runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages if tracker.getStageInfo(stage)) < 60
