@@ -63,3 +63,13 @@ def test_many_small_files_are_looked_up_in_few_tasks(spark, tmp_path, monkeypatc
     tracker = spark.sparkContext.statusTracker()
     stages = [stage for job in tracker.getJobIdsForGroup(str(queries[0].runId)) for stage in tracker.getJobInfo(job).stageIds]
     assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages if tracker.getStageInfo(stage)) < 60
+
+
+def test_a_drained_file_takes_one_job(spark, tmp_path):
+    for i in range(3):
+        _land(tmp_path, f"{i}.txt", ["line"] * (i + 1), at=LANDED_S + i)
+    run = RunDirs.create(spark, "drain")
+    query = jobs.drain_one_file_per_batch(watch_lines(spark, str(tmp_path), 0, max_files_per_trigger=1), run)
+    found = jobs.read_small_json(spark, run.out("files"), "batch_id bigint, n_rows bigint").collect()
+    assert sorted(map(tuple, found)) == [(0, 1), (1, 2), (2, 3)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 3
