@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamtally.plans import directories
 from streamtally.sources.files import watch_lines
@@ -73,3 +74,27 @@ def test_a_drained_file_takes_one_job(spark, tmp_path):
     found = jobs.read_small_json(spark, run.out("files"), "batch_id bigint, n_rows bigint").collect()
     assert sorted(map(tuple, found)) == [(0, 1), (1, 2), (2, 3)]
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 3
+
+
+@pytest.fixture
+def counted_lines(spark, tmp_path):
+    """The lines of two watched files, and a count of how often one is read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(value):
+        reads.add(1)
+        return value
+
+    _land(tmp_path, "a.txt", ["one", "two"])
+    _land(tmp_path, "b.txt", ["one"])
+    return watch_lines(spark, str(tmp_path), 0).withColumn("value", read("value")), reads
+
+
+def test_numbered_lines_are_read_once(spark, counted_lines):
+    lines, reads = counted_lines
+    run = RunDirs.create(spark, "lines_once")
+    jobs.land_file_lines(lines, run)
+    found = jobs.read_file_lines(spark, run).select("file_name", "line_no", "value").collect()
+    assert sorted(map(tuple, found)) == [("a.txt", 0, "one"), ("a.txt", 1, "two"), ("b.txt", 0, "one")]
+    assert reads.value == 3
