@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtally.plans import directories
-from streamtally.sources.files import watch_lines
+from streamtally.sources.files import number_lines, watch_lines
 from streamtally.streaming import jobs
 from streamtally.streaming.workspace import RunDirs
 
@@ -98,3 +98,11 @@ def test_numbered_lines_are_read_once(spark, counted_lines):
     found = jobs.read_file_lines(spark, run).select("file_name", "line_no", "value").collect()
     assert sorted(map(tuple, found)) == [("a.txt", 0, "one"), ("a.txt", 1, "two"), ("b.txt", 0, "one")]
     assert reads.value == 3
+
+
+def test_lines_counted_by_position_are_read_once(spark, counted_lines):
+    lines, reads = counted_lines
+    run = RunDirs.create(spark, "counts_once")
+    jobs.batch_word_counts(lines, run, LANDED_S * 1_000_000, 2, ts_col="modified_at", prepare=number_lines)
+    assert sorted(map(tuple, jobs.read_batch_counts(spark, run).collect())) == [(0, "one", 2), (0, "two", 1)]
+    assert reads.value == 3
